@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.names import valid_month_column
 from strata.operators import audits, conform, quality
+from strata.plans import derived
 from strata.plans.derived import bronze_all_months, candidate_silver, gate_by_month, typed_bronze
 from strata.sources import raw
 
@@ -159,3 +160,112 @@ def unknown_zone_report(spark: SparkSession, source_dir: str) -> DataFrame:
         ),
         raw.read_table(spark, source_dir, "taxi_zones"),
     )
+
+
+# DuckDB reference SQL over the delivered tables, registered as views by name.
+_S = derived.SILVER_DUCKDB_CTES
+
+CHECK_NULL_RATE_DUCKDB = _S + """
+, cols AS (
+  UNPIVOT (SELECT _partition_month,
+                  {counts}
+           FROM typed GROUP BY _partition_month)
+  ON COLUMNS(* EXCLUDE (_partition_month, total)) INTO NAME column_name VALUE nulls)
+SELECT _partition_month, column_name, nulls, total,
+       CASE WHEN total > 0 THEN nulls / total ELSE 0.0 END AS null_rate,
+       CASE WHEN total > 0 THEN nulls / total ELSE 0.0 END <= 0.05 AS passed
+FROM cols
+""".replace(
+    "{counts}",
+    "count(*) AS total, " + ", ".join(f"count(*) FILTER (WHERE {c} IS NULL) AS {c}" for c in audits.SOURCE_COLUMNS),
+)
+
+CHECK_VALUE_RANGE_DUCKDB = _S + """
+SELECT _partition_month, 'passenger_count' AS column_name, 1.0::DOUBLE AS lo, 8.0::DOUBLE AS hi,
+       count(*) FILTER (WHERE passenger_count < 1 OR passenger_count > 8) AS bad_rows FROM typed GROUP BY ALL
+UNION ALL
+SELECT _partition_month, 'trip_distance', 0.01::DOUBLE, NULL::DOUBLE, count(*) FILTER (WHERE trip_distance < 0.01) FROM typed GROUP BY ALL
+UNION ALL
+SELECT _partition_month, 'total_amount', 0.01::DOUBLE, NULL::DOUBLE, count(*) FILTER (WHERE total_amount < 0.01) FROM typed GROUP BY ALL
+""".strip()
+CHECK_VALUE_RANGE_DUCKDB = f"SELECT *, bad_rows = 0 AS passed FROM ({CHECK_VALUE_RANGE_DUCKDB})"
+
+CHECK_NO_FUTURE_PICKUPS_DUCKDB = _S + """
+SELECT _partition_month, count(*) FILTER (WHERE pickup_ts > localtimestamp) AS future_pickups,
+       count(*) FILTER (WHERE dropoff_ts > localtimestamp) AS future_dropoffs,
+       count(*) FILTER (WHERE pickup_ts > localtimestamp) = 0 AS passed
+FROM typed GROUP BY ALL
+"""
+
+CHECK_NOT_EMPTY_REQUESTED_MONTHS_DUCKDB = """
+WITH m AS (SELECT DISTINCT requested_month AS month FROM run_requests
+           WHERE regexp_full_match(requested_month, '[0-9]{4}-(0[1-9]|1[0-2])')),
+c AS (SELECT file_month, count(*) AS n FROM trip_records GROUP BY ALL)
+SELECT m.month, coalesce(c.n, 0) AS rows, coalesce(c.n, 0) > 0 AS passed
+FROM m LEFT JOIN c ON m.month = c.file_month
+"""
+
+GATE_DRY_RUN_ALL_MONTHS_DUCKDB = _S + """
+SELECT _partition_month, len(failed_checks) = 0 AS gate_passed, failed_checks, total_rows AS candidate_rows
+FROM gate_failures
+"""
+
+INVALID_TRIP_REASONS_DUCKDB = _S + """
+, r AS (SELECT _partition_month,
+               count(*) FILTER (WHERE pickup_ts IS NULL) AS pickup_null,
+               count(*) FILTER (WHERE dropoff_ts IS NULL) AS dropoff_null,
+               count(*) FILTER (WHERE pickup_ts >= dropoff_ts) AS not_before_dropoff,
+               count(*) FILTER (WHERE passenger_count IS NULL OR passenger_count NOT BETWEEN 1 AND 8) AS passengers_out_of_range,
+               count(*) FILTER (WHERE trip_distance IS NULL OR trip_distance <= 0) AS distance_not_positive,
+               count(*) FILTER (WHERE total_amount IS NULL OR total_amount <= 0) AS total_not_positive
+        FROM typed GROUP BY ALL)
+UNPIVOT r ON COLUMNS(* EXCLUDE (_partition_month)) INTO NAME rule VALUE failing_rows
+"""
+
+DUPLICATE_TRIP_REPORT_DUCKDB = _S + """
+, rows_ AS (SELECT _partition_month, vendor_id, pickup_ts, dropoff_ts, pickup_location_id, dropoff_location_id,
+                   count(*) AS copies
+            FROM valid GROUP BY _partition_month, vendor_id, pickup_ts, dropoff_ts, pickup_location_id,
+                     dropoff_location_id, passenger_count, trip_distance, rate_code_id, store_and_fwd_flag, payment_type,
+                     fare_amount, extra, mta_tax, tip_amount, tolls_amount, improvement_surcharge, total_amount,
+                     congestion_surcharge, airport_fee, file_month),
+keys AS (SELECT _partition_month, vendor_id, pickup_ts, dropoff_ts, pickup_location_id, dropoff_location_id,
+                sum(copies) AS rows_, count(*) AS distinct_rows FROM rows_ GROUP BY ALL)
+SELECT _partition_month, sum(rows_) AS valid_rows, sum(distinct_rows) AS distinct_rows,
+       count(*) AS distinct_keys, count(*) FILTER (WHERE distinct_rows >= 2) AS conflicting_keys
+FROM keys GROUP BY ALL
+"""
+
+LATE_ROW_REPORT_DUCKDB = _S + """
+SELECT file_month, strftime(pickup_ts, '%Y-%m') AS pickup_month, count(*) AS rows,
+       strftime(pickup_ts, '%Y-%m') < file_month AS is_late, strftime(pickup_ts, '%Y-%m') > file_month AS is_ahead
+FROM bronze GROUP BY ALL
+"""
+
+CROSS_FILE_REPEAT_REPORT_DUCKDB = _S + """
+SELECT vendor_id, pickup_ts, dropoff_ts, pickup_location_id, dropoff_location_id,
+       list_sort(list(DISTINCT file_month)) AS months, CAST(count(DISTINCT file_month) AS INTEGER) AS files
+FROM valid GROUP BY ALL HAVING count(DISTINCT file_month) >= 2
+"""
+
+FARE_COMPONENT_RECONCILIATION_DUCKDB = _S + """
+, p AS (SELECT _partition_month, {nan_total} AS nan_total,
+               coalesce({cents_total}, 0) AS t,
+               {parts} AS parts
+        FROM typed)
+SELECT _partition_month, count(*) AS rows,
+       count(*) FILTER (WHERE NOT nan_total AND t <> parts) AS mismatched_rows,
+       count(*) FILTER (WHERE nan_total) AS nan_totals,
+       coalesce(sum(t - parts) FILTER (WHERE NOT nan_total AND t <> parts), 0) / 100.0::DOUBLE AS mismatch_amount
+FROM p GROUP BY ALL
+""".replace("{nan_total}", derived.duckdb_is_nan("total_amount")).replace("{cents_total}", derived.duckdb_cents("total_amount")).replace(
+    "{parts}", " + ".join(f"coalesce({derived.duckdb_cents(c)}, 0)" for c in audits.FARE_PARTS)
+)
+
+UNKNOWN_ZONE_REPORT_DUCKDB = """
+WITH r AS (SELECT 'pickup' AS role, PULocationID AS location_id FROM trip_records
+           UNION ALL SELECT 'dropoff', DOLocationID FROM trip_records)
+SELECT role, location_id, count(*) AS trips FROM r
+WHERE location_id IS NULL OR location_id NOT IN (SELECT LocationID FROM taxi_zones WHERE LocationID IS NOT NULL)
+GROUP BY ALL
+"""

@@ -15,6 +15,7 @@ from strata.functions import casting
 from strata.functions.durations import duration_minutes
 from strata.functions.names import bronze_names
 from strata.operators import conform, rollups
+from strata.plans import derived
 from strata.plans.derived import bronze_all_months
 from strata.sources import raw, tables
 from strata.sources.scratch import scratch_warehouse
@@ -131,3 +132,19 @@ def legacy_vintage_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     typed = type_legacy_records(raw.read_legacy_trip_records(spark, source_dir))
     tables.append(spark, warehouse, LEGACY_BRONZE, typed, run_id="legacy")
     return tables.read_table(spark, warehouse, LEGACY_BRONZE)
+
+
+# DuckDB reference SQL over the delivered tables, registered as views by name.
+SILVER_ROW_ACCOUNTING_DUCKDB = derived.SILVER_DUCKDB_CTES + """
+, i AS (SELECT _partition_month, count(*) AS rows_in FROM bronze GROUP BY ALL),
+v AS (SELECT _partition_month, count(*) AS rows_valid FROM valid GROUP BY ALL),
+o AS (SELECT _partition_month, count(*) AS rows_out FROM candidate GROUP BY ALL)
+SELECT i._partition_month, rows_in, coalesce(rows_valid, 0) AS rows_valid, coalesce(rows_out, 0) AS rows_out,
+       rows_in - coalesce(rows_out, 0) AS rows_dropped,
+       CASE WHEN rows_in > 0 THEN (rows_in - coalesce(rows_out, 0)) * 100.0::DOUBLE / rows_in ELSE 0.0 END AS pct_dropped
+FROM i LEFT JOIN v USING (_partition_month) LEFT JOIN o USING (_partition_month)
+"""
+
+TRIP_DURATION_MINUTES_DUCKDB = derived.SILVER_DUCKDB_CTES + f"""
+SELECT _partition_month, pickup_ts, dropoff_ts, {derived.duckdb_minutes()} AS duration_minutes FROM bronze
+"""

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.plans import derived
 from strata.plans.derived import silver_all_months
 from strata.sources import tables
 from strata.sources.scratch import scratch_warehouse
@@ -234,3 +235,38 @@ def materialize_staging_and_revenue(spark: SparkSession, source_dir: str) -> Dat
     warehouse = materialize_silver(spark, source_dir, "models")
     materialize_model(spark, warehouse, STAGING_VIEW, STAGING_VIEW_SQL.format(silver=warehouse.qualified(SILVER)), "view")
     return materialize_model(spark, warehouse, REVENUE_MART, REVENUE_MART_SQL, "table")
+
+
+# DuckDB reference SQL over the delivered tables, registered as views by name.
+STAGING_TRIPS_VIEW_DUCKDB = derived.SILVER_DUCKDB_CTES + f"""
+SELECT vendor_id, pickup_ts, dropoff_ts, pickup_location_id, dropoff_location_id, passenger_count,
+       trip_distance, fare_amount, total_amount, _partition_month, {derived.duckdb_minutes()} AS duration_minutes
+FROM silver
+"""
+
+_MART_CTES = derived.SILVER_DUCKDB_CTES + f"""
+, revenue AS (SELECT pickup_location_id, _partition_month, count(*) AS trip_count,
+                     {derived.duckdb_cent_sum('total_amount')} AS total_revenue FROM silver GROUP BY ALL)
+"""
+
+SQL_ASSERTIONS_RUN_DUCKDB = _MART_CTES + """
+, counts AS (
+  SELECT 'silver_pickup_ts_not_null' AS assertion, (SELECT count(*) FROM silver WHERE pickup_ts IS NULL) AS failing_rows
+  UNION ALL SELECT 'silver_dropoff_ts_not_null', (SELECT count(*) FROM silver WHERE dropoff_ts IS NULL)
+  UNION ALL SELECT 'silver_partition_month_not_null', (SELECT count(*) FROM silver WHERE _partition_month IS NULL)
+  UNION ALL SELECT 'revenue_zone_not_null', (SELECT count(*) FROM revenue WHERE pickup_location_id IS NULL)
+  UNION ALL SELECT 'revenue_month_not_null', (SELECT count(*) FROM revenue WHERE _partition_month IS NULL)
+  UNION ALL SELECT 'revenue_trip_count_not_null', (SELECT count(*) FROM revenue WHERE trip_count IS NULL)
+  UNION ALL SELECT 'durations_zone_not_null', (SELECT count(*) FROM revenue WHERE pickup_location_id IS NULL)
+  UNION ALL SELECT 'durations_month_not_null', (SELECT count(*) FROM revenue WHERE _partition_month IS NULL)
+  UNION ALL SELECT 'durations_trip_count_not_null', (SELECT count(*) FROM revenue WHERE trip_count IS NULL)
+  UNION ALL SELECT 'revenue_nonnegative', (SELECT count(*) FROM revenue WHERE total_revenue < 0)
+  UNION ALL SELECT 'percentile_order', 0)
+SELECT assertion, failing_rows, failing_rows = 0 AS passed FROM counts
+"""
+
+SQL_ASSERTION_FAILURES_DUCKDB = _MART_CTES + """
+SELECT 'revenue_nonnegative' AS assertion, pickup_location_id, _partition_month FROM revenue WHERE total_revenue < 0
+UNION ALL SELECT 'revenue_zone_not_null', pickup_location_id, _partition_month FROM revenue WHERE pickup_location_id IS NULL
+UNION ALL SELECT 'durations_zone_not_null', pickup_location_id, _partition_month FROM revenue WHERE pickup_location_id IS NULL
+"""

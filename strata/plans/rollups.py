@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.operators import analytics, models, rollups, sketches
+from strata.plans import derived
 from strata.plans.derived import silver_all_months
 from strata.sources import raw
 
@@ -147,3 +148,169 @@ def stratified_trip_sample(spark: SparkSession, source_dir: str, fraction: float
     return models.stratified_trip_sample(
         silver_all_months(spark, source_dir, refined_at=None), fraction=fraction, seed=seed
     )
+
+
+# DuckDB reference SQL over the delivered tables, registered as views by name.
+_S = derived.SILVER_DUCKDB_CTES
+_sum, _sum0, _mean, _mins = derived.duckdb_cent_sum, derived.duckdb_cent_sum_or_zero, derived.duckdb_cent_mean, derived.duckdb_minutes
+
+ZONE_REVENUE_DUCKDB = _S + f"""
+SELECT pickup_location_id, _partition_month, count(*) AS trip_count,
+       {_sum('total_amount')} AS total_revenue, {_mean('total_amount')} AS avg_revenue,
+       {_mean('trip_distance')} AS avg_distance_miles
+FROM silver GROUP BY ALL
+"""
+
+ZONE_DURATION_PERCENTILES_EXACT_DUCKDB = _S + f"""
+, d AS (SELECT pickup_location_id, _partition_month, {_mins()} AS m FROM silver),
+c AS (SELECT pickup_location_id, _partition_month, m, count(*) AS k FROM d GROUP BY ALL),
+r AS (SELECT *, sum(k) OVER (PARTITION BY pickup_location_id, _partition_month ORDER BY m
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum,
+               sum(k) OVER (PARTITION BY pickup_location_id, _partition_month) AS n FROM c)
+SELECT pickup_location_id, _partition_month, max(n) AS trip_count,
+       min(m) FILTER (WHERE cum * 100 >= 50 * n) AS p50_minutes,
+       min(m) FILTER (WHERE cum * 100 >= 75 * n) AS p75_minutes,
+       min(m) FILTER (WHERE cum * 100 >= 95 * n) AS p95_minutes
+FROM r GROUP BY ALL
+"""
+
+DAILY_ZONE_TRIPS_DUCKDB = _S + f"""
+SELECT pickup_location_id, CAST(pickup_ts AS DATE) AS pickup_date, count(*) AS trips,
+       {_sum('total_amount')} AS total_revenue
+FROM silver GROUP BY ALL
+"""
+
+ROLLING_7DAY_ZONE_TRIPS_DUCKDB = _S + """
+, daily AS (SELECT pickup_location_id, CAST(pickup_ts AS DATE) AS pickup_date, count(*) AS trips
+            FROM silver WHERE pickup_location_id IS NOT NULL GROUP BY ALL)
+SELECT a.pickup_location_id, a.pickup_date, a.trips, sum(b.trips) AS trips_7d
+FROM daily a JOIN daily b ON a.pickup_location_id = b.pickup_location_id
+ AND b.pickup_date BETWEEN a.pickup_date - INTERVAL 6 DAY AND a.pickup_date
+GROUP BY a.pickup_location_id, a.pickup_date, a.trips
+"""
+
+OD_PAIR_FLOWS_DUCKDB = _S + f"""
+SELECT pickup_location_id, dropoff_location_id, _partition_month, count(*) AS trips,
+       {_sum('total_amount')} AS total_revenue, {_mean('trip_distance')} AS avg_distance
+FROM silver GROUP BY ALL
+"""
+
+PAYMENT_TYPE_MIX_DUCKDB = _S + f"""
+, t AS (SELECT _partition_month, payment_type, count(*) AS trips,
+               {_sum('total_amount')} AS total_revenue, {_sum0('tip_amount')} AS total_tips
+        FROM silver GROUP BY ALL)
+SELECT _partition_month, payment_type, trips,
+       trips / sum(trips) OVER (PARTITION BY _partition_month) AS trip_share, total_revenue, total_tips
+FROM t
+"""
+
+VENDOR_MONTH_SUMMARY_DUCKDB = _S + f"""
+SELECT vendor_id, _partition_month, count(*) AS trips, {_sum('total_amount')} AS total_revenue,
+       {_mean('trip_distance')} AS avg_distance
+FROM silver GROUP BY ALL
+"""
+
+TIP_RATE_BY_ZONE_DUCKDB = _S + f"""
+SELECT pickup_location_id, _partition_month, count(*) AS card_trips,
+       sum(coalesce({derived.duckdb_cents('tip_amount')}, 0)) / sum({derived.duckdb_cents('fare_amount')}) AS tip_rate
+FROM silver WHERE payment_type = 1 AND fare_amount > 0 GROUP BY ALL
+"""
+
+AIRPORT_TRIP_SUMMARY_DUCKDB = _S + f"""
+, airports AS (SELECT LocationID FROM taxi_zones WHERE service_zone = 'Airports'),
+legs AS (SELECT _partition_month, pickup_location_id AS zone, 'from' AS direction, airport_fee FROM silver
+         UNION ALL
+         SELECT _partition_month, dropoff_location_id AS zone, 'to' AS direction, airport_fee FROM silver)
+SELECT _partition_month, zone AS airport_zone, direction, count(*) AS trips, {_sum0('airport_fee')} AS airport_fees
+FROM legs JOIN airports ON zone = LocationID GROUP BY ALL
+"""
+
+DISTANCE_BAND_HISTOGRAM_DUCKDB = _S + """
+, bands(band, lo, hi) AS (VALUES ('0-1', NULL, 1.0), ('1-2', 1.0, 2.0), ('2-5', 2.0, 5.0),
+                                 ('5-10', 5.0, 10.0), ('10-20', 10.0, 20.0), ('20+', 20.0, NULL)),
+months AS (SELECT DISTINCT _partition_month FROM silver)
+SELECT m._partition_month, b.band,
+       (SELECT count(*) FROM silver s WHERE s._partition_month = m._partition_month
+          AND (b.lo IS NULL OR s.trip_distance >= b.lo) AND (b.hi IS NULL OR s.trip_distance < b.hi)) AS trips
+FROM months m, bands b
+"""
+
+SPEED_OUTLIER_TRIPS_DUCKDB = _S + """
+, s AS (SELECT vendor_id, pickup_ts, dropoff_ts, pickup_location_id, dropoff_location_id, _partition_month,
+               trip_distance, epoch_us(dropoff_ts) // 1000000 - epoch_us(pickup_ts) // 1000000 AS seconds FROM silver),
+m AS (SELECT *, CASE WHEN seconds <> 0 THEN trip_distance / (seconds / 3600.0::DOUBLE) END AS mph FROM s)
+SELECT * FROM m WHERE seconds = 0 OR mph > 100
+"""
+
+ZONE_REVENUE_NAMED_DUCKDB = _S + f"""
+, zr AS (SELECT pickup_location_id, _partition_month, count(*) AS trip_count, {_sum('total_amount')} AS total_revenue
+         FROM silver GROUP BY ALL)
+SELECT zr.pickup_location_id, zr._partition_month, z.Borough AS borough, z.Zone AS zone_name,
+       z.service_zone, zr.trip_count, zr.total_revenue
+FROM zr LEFT JOIN taxi_zones z ON zr.pickup_location_id = z.LocationID
+"""
+
+BOROUGH_MONTH_REVENUE_DUCKDB = _S + f"""
+SELECT z.Borough AS borough, s._partition_month, count(*) AS trip_count, {_sum('s.total_amount')} AS total_revenue,
+       count(DISTINCT s.pickup_location_id) AS zones
+FROM silver s LEFT JOIN taxi_zones z ON s.pickup_location_id = z.LocationID GROUP BY ALL
+"""
+
+REVENUE_ROLLUP_CUBE_DUCKDB = _S + f"""
+, b AS (SELECT z.Borough AS borough, s.pickup_location_id, s._partition_month, s.total_amount
+        FROM silver s LEFT JOIN taxi_zones z ON s.pickup_location_id = z.LocationID)
+SELECT CASE grouping(borough, pickup_location_id, _partition_month)
+         WHEN 0 THEN 'zone' WHEN 2 THEN 'borough' WHEN 6 THEN 'month' ELSE 'all' END AS level,
+       borough, pickup_location_id, _partition_month, count(*) AS trip_count, {_sum('total_amount')} AS total_revenue
+FROM b GROUP BY GROUPING SETS ((borough, pickup_location_id, _partition_month), (borough, _partition_month), (_partition_month), ())
+"""
+
+TOP_ZONES_BY_REVENUE_DUCKDB = _S + f"""
+, zr AS (SELECT pickup_location_id, _partition_month, count(*) AS trip_count, {_sum('total_amount')} AS total_revenue
+         FROM silver GROUP BY ALL),
+r AS (SELECT _partition_month, row_number() OVER (PARTITION BY _partition_month
+                                                 ORDER BY total_revenue DESC, pickup_location_id) AS rank,
+             pickup_location_id, total_revenue, trip_count
+      FROM zr WHERE pickup_location_id IS NOT NULL AND NOT isnan(total_revenue))
+SELECT * FROM r WHERE rank <= 10
+"""
+
+ZONE_REVENUE_MONTH_OVER_MONTH_DUCKDB = _S + f"""
+, zr AS (SELECT pickup_location_id, _partition_month, {_sum('total_amount')} AS total_revenue,
+                CAST(left(_partition_month, 4) AS INTEGER) * 12 + CAST(right(_partition_month, 2) AS INTEGER) - 1 AS mi
+         FROM silver WHERE pickup_location_id IS NOT NULL GROUP BY ALL),
+j AS (SELECT a.pickup_location_id, a._partition_month, a.total_revenue, p.total_revenue AS prev_revenue,
+             CASE WHEN isnan(a.total_revenue) OR isnan(p.total_revenue) THEN 'NaN'::DOUBLE
+                  ELSE (CAST(round(a.total_revenue * 100) AS BIGINT) - CAST(round(p.total_revenue * 100) AS BIGINT)) / 100.0::DOUBLE END AS change
+      FROM zr a LEFT JOIN zr p ON a.pickup_location_id = p.pickup_location_id AND p.mi = a.mi - 1)
+SELECT pickup_location_id, _partition_month, total_revenue, prev_revenue, change,
+       CASE WHEN prev_revenue <> 0 THEN change * 100.0::DOUBLE / prev_revenue END AS pct_change
+FROM j
+"""
+
+APPROX_HEAVY_DROPOFF_ZONES_DUCKDB = _S + """
+, c AS (SELECT _partition_month, dropoff_location_id, count(*) AS approx_trips FROM silver GROUP BY ALL),
+n AS (SELECT _partition_month, count(*) AS n FROM silver GROUP BY ALL)
+SELECT c._partition_month, c.dropoff_location_id, c.approx_trips
+FROM c JOIN n USING (_partition_month)
+WHERE c.dropoff_location_id IS NOT NULL AND c.approx_trips >= n.n * 0.05
+"""
+
+TRIP_DURATION_ANOMALIES_DUCKDB = _S + f"""
+, t AS (SELECT vendor_id, pickup_ts, dropoff_ts, pickup_location_id, dropoff_location_id, _partition_month,
+               hour(pickup_ts) AS hr, {_mins()} AS d FROM silver),
+c AS (SELECT pickup_location_id, hr, d, count(*) AS k FROM t GROUP BY ALL),
+cm AS (SELECT *, sum(k) OVER (PARTITION BY pickup_location_id, hr ORDER BY d ROWS UNBOUNDED PRECEDING) AS cum,
+              sum(k) OVER (PARTITION BY pickup_location_id, hr) AS n FROM c),
+med AS (SELECT pickup_location_id, hr, min(d) FILTER (WHERE cum * 2 >= n) AS m FROM cm GROUP BY ALL),
+dv AS (SELECT c.pickup_location_id, c.hr, abs(c.d - med.m) AS dev, sum(c.k) AS k
+       FROM c JOIN med ON c.pickup_location_id IS NOT DISTINCT FROM med.pickup_location_id AND c.hr = med.hr GROUP BY ALL),
+dm AS (SELECT *, sum(k) OVER (PARTITION BY pickup_location_id, hr ORDER BY dev ROWS UNBOUNDED PRECEDING) AS cum,
+              sum(k) OVER (PARTITION BY pickup_location_id, hr) AS n FROM dv),
+mad AS (SELECT pickup_location_id, hr, min(dev) FILTER (WHERE cum * 2 >= n) AS mad FROM dm GROUP BY ALL)
+SELECT t.vendor_id, t.pickup_ts, t.dropoff_ts, t.pickup_location_id, t.dropoff_location_id, t._partition_month,
+       t.d AS duration_minutes, med.m AS group_median, mad.mad, abs(t.d - med.m) / mad.mad AS score
+FROM t JOIN med ON t.pickup_location_id IS NOT DISTINCT FROM med.pickup_location_id AND t.hr = med.hr
+       JOIN mad ON t.pickup_location_id IS NOT DISTINCT FROM mad.pickup_location_id AND t.hr = mad.hr
+WHERE mad.mad > 0 AND abs(t.d - med.m) > 5 * mad.mad
+"""

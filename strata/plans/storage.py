@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from strata.operators import audits, conform
 from strata.plans import layers
 from strata.plans.conformed import latest_file_month
+from strata.plans import derived
 from strata.plans.derived import bronze_all_months, typed_bronze
 from strata.sources import tables
 from strata.sources.scratch import scratch_warehouse
@@ -117,3 +118,34 @@ def quarantine_invalid_trips(spark: SparkSession, source_dir: str) -> DataFrame:
 def silver_rows_for_upsert(bronze_load: DataFrame) -> DataFrame:
     """A bronze load cast and filtered, ready to merge into keyed silver."""
     return conform.filter_valid_trips(conform.cast_trip_columns(bronze_load))
+
+
+# DuckDB reference SQL over the delivered tables, registered as views by name.
+CREATE_MONTH_PARTITIONED_TABLE_DUCKDB = """
+SELECT file_month AS _partition_month, count(*) AS rows FROM trip_records GROUP BY ALL
+"""
+
+SORTED_MONTH_WRITE_DUCKDB = """
+SELECT file_month AS _partition_month, count(*) AS rows, min(tpep_pickup_datetime) AS min_pickup_ts,
+       max(tpep_pickup_datetime) AS max_pickup_ts
+FROM trip_records GROUP BY ALL
+"""
+
+MONTH_LAYERS_RUN_DUCKDB = derived.SILVER_DUCKDB_CTES + """
+, m AS (SELECT max(file_month) AS month FROM trip_records)
+SELECT 'bronze' AS layer_table, (SELECT count(*) FROM bronze, m WHERE _partition_month = m.month) AS rows_written
+UNION ALL SELECT 'silver', (SELECT count(*) FROM silver, m WHERE _partition_month = m.month)
+UNION ALL SELECT 'gold_revenue', (SELECT count(DISTINCT coalesce(pickup_location_id, -2147483648)) FROM silver, m WHERE _partition_month = m.month)
+UNION ALL SELECT 'gold_durations', (SELECT count(DISTINCT coalesce(pickup_location_id, -2147483648)) FROM silver, m WHERE _partition_month = m.month)
+"""
+
+BACKFILL_ALL_MONTHS_DUCKDB = derived.SILVER_DUCKDB_CTES + """
+, b AS (SELECT _partition_month, count(*) AS bronze_rows FROM bronze GROUP BY ALL),
+g AS (SELECT _partition_month, count(DISTINCT coalesce(pickup_location_id, -2147483648)) AS groups_ FROM silver GROUP BY ALL)
+SELECT b._partition_month AS month, b.bronze_rows, coalesce(len(f.failed_checks) = 0, false) AS gate_passed,
+       CASE WHEN len(f.failed_checks) = 0 THEN f.total_rows END AS silver_rows,
+       CASE WHEN len(f.failed_checks) = 0 THEN g.groups_ END AS revenue_rows,
+       CASE WHEN len(f.failed_checks) = 0 THEN g.groups_ END AS duration_rows,
+       coalesce(f.failed_checks, ['not_empty']) AS failed_checks
+FROM b LEFT JOIN gate_failures f USING (_partition_month) LEFT JOIN g USING (_partition_month)
+"""
