@@ -21,7 +21,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from strata.functions.names import validate_month
+from strata.functions.names import valid_month_column, validate_month
 from strata.operators import conform, quality, rollups
 from strata.sources import raw, tables
 from strata.sources.scratch import fresh_folder, remove_own_folder
@@ -205,7 +205,6 @@ BACKFILL_SCHEMA = (
     "month string, bronze_rows bigint, gate_passed boolean, silver_rows bigint, "
     "revenue_rows bigint, duration_rows bigint, failed_checks array<string>"
 )
-BACKFILL_LOG = "_backfill_progress"
 
 
 def backfill_all_months(
@@ -213,45 +212,82 @@ def backfill_all_months(
     warehouse: Warehouse,
     source_dir: str,
     run_id: str | None = None,
-    stop_after: int | None = None,
+    clock: dt.datetime | None = None,
 ) -> DataFrame:
-    """Rebuild bronze, silver and gold for every delivered month, restartably.
-
-    Months run in ascending order. Bronze *replaces* each month, so a month
-    redone after a stop is not doubled; silver and gold replace their month
-    too. A failed gate is recorded and the backfill goes on, leaving that
-    month's silver and gold as they were. Each finished month is recorded in a
-    progress table, and a restart skips months already recorded, so any number
-    of stops and restarts leave the same tables as one clean run.
-    ``stop_after`` ends the call after that many months (to pause a long run).
+    """Rebuild bronze, silver and gold for every delivered month, one pass per layer.
+
+    1. Bronze *replaces* every delivered month (so a redo never doubles it).
+    2. Candidate silver rows of all months are staged once in the shared
+       folder; the seven checks run as one aggregate per month over the staged
+       columns they need.
+    3. Staged rows of passing months replace those months in silver; a month
+       whose gate fails keeps its old silver and gold partitions.
+    4. Gold is aggregated once for the passing months and replaces them.
+
+    Every step replaces exactly the months it covers, so stopping at any point
+    and running again, any number of times, leaves the same tables as one
+    clean run (apart from run ids and times). Files with a malformed month
+    label are not loaded. Returns one row per month with its outcome.
     """
     run_id = run_id or new_run_id()
-    months = sorted(
-        r["file_month"] for r in raw.file_months(raw.read_trip_records(spark, source_dir)).collect()
-        if r["file_month"] is not None
+    clock = clock or dt.datetime.now()
+    delivered = raw.read_trip_records(spark, source_dir)
+    delivered = delivered.where(valid_month_column("file_month"))
+    bronze_rows = conform.to_bronze(
+        delivered, raw.table_path(source_dir, "trip_records"), run_id, F.col("file_month"), clock
     )
-    done: set[str] = set()
-    if tables.table_exists(spark, warehouse, BACKFILL_LOG):
-        done = {r["month"] for r in tables.read_table(spark, warehouse, BACKFILL_LOG).select("month").collect()}
-    processed = 0
-    for month in months:
-        if month in done:
-            continue
-        if stop_after is not None and processed >= stop_after:
-            break
-        bronze_rows = bronze_ingest_month(spark, warehouse, source_dir, month, run_id, replace=True)
-        silver = silver_promote_month(spark, warehouse, month, run_id, raise_on_failure=False)
-        if silver.gate_passed:
-            gold = gold_publish_month(spark, warehouse, month, run_id)
-            row = (month, bronze_rows, True, silver.rows_out, gold["revenue_rows"], gold["duration_rows"], [])
-        else:
-            row = (month, bronze_rows, False, None, None, None, [v.check for v in silver.violations])
-        progress = spark.createDataFrame([row], BACKFILL_SCHEMA).withColumn(MONTH, F.col("month"))
-        tables.overwrite_partitions(spark, warehouse, BACKFILL_LOG, progress, run_id=run_id)
-        processed += 1
-    if not tables.table_exists(spark, warehouse, BACKFILL_LOG):
-        return spark.createDataFrame([], BACKFILL_SCHEMA)
-    return tables.read_table(spark, warehouse, BACKFILL_LOG).drop(MONTH)
+    tables.overwrite_partitions(spark, warehouse, BRONZE, bronze_rows, run_id=run_id)
+    bronze = tables.read_table(spark, warehouse, BRONZE)
+    bronze_counts = bronze.groupBy(MONTH).agg(F.count(F.lit(1)).alias("bronze_rows"))
+
+    candidate = conform.stamp_refine_lineage(conform.to_candidate_silver(bronze), run_id, F.col(MONTH), clock)
+    folder = fresh_folder(spark, "staging")
+    candidate.write.partitionBy(MONTH).parquet(folder)
+    try:
+        staged = spark.read.schema(candidate.schema).parquet(folder)
+        report = quality.check_report(staged, quality.silver_contract(as_of=clock), by=[MONTH]).persist()
+        failed = F.filter(
+            F.transform(
+                F.sort_array(F.collect_list(F.struct("position", "check", "passed"))),
+                lambda c: F.when(~c["passed"], c["check"]),
+            ),
+            lambda c: c.isNotNull(),
+        )
+        outcome = report.groupBy(MONTH).agg(
+            F.bool_and("passed").alias("gate_passed"), failed.alias("failed_checks"), F.max("total_rows").alias("silver_rows")
+        ).persist()
+        passing = outcome.where("gate_passed").select(F.col(MONTH).alias("_passing_month"))
+        # At most one row per month label: a bounded broadcast.
+        silver_rows = staged.join(F.broadcast(passing), staged[MONTH] == passing["_passing_month"], "left_semi")
+        tables.overwrite_partitions(spark, warehouse, SILVER, silver_rows, run_id=run_id)
+    finally:
+        remove_own_folder(spark, folder)
+
+    silver = tables.read_table(spark, warehouse, SILVER)
+    fresh = silver.join(F.broadcast(passing), silver[MONTH] == passing["_passing_month"], "left_semi")
+    gold = rollups.gold_rollup(fresh).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        tables.overwrite_partitions(spark, warehouse, GOLD_REVENUE, gold.select(*rollups.REVENUE_COLUMNS), run_id=run_id)
+        tables.overwrite_partitions(spark, warehouse, GOLD_DURATIONS, gold.select(*rollups.DURATION_COLUMNS), run_id=run_id)
+        groups = gold.groupBy(MONTH).agg(F.count(F.lit(1)).alias("_groups"))
+        result = (
+            bronze_counts.join(outcome, MONTH, "left")
+            .join(groups, MONTH, "left")
+            .select(
+                F.col(MONTH).alias("month"),
+                "bronze_rows",
+                F.coalesce("gate_passed", F.lit(False)).alias("gate_passed"),
+                F.when(F.col("gate_passed"), F.col("silver_rows")).alias("silver_rows"),
+                F.when(F.col("gate_passed"), F.col("_groups")).alias("revenue_rows"),
+                F.when(F.col("gate_passed"), F.col("_groups")).alias("duration_rows"),
+                F.coalesce("failed_checks", F.array(F.lit(quality.NOT_EMPTY))).alias("failed_checks"),
+            )
+        )
+        return spark.createDataFrame(result.collect(), BACKFILL_SCHEMA)
+    finally:
+        gold.unpersist()
+        outcome.unpersist()
+        report.unpersist()
 
 
 def resume_publish(spark: SparkSession, warehouse: Warehouse, month: str, run_id: str | None = None) -> DataFrame:
