@@ -44,8 +44,12 @@ def clean_number_text(c: Column | str) -> Column:
 
 
 def text_to_double(c: Column | str) -> Column:
-    """Strictly parsed text to double; '', 'x', 'NaN', 'n/a' and non-ASCII digits give null."""
-    return clean_number_text(c).try_cast("double")
+    """Strictly parsed text to double; '', 'x', 'NaN', 'n/a' and non-ASCII digits give null.
+
+    Text too large for a double (it would parse as infinity) gives null too.
+    """
+    value = clean_number_text(c).try_cast("double")
+    return F.when(F.abs(value) != F.lit(float("inf")), value)
 
 
 def text_to_long(c: Column | str) -> Column:

@@ -95,17 +95,22 @@ def duplicate_trip_report(valid_rows: DataFrame) -> DataFrame:
 
 
 def fare_component_reconciliation(typed_bronze: DataFrame) -> DataFrame:
-    """Per month: rows, rows whose total differs from the sum of its parts in cents, NaN totals."""
-    parts = sum((F.coalesce(to_cents(c), F.lit(0).cast("long")) for c in FARE_PARTS), F.lit(0).cast("long"))
+    """Per month: rows, rows whose total differs from the sum of its parts in cents, NaN totals.
+
+    Null parts count as 0. A NaN total is counted apart; a null total cannot be
+    compared, so it is neither a mismatch nor NaN.
+    """
+    zero = F.lit(0).cast("long")
+    parts = sum((F.coalesce(to_cents(c), zero) for c in FARE_PARTS), zero)
     total = to_cents("total_amount")
     nan_total = F.isnan("total_amount")
-    mismatch = ~nan_total & (F.coalesce(total, F.lit(0).cast("long")) != parts)
-    diff = F.when(mismatch, F.coalesce(total, F.lit(0).cast("long")) - parts)
+    mismatch = F.coalesce(~nan_total & (total != parts), F.lit(False))
+    diff = F.when(mismatch, total - parts)
     return typed_bronze.groupBy(MONTH).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(mismatch).alias("mismatched_rows"),
         F.count_if(nan_total).alias("nan_totals"),
-        (F.coalesce(F.sum(diff), F.lit(0).cast("long")) / 100.0).alias("mismatch_amount"),
+        (F.coalesce(F.sum(diff), zero) / 100.0).alias("mismatch_amount"),
     )
 
 

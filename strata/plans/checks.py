@@ -249,8 +249,8 @@ FROM valid GROUP BY ALL HAVING count(DISTINCT file_month) >= 2
 """
 
 FARE_COMPONENT_RECONCILIATION_DUCKDB = _S + """
-, p AS (SELECT _partition_month, {nan_total} AS nan_total,
-               coalesce({cents_total}, 0) AS t,
+, p AS (SELECT _partition_month, coalesce({nan_total}, false) AS nan_total,
+               {cents_total} AS t,
                {parts} AS parts
         FROM typed)
 SELECT _partition_month, count(*) AS rows,

@@ -59,7 +59,7 @@ def ensure_namespace(spark: SparkSession, warehouse: Warehouse) -> None:
 
 def table_exists(spark: SparkSession, warehouse: Warehouse, table: str) -> bool:
     """Whether the table is registered. Errors of the probe propagate."""
-    return spark.catalog.tableExists(table, warehouse.namespace)
+    return spark.catalog.tableExists(f"{warehouse.namespace}.{table}")
 
 
 def _layout(spark: SparkSession, warehouse: Warehouse, table: str) -> dict:
