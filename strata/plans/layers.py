@@ -95,7 +95,9 @@ def _stage(spark: SparkSession, df: DataFrame, checks: list[quality.Check]) -> t
     """Write ``df`` to a fresh staging folder, observing gate metrics and row count."""
     folder = fresh_folder(spark, "staging")
     obs = Observation()
-    df.observe(obs, *quality.metric_columns(checks)).write.mode("errorifexists").parquet(folder)
+    # Observed after the rebalance exchange, in the write stage itself: metrics of
+    # result tasks count once even when tasks are retried.
+    df.hint("rebalance").observe(obs, *quality.metric_columns(checks)).write.mode("errorifexists").parquet(folder)
     return folder, obs.get
 
 
@@ -242,7 +244,8 @@ def backfill_all_months(
 
     candidate = conform.stamp_refine_lineage(conform.to_candidate_silver(bronze), run_id, F.col(MONTH), clock)
     folder = fresh_folder(spark, "staging")
-    candidate.write.partitionBy(MONTH).parquet(folder)
+    # Rebalance by month: each month's rows go to few files, a hot month is split.
+    candidate.hint("rebalance", MONTH).write.partitionBy(MONTH).parquet(folder)
     try:
         staged = spark.read.schema(candidate.schema).parquet(folder)
         report = quality.check_report(staged, quality.silver_contract(as_of=clock), by=[MONTH]).persist()

@@ -48,6 +48,7 @@ def merge_load(spark: SparkSession, warehouse: Warehouse, load: DataFrame, table
 def _keep_preferred(rows: DataFrame) -> DataFrame:
     key = [*conform.TRIP_KEY, MONTH]
     lineage = set(conform.LINEAGE_COLUMNS) | {"_stored"}
-    order = list(conform.SURVIVOR_ORDER) + [c for c in rows.columns if c not in key and c not in lineage and c not in conform.SURVIVOR_ORDER]
+    preferred = [c for c in conform.SURVIVOR_ORDER if c in rows.columns]
+    order = preferred + [c for c in rows.columns if c not in key and c not in lineage and c not in preferred]
     window = Window.partitionBy(*key).orderBy(*[F.col(c).asc_nulls_last() for c in order], F.col("_stored").desc())
     return rows.withColumn("_rank", F.row_number().over(window)).where(F.col("_rank") == 1).drop("_rank")
