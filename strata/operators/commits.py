@@ -76,10 +76,13 @@ def _jump_to_roots(links: DataFrame, nodes: int, checkpoint: bool) -> DataFrame:
     """Pointer jumping: every snapshot's root (end of its parent chain) and distance.
 
     State per snapshot: ``ptr`` is ``dist`` steps up the chain; ``done`` once
-    ``ptr`` has no listed parent. Each round joins the state with itself,
-    doubling the distance, so ``log2(longest chain)`` rounds finish every
-    acyclic chain. Snapshots still not done once the distance exceeds the
-    number of snapshots lie on or lead into a cycle.
+    ``ptr`` has no listed parent. Each round joins the unfinished snapshots
+    with the state of their pointers, doubling the distance, so
+    ``log2(longest chain)`` rounds finish every acyclic chain. Finished
+    snapshots leave the join: they would all point at their root, one hot key
+    per chain, while along a path the unfinished pointers are distinct.
+    Snapshots still unfinished once the distance exceeds the number of
+    snapshots lie on or lead into a cycle.
     """
     state = links.select(
         "snapshot_id",
@@ -91,19 +94,19 @@ def _jump_to_roots(links: DataFrame, nodes: int, checkpoint: bool) -> DataFrame:
     while True:
         if checkpoint:
             state = state.checkpoint()
-        pending = state.where(~F.col("done")).limit(1).count()
-        if pending == 0 or reach > nodes:
+        pending = state.where(~F.col("done"))
+        if pending.limit(1).count() == 0 or reach > nodes:
             return state
         up = state.select(
             F.col("snapshot_id").alias("_u"), F.col("ptr").alias("_uptr"), F.col("dist").alias("_udist"), F.col("done").alias("_udone")
         )
-        joined = state.join(up, state["ptr"] == up["_u"], "left")
-        state = joined.select(
+        advanced = pending.join(up, pending["ptr"] == up["_u"], "inner").select(
             "snapshot_id",
-            F.when(F.col("done"), F.col("ptr")).otherwise(F.col("_uptr")).alias("ptr"),
-            F.when(F.col("done"), F.col("dist")).otherwise(F.col("dist") + F.col("_udist")).alias("dist"),
-            (F.col("done") | F.col("_udone")).alias("done"),
+            F.col("_uptr").alias("ptr"),
+            (F.col("dist") + F.col("_udist")).alias("dist"),
+            F.col("_udone").alias("done"),
         )
+        state = state.where(F.col("done")).unionByName(advanced)
         reach *= 2
 
 

@@ -77,6 +77,8 @@ def rule_checks(rules: list) -> list[tuple[int, str, int, quality.Check]]:
         kind = r["check_kind"]
         if kind == quality.NOT_EMPTY:
             check = quality.not_empty()
+        elif r["column_name"] is None:
+            check = quality.Check(kind, None, unusable="no column named")
         elif kind == quality.NULL_RATE:
             check = quality.null_rate(r["column_name"], r["max_rate"] if r["max_rate"] is not None else 0.0)
         elif kind == quality.VALUE_RANGE:
@@ -84,7 +86,7 @@ def rule_checks(rules: list) -> list[tuple[int, str, int, quality.Check]]:
         elif kind == quality.NO_FUTURE:
             check = quality.no_future_timestamps(r["column_name"], as_of=None)
         else:
-            raise ValueError(f"unknown check kind {kind!r} in rule {r['rule_id']}")
+            check = quality.Check(kind, r["column_name"], unusable=f"unknown check kind {kind!r}")
         out.append((int(r["rule_id"]), r["layer"], int(r["position"]), check))
     return out
 
@@ -111,7 +113,10 @@ def rule_driven_gate(spark: SparkSession, source_dir: str, as_of: dt.datetime |
     rules = raw.read_table(spark, source_dir, "quality_rules").orderBy("position", "rule_id").collect()
     checks = rule_checks(rules)
     when = as_of or dt.datetime.now()
-    checks = [(rid, layer, pos, quality.Check(c.kind, c.column, c.lo, c.hi, c.max_rate, when)) for rid, layer, pos, c in checks]
+    checks = [
+        (rid, layer, pos, quality.Check(c.kind, c.column, c.lo, c.hi, c.max_rate, when, c.unusable))
+        for rid, layer, pos, c in checks
+    ]
     parts = [
         _layer_report(typed_bronze(spark, source_dir), "bronze", checks),
         _layer_report(candidate_silver(spark, source_dir), "silver", checks),
