@@ -83,24 +83,27 @@ def discrete_quantiles(
     """Exact discrete quantiles per group.
 
     For each ``(name, num, den)`` the result is the smallest value ``v`` of the
-    group such that at least ``num/den`` of the group's values are ``<= v``
-    (compared in integers, so 0.95 * 20 is exactly 19). Null values are ignored.
-    With ``weight`` each input row stands for that many values (pre-counted input).
+    group such that at least ``num/den`` of the group's non-null values are
+    ``<= v`` (compared in integers, so 0.95 * 20 is exactly 19). With
+    ``count_column`` the group's row count (nulls included) is returned too.
+    With ``weight`` each input row stands for that many rows (pre-counted input).
 
     Plan: count rows per (group, value) with a partial aggregate, then a
     running sum over each group's distinct values. Only distinct values reach
-    the window, so a group with many rows but few distinct values stays small.
+    the window, so a group with many rows but few distinct values stays small;
+    the final aggregate reuses the window's partitioning (no extra shuffle).
     """
     by = list(by)
     size = F.sum(weight) if weight else F.count(F.lit(1))
-    counts = df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(size.alias("_c"))
-    running = Window.partitionBy(*by).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(*by)
-    ranked = counts.withColumns(
-        {"_cum": F.sum("_c").over(running), "_n": F.sum("_c").over(whole)}
+    counts = df.groupBy(*by, value).agg(size.alias("_c"))
+    present = F.when(F.col(value).isNotNull(), F.col("_c")).otherwise(F.lit(0))
+    running = Window.partitionBy(*by).orderBy(F.col(value).asc_nulls_first()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
     )
+    whole = Window.partitionBy(*by)
+    ranked = counts.withColumns({"_cum": F.sum(present).over(running), "_n": F.sum(present).over(whole)})
     aggs = [
-        F.min(F.when(F.col("_cum") * den >= F.col("_n") * num, F.col(value))).alias(name)
+        F.min(F.when(F.col(value).isNotNull() & (F.col("_cum") * den >= F.col("_n") * num), F.col(value))).alias(name)
         for name, num, den in fractions
     ]
     if count_column:
@@ -111,13 +114,8 @@ def discrete_quantiles(
 def zone_duration_percentiles_exact(silver: DataFrame, by: Sequence[str] = ZONE_MONTH) -> DataFrame:
     """Trips and exact discrete p50/p75/p95 trip minutes per pickup zone and month."""
     durations = with_duration_minutes(silver.select(*by, "pickup_ts", "dropoff_ts"))
-    trips = silver.groupBy(*by).agg(F.count(F.lit(1)).alias("trip_count"))
-    pct = discrete_quantiles(durations, by, "duration_minutes", DURATION_PERCENTILES)
-    # Both sides hold one row per group; null-safe equality keeps the null zone.
-    cond = [trips[c].eqNullSafe(pct[c]) for c in by]
-    return trips.join(pct, cond, "left").select(
-        *[trips[c] for c in by], "trip_count", *[pct[n] for n, _, _ in DURATION_PERCENTILES]
-    )
+    out = discrete_quantiles(durations, by, "duration_minutes", DURATION_PERCENTILES, count_column="trip_count")
+    return out.select(*by, "trip_count", *[n for n, _, _ in DURATION_PERCENTILES])
 
 
 def gold_rollup(silver: DataFrame, by: Sequence[str] = ZONE_MONTH, accuracy: int = 10000) -> DataFrame:
