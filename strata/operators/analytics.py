@@ -231,3 +231,17 @@ def airport_trip_summary(silver: DataFrame, zones: DataFrame) -> DataFrame:
     return hits.groupBy(MONTH, "airport_zone", "direction").agg(
         F.count(F.lit(1)).alias("trips"), cent_sum_or_zero("airport_fee").alias("airport_fees")
     )
+
+
+def late_trip_revenue_shift(silver: DataFrame) -> DataFrame:
+    """Silver trips counted in a file month other than their pickup month.
+
+    Rows keep their file month in every layer, so a late delivery moves trips
+    and revenue into a later month's numbers. Per (file month, pickup month)
+    with a difference: trips and revenue (whole cents, NaN if any NaN).
+    """
+    pickup_month = F.date_format("pickup_ts", "yyyy-MM")
+    moved = silver.withColumn("pickup_month", pickup_month).where(F.col("pickup_month") != F.col(MONTH))
+    return moved.groupBy(MONTH, "pickup_month").agg(
+        F.count(F.lit(1)).alias("trips"), cent_sum("total_amount").alias("total_revenue")
+    )

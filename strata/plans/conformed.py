@@ -148,3 +148,30 @@ FROM i LEFT JOIN v USING (_partition_month) LEFT JOIN o USING (_partition_month)
 TRIP_DURATION_MINUTES_DUCKDB = derived.SILVER_DUCKDB_CTES + f"""
 SELECT _partition_month, pickup_ts, dropoff_ts, {derived.duckdb_minutes()} AS duration_minutes FROM bronze
 """
+
+
+# Strict number text in DuckDB: the same grammar as the Spark parser.
+_TEXT = r"^[ \t\n\r\f\v]*([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)[ \t\n\r\f\v]*$"
+
+
+def duckdb_text_to_double(col: str) -> str:
+    """DuckDB: strictly parsed number text to double; anything else (and overflow) is null."""
+    v = f"TRY_CAST(regexp_extract({col}, '{_TEXT}', 1) AS DOUBLE)"
+    return f"(CASE WHEN regexp_matches({col}, '{_TEXT}') AND isfinite({v}) THEN {v} END)"
+
+
+def duckdb_text_to_long(col: str) -> str:
+    """DuckDB: strictly parsed number text to bigint, truncating toward zero; null if out of range."""
+    clean = f"regexp_extract({col}, '{_TEXT}', 1)"
+    d = duckdb_text_to_double(col)
+    return (
+        f"(CASE WHEN NOT regexp_matches({col}, '{_TEXT}') THEN NULL "
+        f"WHEN regexp_full_match({clean}, '[+-]?[0-9]+') THEN TRY_CAST({clean} AS BIGINT) "
+        f"WHEN trunc({d}) BETWEEN -9223372036854775808 AND 9223372036854775807 THEN TRY_CAST(trunc({d}) AS BIGINT) END)"
+    )
+
+
+def duckdb_text_to_int(col: str) -> str:
+    """DuckDB: strictly parsed number text to int, truncating toward zero; null if out of range."""
+    v = duckdb_text_to_long(col)
+    return f"(CASE WHEN {v} BETWEEN -2147483648 AND 2147483647 THEN CAST({v} AS INTEGER) END)"

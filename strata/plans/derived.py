@@ -71,6 +71,13 @@ def passing_months(report: DataFrame) -> DataFrame:
     )
 
 
+def silver_from_typed(typed: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
+    """Silver rows (without silver lineage) from already typed bronze rows of any vintage."""
+    candidate = conform.deduplicate_trips(conform.filter_valid_trips(typed))
+    months = passing_months(gate_by_month(candidate, as_of))
+    return candidate.join(F.broadcast(months), candidate[MONTH] == months["_passing_month"], "left_semi")
+
+
 def silver_all_months(
     spark: SparkSession,
     source_dir: str,

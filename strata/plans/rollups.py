@@ -314,3 +314,53 @@ FROM t JOIN med ON t.pickup_location_id IS NOT DISTINCT FROM med.pickup_location
        JOIN mad ON t.pickup_location_id IS NOT DISTINCT FROM mad.pickup_location_id AND t.hr = mad.hr
 WHERE mad.mad > 0 AND abs(t.d - med.m) > 5 * mad.mad
 """
+
+
+def late_trip_revenue_shift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips and revenue that sit in a file month other than their pickup month."""
+    return analytics.late_trip_revenue_shift(silver_all_months(spark, source_dir))
+
+
+def legacy_zone_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Zone revenue of the older text vintage, through the same filter, dedup and gate."""
+    from strata.plans.conformed import type_legacy_records
+
+    typed = type_legacy_records(raw.read_legacy_trip_records(spark, source_dir))
+    return rollups.zone_revenue(derived.silver_from_typed(typed))
+
+
+LATE_TRIP_REVENUE_SHIFT_DUCKDB = _S + f"""
+SELECT _partition_month, strftime(pickup_ts, '%Y-%m') AS pickup_month, count(*) AS trips,
+       {_sum('total_amount')} AS total_revenue
+FROM silver WHERE strftime(pickup_ts, '%Y-%m') <> _partition_month GROUP BY ALL
+"""
+
+
+def _legacy_typed_duckdb() -> str:
+    from strata.plans.conformed import duckdb_text_to_double as dbl
+    from strata.plans.conformed import duckdb_text_to_int as int_
+    from strata.plans.conformed import duckdb_text_to_long as long_
+
+    return f"""
+WITH typed AS (
+  SELECT CASE WHEN VendorID BETWEEN -2147483648 AND 2147483647 THEN CAST(VendorID AS INTEGER) END AS vendor_id,
+         tpep_pickup_datetime AS pickup_ts, tpep_dropoff_datetime AS dropoff_ts,
+         {int_('passenger_count')} AS passenger_count, {dbl('trip_distance')} AS trip_distance,
+         {dbl('RatecodeID')} AS rate_code_id, StoreAndFwdFlag AS store_and_fwd_flag,
+         PULocationID AS pickup_location_id, DOLocationID AS dropoff_location_id, {long_('PaymentType')} AS payment_type,
+         {dbl('fare_amount')} AS fare_amount, NULL::DOUBLE AS extra, NULL::DOUBLE AS mta_tax,
+         {dbl('TipAmount')} AS tip_amount, NULL::DOUBLE AS tolls_amount, NULL::DOUBLE AS improvement_surcharge,
+         {dbl('total_amount')} AS total_amount, NULL::DOUBLE AS congestion_surcharge, {dbl('Airport_fee')} AS airport_fee,
+         file_month, file_month AS _partition_month
+  FROM legacy_trip_records
+),
+"""
+
+
+# Legacy vintage: typed text, then the same filter, deduplication and gate as silver.
+LEGACY_ZONE_REVENUE_DUCKDB = _legacy_typed_duckdb() + _S[_S.index("valid AS ("):] + f"""
+SELECT pickup_location_id, _partition_month, count(*) AS trip_count,
+       {_sum('total_amount')} AS total_revenue, {_mean('total_amount')} AS avg_revenue,
+       {_mean('trip_distance')} AS avg_distance_miles
+FROM silver GROUP BY ALL
+"""

@@ -7,6 +7,8 @@ from strata.plans import checks, commits, conformed, marts, rollups, storage
 
 CASES = {
     "zone_revenue": (rollups.zone_revenue, rollups.ZONE_REVENUE_DUCKDB),
+    "late_trip_revenue_shift": (rollups.late_trip_revenue_shift, rollups.LATE_TRIP_REVENUE_SHIFT_DUCKDB),
+    "legacy_zone_revenue": (rollups.legacy_zone_revenue, rollups.LEGACY_ZONE_REVENUE_DUCKDB),
     "sql_revenue_mart": (marts.sql_revenue_mart, rollups.ZONE_REVENUE_DUCKDB),
     "zone_duration_percentiles_exact": (rollups.zone_duration_percentiles_exact, rollups.ZONE_DURATION_PERCENTILES_EXACT_DUCKDB),
     "daily_zone_trips": (rollups.daily_zone_trips, rollups.DAILY_ZONE_TRIPS_DUCKDB),
