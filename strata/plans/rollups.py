@@ -364,3 +364,12 @@ SELECT pickup_location_id, _partition_month, count(*) AS trip_count,
        {_mean('trip_distance')} AS avg_distance_miles
 FROM silver GROUP BY ALL
 """
+
+
+# The older text vintage typed as bronze, every row kept.
+LEGACY_VINTAGE_INGEST_DUCKDB = _legacy_typed_duckdb().rstrip().rstrip(",") + """
+SELECT vendor_id, pickup_ts, dropoff_ts, passenger_count, trip_distance, rate_code_id, store_and_fwd_flag,
+       pickup_location_id, dropoff_location_id, payment_type, fare_amount, tip_amount, total_amount, airport_fee,
+       file_month, _partition_month
+FROM typed
+"""

@@ -9,6 +9,7 @@ CASES = {
     "zone_revenue": (rollups.zone_revenue, rollups.ZONE_REVENUE_DUCKDB),
     "late_trip_revenue_shift": (rollups.late_trip_revenue_shift, rollups.LATE_TRIP_REVENUE_SHIFT_DUCKDB),
     "legacy_zone_revenue": (rollups.legacy_zone_revenue, rollups.LEGACY_ZONE_REVENUE_DUCKDB),
+    "legacy_vintage_ingest": (conformed.legacy_vintage_ingest, rollups.LEGACY_VINTAGE_INGEST_DUCKDB),
     "sql_revenue_mart": (marts.sql_revenue_mart, rollups.ZONE_REVENUE_DUCKDB),
     "zone_duration_percentiles_exact": (rollups.zone_duration_percentiles_exact, rollups.ZONE_DURATION_PERCENTILES_EXACT_DUCKDB),
     "daily_zone_trips": (rollups.daily_zone_trips, rollups.DAILY_ZONE_TRIPS_DUCKDB),
