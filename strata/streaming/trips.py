@@ -79,25 +79,38 @@ def start_bronze_ingest(
     return writer.start()
 
 
-def dedup_stream(arriving: DataFrame) -> DataFrame:
+def dedup_stream(arriving: DataFrame, forget_after: str | None = None) -> DataFrame:
     """Valid trips emitted the first time their (trip key, month) is seen.
 
     Keys are kept in the checkpointed state store, so later copies are dropped
-    however late they arrive and across restarts. The state grows with the
-    number of distinct trips; at scale it belongs in the RocksDB state store.
+    however late they arrive and across restarts. The state then grows with the
+    number of distinct trips (at scale it belongs in the RocksDB state store).
+    ``forget_after`` (for example ``"40 days"``) bounds the state instead: keys
+    are dropped once the event-time watermark passes them by that much, and a
+    copy arriving later than that is emitted again.
     """
     bronze = conform.stamp_ingest_lineage(
         conform.normalize_columns(arriving), source_uri="", run_id="", month=F.col("file_month")
     )
     valid = conform.filter_valid_trips(conform.cast_trip_columns(bronze))
-    return valid.dropDuplicates([*conform.TRIP_KEY, MONTH]).select(*conform.TRIP_KEY, MONTH, "total_amount")
+    key = [*conform.TRIP_KEY, MONTH]
+    if forget_after:
+        timed = valid.withColumn("_event_time", _wall_clock_instant(F.col("pickup_ts")))
+        kept = timed.withWatermark("_event_time", forget_after).dropDuplicatesWithinWatermark(key)
+        return kept.select(*key, "total_amount")
+    return valid.dropDuplicates(key).select(*key, "total_amount")
 
 
 def start_dedup(
-    spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str, files_per_batch: int | None = 1
+    spark: SparkSession,
+    landing_dir: str,
+    out_dir: str,
+    checkpoint_dir: str,
+    files_per_batch: int | None = 1,
+    forget_after: str | None = None,
 ) -> StreamingQuery:
     """Write each trip once to ``out_dir`` as records stream in (file sink, exactly once)."""
-    rows = dedup_stream(read_arriving_trips(spark, landing_dir, files_per_batch))
+    rows = dedup_stream(read_arriving_trips(spark, landing_dir, files_per_batch), forget_after)
     return (
         rows.writeStream.format("parquet")
         .option("path", out_dir)

@@ -85,3 +85,12 @@ def test_hourly_windows_use_wall_clock_hours(spark):
     rows = spark.read.parquet(os.path.join(out, "t")).collect()
     for r in rows:
         assert r["window_start"].minute == 0 and (r["window_end"] - r["window_start"]).seconds == 3600
+
+
+def test_dedup_with_bounded_state_keeps_the_same_keys_when_nothing_is_that_late(spark):
+    out, ckpt = tempfile.mkdtemp(prefix="dedup-"), tempfile.mkdtemp(prefix="ckpt-")
+    _waves(spark, lambda landing: streams.start_dedup(spark, landing, os.path.join(out, "t"), ckpt, 1, forget_after="3650 days"))
+    keys = conform.TRIP_KEY + ["_partition_month"]
+    streamed = sorted(map(repr, (tuple(r) for r in spark.read.parquet(os.path.join(out, "t")).select(*keys).collect())))
+    batch = conform.deduplicate_trips(conform.filter_valid_trips(conform.cast_trip_columns(_batch_bronze(spark))))
+    assert streamed == sorted(map(repr, (tuple(r) for r in batch.select(*keys).collect())))
