@@ -2,9 +2,9 @@
 
 On a cluster this is the folder named by ``spark.checkpoint.dir`` (shared
 storage every executor can reach). A job reads that setting from the session
-and never invents a machine-local folder there. Only when the setting is unset,
-as in local tests, a fresh folder under the system temp dir is created and
-registered as the checkpoint dir.
+and never invents a machine-local folder there: with the setting unset on a
+cluster it raises. Only in local mode (tests, a laptop) a fresh folder under the
+system temp dir is created and registered as the checkpoint dir.
 """
 
 from __future__ import annotations
@@ -25,6 +25,10 @@ def shared_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return configured.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError(
+            "spark.checkpoint.dir is not set; point it at shared storage every executor can reach"
+        )
     local = tempfile.mkdtemp(prefix="strata-")
     sc.setCheckpointDir(local)
     return local
