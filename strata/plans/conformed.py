@@ -175,3 +175,18 @@ def duckdb_text_to_int(col: str) -> str:
     """DuckDB: strictly parsed number text to int, truncating toward zero; null if out of range."""
     v = duckdb_text_to_long(col)
     return f"(CASE WHEN {v} BETWEEN -2147483648 AND 2147483647 THEN CAST({v} AS INTEGER) END)"
+
+
+NORMALIZE_COLUMN_NAMES_DUCKDB = """
+WITH c AS (
+  SELECT table_name AS source_table, CAST(ordinal_position AS INTEGER) AS position, column_name AS source_name
+  FROM information_schema.columns WHERE table_name IN ('trip_records', 'legacy_trip_records'))
+SELECT source_table, position, source_name,
+       CASE source_name
+         WHEN 'tpep_pickup_datetime' THEN 'pickup_ts' WHEN 'tpep_dropoff_datetime' THEN 'dropoff_ts'
+         WHEN 'VendorID' THEN 'vendor_id' WHEN 'RatecodeID' THEN 'rate_code_id'
+         WHEN 'PULocationID' THEN 'pickup_location_id' WHEN 'DOLocationID' THEN 'dropoff_location_id'
+         ELSE lower(left(source_name, 1) || regexp_replace(substr(source_name, 2), '([A-Z])', '_\\1', 'g'))
+       END AS target_name
+FROM c
+"""

@@ -373,3 +373,22 @@ SELECT vendor_id, pickup_ts, dropoff_ts, passenger_count, trip_distance, rate_co
        file_month, _partition_month
 FROM typed
 """
+
+
+HOURLY_PICKUP_PROFILE_DUCKDB = _S + f"""
+SELECT pickup_location_id, _partition_month, CAST(hour(pickup_ts) AS INTEGER) AS hour, count(*) AS trips,
+       avg({_mins()}) AS avg_minutes
+FROM silver GROUP BY ALL
+"""
+
+FARE_PER_MILE_FIT_DUCKDB = _S + """
+, f AS (SELECT pickup_location_id, count(*) AS n, regr_intercept(fare_amount, trip_distance) AS b,
+               regr_slope(fare_amount, trip_distance) AS a, regr_r2(fare_amount, trip_distance) AS r2,
+               var_pop(trip_distance) AS vx, var_pop(fare_amount) AS vy
+        FROM silver WHERE pickup_location_id IS NOT NULL AND fare_amount > 0 AND trip_distance <= 100 GROUP BY ALL)
+SELECT pickup_location_id, n,
+       CASE WHEN n >= 2 AND vx > 0 THEN b END AS intercept,
+       CASE WHEN n >= 2 AND vx > 0 THEN a END AS slope,
+       CASE WHEN n >= 2 AND vx > 0 AND vy > 0 THEN r2 END AS r2
+FROM f
+"""

@@ -7,6 +7,9 @@ from strata.plans import checks, commits, conformed, marts, rollups, storage
 
 CASES = {
     "zone_revenue": (rollups.zone_revenue, rollups.ZONE_REVENUE_DUCKDB),
+    "hourly_pickup_profile": (rollups.hourly_pickup_profile, rollups.HOURLY_PICKUP_PROFILE_DUCKDB),
+    "fare_per_mile_fit": (rollups.fare_per_mile_fit, rollups.FARE_PER_MILE_FIT_DUCKDB),
+    "normalize_column_names": (conformed.normalize_column_names, conformed.NORMALIZE_COLUMN_NAMES_DUCKDB),
     "late_trip_revenue_shift": (rollups.late_trip_revenue_shift, rollups.LATE_TRIP_REVENUE_SHIFT_DUCKDB),
     "legacy_zone_revenue": (rollups.legacy_zone_revenue, rollups.LEGACY_ZONE_REVENUE_DUCKDB),
     "legacy_vintage_ingest": (conformed.legacy_vintage_ingest, rollups.LEGACY_VINTAGE_INGEST_DUCKDB),
