@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.durations import duration_minutes
-from strata.functions.money import cent_mean, cent_sum
+from strata.functions.money import cent_mean, cent_sum, round_ratio_half_away, to_cents
 
 ZONE_MONTH = ["pickup_location_id", "_partition_month"]
 
@@ -59,9 +59,19 @@ def approx_duration_percentiles(accuracy: int = 10000) -> Column:
 
 
 def zone_duration_percentiles(
-    silver: DataFrame, by: Sequence[str] = ZONE_MONTH, accuracy: int = 10000
+    silver: DataFrame, by: Sequence[str] = ZONE_MONTH, method: str = "exact", accuracy: int = 10000
 ) -> DataFrame:
-    """Trips and approximate p50/p75/p95 trip minutes per pickup zone and month."""
+    """Trips and p50/p75/p95 trip minutes per pickup zone and month.
+
+    ``method="exact"`` (default) computes discrete percentiles from counts per
+    (group, minutes): a plain hash aggregate whose output per group is bounded
+    by the group's distinct durations, which meets any allowed rank error with
+    none. ``method="approx"`` uses one ``percentile_approx`` sketch per group
+    with rank error at most n / ``accuracy``; it runs as an object-hash
+    aggregate, which falls back to sorting once a task holds many groups.
+    """
+    if method == "exact":
+        return zone_duration_percentiles_exact(silver, by)
     agg = silver.groupBy(*by).agg(
         F.count(F.lit(1)).alias("trip_count"), approx_duration_percentiles(accuracy).alias("_p")
     )
@@ -118,16 +128,63 @@ def zone_duration_percentiles_exact(silver: DataFrame, by: Sequence[str] = ZONE_
     return out.select(*by, "trip_count", *[n for n, _, _ in DURATION_PERCENTILES])
 
 
-def gold_rollup(silver: DataFrame, by: Sequence[str] = ZONE_MONTH, accuracy: int = 10000) -> DataFrame:
-    """Revenue measures and duration percentiles per zone and month in one aggregate."""
-    agg = silver.groupBy(*by).agg(*revenue_measures(), approx_duration_percentiles(accuracy).alias("_p"))
+def _mean_of_cents(sum_column: str, count_column: str) -> Column:
+    """Dollars from a cent sum and count, rounded half away from zero; null for no values."""
+    return F.when(
+        F.col(count_column) > 0, round_ratio_half_away(F.col(sum_column), F.col(count_column)) / 100.0
+    )
+
+
+def gold_rollup(silver: DataFrame, by: Sequence[str] = ZONE_MONTH) -> DataFrame:
+    """Revenue measures and exact duration percentiles per zone and month, in one pipeline.
+
+    The first aggregate groups by (zone, month, minutes) and keeps, besides the
+    row count, the partial cent sums and counts the revenue measures need; they
+    add up exactly in the second aggregate per (zone, month). A running sum of
+    the counts over each group's distinct minutes gives the percentiles, so no
+    join and no sketch is needed, and every step is bounded per group by its
+    distinct durations.
+    """
+    by = list(by)
+    zero = F.lit(0).cast("long")
+    total_cents, dist_cents = to_cents("total_amount"), to_cents("trip_distance")
+    parts = silver.withColumn("_d", duration_minutes()).groupBy(*by, "_d").agg(
+        F.count(F.lit(1)).alias("_c"),
+        F.sum(total_cents).alias("_ts"),
+        F.count(total_cents).alias("_tn"),
+        F.count_if(F.isnan("total_amount")).alias("_tnan"),
+        F.sum(dist_cents).alias("_ds"),
+        F.count(dist_cents).alias("_dn"),
+        F.count_if(F.isnan("trip_distance")).alias("_dnan"),
+    )
+    present = F.when(F.col("_d").isNotNull(), F.col("_c")).otherwise(zero)
+    running = Window.partitionBy(*by).orderBy(F.col("_d").asc_nulls_first()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    ranked = parts.withColumns({"_cum": F.sum(present).over(running), "_n": F.sum(present).over(Window.partitionBy(*by))})
+    pct = [
+        F.min(F.when(F.col("_d").isNotNull() & (F.col("_cum") * den >= F.col("_n") * num), F.col("_d"))).alias(name)
+        for name, num, den in DURATION_PERCENTILES
+    ]
+    agg = ranked.groupBy(*by).agg(
+        F.sum("_c").alias("trip_count"),
+        F.sum("_ts").alias("_ts"),
+        F.sum("_tn").alias("_tn"),
+        F.sum("_tnan").alias("_tnan"),
+        F.sum("_ds").alias("_ds"),
+        F.sum("_dn").alias("_dn"),
+        F.sum("_dnan").alias("_dnan"),
+        *pct,
+    )
+    nan = F.lit(float("nan"))
+    mean = _mean_of_cents
     return agg.select(
         *by,
         "trip_count",
-        "total_revenue",
-        "avg_revenue",
-        "avg_distance_miles",
-        *[F.col("_p")[i].cast("double").alias(name) for i, (name, _, _) in enumerate(DURATION_PERCENTILES)],
+        F.when(F.col("_tnan") > 0, nan).otherwise(F.col("_ts") / 100.0).alias("total_revenue"),
+        F.when(F.col("_tnan") > 0, nan).otherwise(mean("_ts", "_tn")).alias("avg_revenue"),
+        F.when(F.col("_dnan") > 0, nan).otherwise(mean("_ds", "_dn")).alias("avg_distance_miles"),
+        *[F.col(name) for name, _, _ in DURATION_PERCENTILES],
     )
 
 

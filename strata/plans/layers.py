@@ -149,18 +149,18 @@ def gold_publish_month(
     warehouse: Warehouse,
     month: str,
     run_id: str | None = None,
-    accuracy: int = 10000,
 ) -> dict[str, int]:
     """Aggregate one silver month per pickup zone; replace that month in both gold tables.
 
-    One aggregate computes revenue measures and the duration sketch together;
-    it is tiny (one row per zone) and persisted so the two writes share it.
+    One pipeline computes revenue measures and exact duration percentiles
+    together; the result is tiny (one row per zone) and persisted so the two
+    writes share it.
     An empty month writes no rows and replaces nothing.
     """
     month = validate_month(month)
     run_id = run_id or new_run_id()
     silver = tables.scan_month(spark, warehouse, SILVER, month)
-    gold = rollups.gold_rollup(silver, accuracy=accuracy).persist(StorageLevel.MEMORY_AND_DISK)
+    gold = rollups.gold_rollup(silver).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         revenue_rows = tables.overwrite_partitions(
             spark, warehouse, GOLD_REVENUE, gold.select(*rollups.REVENUE_COLUMNS), run_id=run_id

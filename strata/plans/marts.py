@@ -70,16 +70,30 @@ FROM {STAGING_VIEW}
 GROUP BY pickup_location_id, _partition_month
 """
 
-# Approximate duration percentiles per pickup zone and month over the staging view.
+# Duration percentiles per pickup zone and month over the staging view: for p
+# in 0.5, 0.75, 0.95 the smallest duration with at least p of the group's
+# durations at or below it, from counts per distinct duration.
 DURATION_MART_SQL = f"""
-SELECT pickup_location_id, _partition_month, trip_count,
-       CAST(p[0] AS DOUBLE) AS p50_minutes, CAST(p[1] AS DOUBLE) AS p75_minutes, CAST(p[2] AS DOUBLE) AS p95_minutes
-FROM (
-  SELECT pickup_location_id, _partition_month, count(1) AS trip_count,
-         percentile_approx(duration_minutes, array(0.5, 0.75, 0.95), 10000) AS p
+WITH counted AS (
+  SELECT pickup_location_id, _partition_month, duration_minutes, count(1) AS k
   FROM {STAGING_VIEW}
-  GROUP BY pickup_location_id, _partition_month
+  GROUP BY pickup_location_id, _partition_month, duration_minutes
+),
+ranked AS (
+  SELECT *,
+         sum(CASE WHEN duration_minutes IS NOT NULL THEN k ELSE 0 END) OVER (
+           PARTITION BY pickup_location_id, _partition_month ORDER BY duration_minutes ASC NULLS FIRST
+           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum,
+         sum(CASE WHEN duration_minutes IS NOT NULL THEN k ELSE 0 END) OVER (
+           PARTITION BY pickup_location_id, _partition_month) AS n
+  FROM counted
 )
+SELECT pickup_location_id, _partition_month, sum(k) AS trip_count,
+       min(CASE WHEN duration_minutes IS NOT NULL AND cum * 100 >= n * 50 THEN duration_minutes END) AS p50_minutes,
+       min(CASE WHEN duration_minutes IS NOT NULL AND cum * 100 >= n * 75 THEN duration_minutes END) AS p75_minutes,
+       min(CASE WHEN duration_minutes IS NOT NULL AND cum * 100 >= n * 95 THEN duration_minutes END) AS p95_minutes
+FROM ranked
+GROUP BY pickup_location_id, _partition_month
 """
 
 # Post-build assertions: (name, table, condition of a failing row).

@@ -392,3 +392,33 @@ SELECT pickup_location_id, n,
        CASE WHEN n >= 2 AND vx > 0 AND vy > 0 THEN r2 END AS r2
 FROM f
 """
+
+
+def _gold_duckdb(where: str = "") -> str:
+    """DuckDB: revenue measures and exact percentiles per zone and month of silver."""
+    return _S + f"""
+, s AS (SELECT * FROM silver {where}),
+rev AS (SELECT pickup_location_id, _partition_month, count(*) AS trip_count,
+               {_sum('total_amount')} AS total_revenue, {_mean('total_amount')} AS avg_revenue,
+               {_mean('trip_distance')} AS avg_distance_miles
+        FROM s GROUP BY ALL),
+c AS (SELECT pickup_location_id, _partition_month, {_mins()} AS m, count(*) AS k FROM s GROUP BY ALL),
+r AS (SELECT *, sum(k) OVER (PARTITION BY pickup_location_id, _partition_month ORDER BY m
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum,
+               sum(k) OVER (PARTITION BY pickup_location_id, _partition_month) AS n FROM c),
+pct AS (SELECT pickup_location_id, _partition_month,
+               min(m) FILTER (WHERE cum * 100 >= 50 * n) AS p50_minutes,
+               min(m) FILTER (WHERE cum * 100 >= 75 * n) AS p75_minutes,
+               min(m) FILTER (WHERE cum * 100 >= 95 * n) AS p95_minutes
+        FROM r GROUP BY ALL)
+SELECT rev.*, pct.p50_minutes, pct.p75_minutes, pct.p95_minutes
+FROM rev JOIN pct ON rev.pickup_location_id IS NOT DISTINCT FROM pct.pickup_location_id
+                 AND rev._partition_month = pct._partition_month
+"""
+
+
+# Revenue and exact duration percentiles per zone, every passing month.
+GOLD_ALL_MONTHS_DUCKDB = _gold_duckdb()
+
+# The same for the newest file month only.
+GOLD_NEWEST_MONTH_DUCKDB = _gold_duckdb("WHERE _partition_month = (SELECT max(file_month) FROM trip_records)")

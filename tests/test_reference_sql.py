@@ -7,6 +7,10 @@ from strata.plans import checks, commits, conformed, marts, rollups, storage
 
 CASES = {
     "zone_revenue": (rollups.zone_revenue, rollups.ZONE_REVENUE_DUCKDB),
+    "zone_duration_percentiles": (rollups.zone_duration_percentiles, rollups.ZONE_DURATION_PERCENTILES_EXACT_DUCKDB),
+    "sql_duration_mart": (marts.sql_duration_mart, rollups.ZONE_DURATION_PERCENTILES_EXACT_DUCKDB),
+    "sql_marts_build": (marts.sql_marts_build, rollups.GOLD_ALL_MONTHS_DUCKDB),
+    "gold_publish_month": (storage.gold_publish_month, rollups.GOLD_NEWEST_MONTH_DUCKDB),
     "hourly_pickup_profile": (rollups.hourly_pickup_profile, rollups.HOURLY_PICKUP_PROFILE_DUCKDB),
     "fare_per_mile_fit": (rollups.fare_per_mile_fit, rollups.FARE_PER_MILE_FIT_DUCKDB),
     "normalize_column_names": (conformed.normalize_column_names, conformed.NORMALIZE_COLUMN_NAMES_DUCKDB),

@@ -104,3 +104,10 @@ def test_row_accounting(spark):
     out = rollups.row_accounting(bronze, valid, conform.deduplicate_trips(valid)).first()
     assert (out["rows_in"], out["rows_valid"], out["rows_out"], out["rows_dropped"]) == (6, 3, 2, 4)
     assert abs(out["pct_dropped"] - 400 / 6) < 1e-12
+
+
+def test_approx_method_agrees_on_small_groups(spark):
+    silver = frames.silver(spark)
+    exact = sorted(map(repr, rollups.zone_duration_percentiles(silver).collect()))
+    approx = sorted(map(repr, rollups.zone_duration_percentiles(silver, method="approx").collect()))
+    assert exact == approx
