@@ -86,9 +86,10 @@ def bronze_ingest_month(
         month=month,
         ingested_at=ingested_at or dt.datetime.now(),
     )
+    # A delivered file holds one month: scan tasks already write one partition.
     if replace:
-        return tables.overwrite_partitions(spark, warehouse, BRONZE, rows, run_id=run_id)
-    return tables.append(spark, warehouse, BRONZE, rows, run_id=run_id)
+        return tables.overwrite_partitions(spark, warehouse, BRONZE, rows, run_id=run_id, rebalance=False)
+    return tables.append(spark, warehouse, BRONZE, rows, run_id=run_id, rebalance=False)
 
 
 def _stage(spark: SparkSession, df: DataFrame, checks: list[quality.Check]) -> tuple[str, dict]:
@@ -138,7 +139,7 @@ def silver_promote_month(
         return result
     try:
         staged = spark.read.schema(candidate.schema).parquet(folder)
-        tables.overwrite_partitions(spark, warehouse, SILVER, staged, run_id=run_id)
+        tables.overwrite_partitions(spark, warehouse, SILVER, staged, run_id=run_id, rebalance=False)
     finally:
         remove_own_folder(spark, folder)
     return result
@@ -238,7 +239,9 @@ def backfill_all_months(
     bronze_rows = conform.to_bronze(
         delivered, raw.table_path(source_dir, "trip_records"), run_id, F.col("file_month"), clock
     )
-    tables.overwrite_partitions(spark, warehouse, BRONZE, bronze_rows, run_id=run_id)
+    # Delivered records come ordered by file month, so scan tasks hold one month
+    # each and can write their partition without a shuffle.
+    tables.overwrite_partitions(spark, warehouse, BRONZE, bronze_rows, run_id=run_id, rebalance=False)
     bronze = tables.read_table(spark, warehouse, BRONZE)
     bronze_counts = bronze.groupBy(MONTH).agg(F.count(F.lit(1)).alias("bronze_rows"))
 
@@ -262,7 +265,8 @@ def backfill_all_months(
         passing = outcome.where("gate_passed").select(F.col(MONTH).alias("_passing_month"))
         # At most one row per month label: a bounded broadcast.
         silver_rows = staged.join(F.broadcast(passing), staged[MONTH] == passing["_passing_month"], "left_semi")
-        tables.overwrite_partitions(spark, warehouse, SILVER, silver_rows, run_id=run_id)
+        # Staged rows sit in one folder per month, already rebalanced.
+        tables.overwrite_partitions(spark, warehouse, SILVER, silver_rows, run_id=run_id, rebalance=False)
     finally:
         remove_own_folder(spark, folder)
 

@@ -28,7 +28,7 @@ QUARANTINE = "yellow_trips_quarantine"
 def ingest_all_months(spark: SparkSession, warehouse: Warehouse, source_dir: str, run_id: str, sort_by=()) -> int:
     """Append every delivered record to bronze in one partitioned write."""
     rows = bronze_all_months(spark, source_dir, run_id=run_id, ingested_at=dt.datetime.now())
-    return tables.append(spark, warehouse, layers.BRONZE, rows, sort_by=sort_by, run_id=run_id)
+    return tables.append(spark, warehouse, layers.BRONZE, rows, sort_by=sort_by, run_id=run_id, rebalance=False)
 
 
 def _rows_per_month(df: DataFrame) -> DataFrame:

@@ -95,7 +95,7 @@ def _refresh(spark: SparkSession, warehouse: Warehouse, table: str, partitioned:
     spark.catalog.refreshTable(f"{warehouse.namespace}.{table}")
 
 
-def _prepare(df: DataFrame, partition_by: Sequence[str], sort_by: Sequence[str]) -> DataFrame:
+def _prepare(df: DataFrame, partition_by: Sequence[str], sort_by: Sequence[str], rebalance: bool = True) -> DataFrame:
     """Lay rows out for a partitioned write.
 
     With a sort order, rows are range-partitioned on (partition columns, sort
@@ -103,10 +103,16 @@ def _prepare(df: DataFrame, partition_by: Sequence[str], sort_by: Sequence[str])
     disjoint, ordered slice and a hot month is split across many tasks. Without
     one, a ``rebalance`` hint lets adaptive execution co-locate each month's rows
     while splitting skewed months and merging small ones.
+
+    ``rebalance=False`` skips that shuffle for input whose tasks already hold
+    one partition value each (monthly delivered files, or staged data read
+    back from per-month folders); the writer then only sorts within tasks.
     """
     if sort_by:
         keys = [*partition_by, *sort_by]
         return df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    if not rebalance:
+        return df
     if partition_by:
         return df.hint("rebalance", *partition_by)
     return df.hint("rebalance")
@@ -192,9 +198,10 @@ def _create(
     sort_by: Sequence[str],
     run_id: str | None,
     operation: str,
+    rebalance: bool = True,
 ) -> int:
     ensure_namespace(spark, warehouse)
-    observed, obs = _observed(_prepare(df, partition_by, sort_by), partition_by)
+    observed, obs = _observed(_prepare(df, partition_by, sort_by, rebalance), partition_by)
     writer = observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -212,6 +219,7 @@ def append(
     partition_by: Sequence[str] = (MONTH_COLUMN,),
     sort_by: Sequence[str] = (),
     run_id: str | None = None,
+    rebalance: bool = True,
 ) -> int:
     """Append rows, creating the table (partitioned, optionally sorted) on first write.
 
@@ -221,12 +229,12 @@ def append(
     Nothing is deduplicated. Returns the number of rows written.
     """
     if not table_exists(spark, warehouse, table):
-        return _create(spark, warehouse, table, df, partition_by, sort_by, run_id, "create")
+        return _create(spark, warehouse, table, df, partition_by, sort_by, run_id, "create", rebalance)
     layout = _layout(spark, warehouse, table)
     stored_parts = layout.get("partition_by", list(partition_by))
     stored_sort = layout.get("sort_by", [])
     aligned = _align(df, stored_schema(spark, warehouse, table), table)
-    observed, obs = _observed(_prepare(aligned, stored_parts, stored_sort), stored_parts)
+    observed, obs = _observed(_prepare(aligned, stored_parts, stored_sort, rebalance), stored_parts)
     writer = observed.write.mode("append")
     if stored_parts:
         writer = writer.partitionBy(*stored_parts)
@@ -243,6 +251,7 @@ def overwrite_partitions(
     partition_by: Sequence[str] = (MONTH_COLUMN,),
     sort_by: Sequence[str] = (),
     run_id: str | None = None,
+    rebalance: bool = True,
 ) -> int:
     """Replace exactly the partitions present in ``df``; keep every other one.
 
@@ -251,12 +260,12 @@ def overwrite_partitions(
     Returns the number of rows written.
     """
     if not table_exists(spark, warehouse, table):
-        return _create(spark, warehouse, table, df, partition_by, sort_by, run_id, "create")
+        return _create(spark, warehouse, table, df, partition_by, sort_by, run_id, "create", rebalance)
     layout = _layout(spark, warehouse, table)
     stored_parts = layout.get("partition_by", list(partition_by))
     stored_sort = layout.get("sort_by", [])
     aligned = _align(df, stored_schema(spark, warehouse, table), table)
-    observed, obs = _observed(_prepare(aligned, stored_parts, stored_sort), stored_parts)
+    observed, obs = _observed(_prepare(aligned, stored_parts, stored_sort, rebalance), stored_parts)
     writer = observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     if stored_parts:
         writer = writer.partitionBy(*stored_parts)
