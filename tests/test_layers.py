@@ -6,7 +6,6 @@ import tempfile
 import uuid
 
 import pytest
-from pyspark.sql import functions as F
 
 from conftest import ts
 from strata.functions.names import InvalidMonthError
