@@ -3,8 +3,8 @@
 Every report is a grouped aggregate (partial + final, so a hot pickup zone is
 combined map-side), optionally followed by a window over the *aggregated*
 rows, which are few per partition key. Joins with the zone lookup go through
-:func:`with_zone_lookup`, which lets the optimizer broadcast the lookup only
-when its measured size is small, and shuffles otherwise.
+:func:`with_zone_lookup`, which broadcasts the lookup only after counting its
+rows, and shuffles otherwise.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.durations import duration_minutes, whole_seconds_between
 from strata.functions.money import cent_mean, cent_sum, cent_sum_or_zero, to_cents
+from strata.operators.joins import broadcast_if_small
 
 MONTH = "_partition_month"
 ZONE = "pickup_location_id"
@@ -127,10 +128,11 @@ def speed_outlier_trips(silver: DataFrame, max_mph: float = 100.0) -> DataFrame:
 def with_zone_lookup(df: DataFrame, zones: DataFrame, id_column: str, columns: dict[str, str]) -> DataFrame:
     """Left-join zone attributes on ``id_column = LocationID``; unknown ids get nulls.
 
-    No broadcast hint: the optimizer broadcasts the lookup when its measured
-    size is under the broadcast threshold and shuffles both sides otherwise.
+    The lookup is broadcast after its row count has been checked, so the trip
+    side is never shuffled for it; a lookup over the limit joins by shuffle.
     """
     picked = zones.select(F.col("LocationID").alias("_zone_id"), *[F.col(s).alias(t) for s, t in columns.items()])
+    picked = broadcast_if_small(picked)
     return df.join(picked, df[id_column] == picked["_zone_id"], "left").drop("_zone_id")
 
 
@@ -216,7 +218,9 @@ def airport_trip_summary(silver: DataFrame, zones: DataFrame) -> DataFrame:
     airport pickup and a 'to' row for an airport dropoff (both for a trip
     between airports). The airport list is joined, not collected.
     """
-    airports = zones.where(F.col("service_zone") == "Airports").select(F.col("LocationID").alias("airport_zone"))
+    airports = broadcast_if_small(
+        zones.where(F.col("service_zone") == "Airports").select(F.col("LocationID").alias("airport_zone"))
+    )
     legs = silver.select(
         MONTH,
         "airport_fee",

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.money import to_cents
+from strata.operators.joins import broadcast_if_small
 from strata.operators.conform import TRIP_KEY, broken_rules, validity_rules
 
 MONTH = "_partition_month"
@@ -130,7 +131,7 @@ def unknown_zone_report(trips: DataFrame, zones: DataFrame) -> DataFrame:
         )
     )
     counts = roles.groupBy("role", "location_id").agg(F.count(F.lit(1)).alias("trips"))
-    known = zones.select(F.col("LocationID").alias("_known"))
+    known = broadcast_if_small(zones.select(F.col("LocationID").alias("_known")))
     return counts.join(known, counts["location_id"] == known["_known"], "left_anti")
 
 

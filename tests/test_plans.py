@@ -47,3 +47,19 @@ def test_results_do_not_depend_on_partitioning(spark):
     a = sorted(map(repr, rollups.gold_rollup(silver).collect()))
     b = sorted(map(repr, rollups.gold_rollup(silver.repartition(5)).collect()))
     assert a == b
+
+
+def test_lookup_is_broadcast_after_a_size_check(spark):
+    from strata.operators import analytics
+    from strata.operators.joins import broadcast_if_small
+
+    zones = spark.createDataFrame([(1, "A", "z1", "Core Zone"), (2, "B", "z2", "Airports")],
+                                  "LocationID int, Borough string, Zone string, service_zone string")
+    trips = frames.silver(spark)
+    plan = _plan(analytics.with_zone_lookup(trips, zones, "pickup_location_id", {"Borough": "borough"}))
+    assert "BroadcastHashJoin" in plan
+    def hinted(df):
+        return "broadcast" in df._jdf.queryExecution().analyzed().toString().lower()
+
+    assert hinted(broadcast_if_small(zones, max_rows=2))
+    assert not hinted(broadcast_if_small(zones, max_rows=1))
