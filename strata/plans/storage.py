@@ -107,6 +107,13 @@ def backfill_all_months(spark: SparkSession, source_dir: str, run_id: str = "bac
     return layers.backfill_all_months(spark, warehouse, source_dir, run_id)
 
 
+def warehouse_write_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Backfill every month, then summarize the sinks' write log per table."""
+    warehouse = scratch_warehouse(spark, "history")
+    layers.backfill_all_months(spark, warehouse, source_dir, run_id="history")
+    return tables.write_history(spark, warehouse)
+
+
 def quarantine_invalid_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write every row the validity filter drops, with its reasons, to a month-partitioned table."""
     warehouse = scratch_warehouse(spark, "quarantine")

@@ -301,11 +301,12 @@ def replace_table(
 
 
 def write_history(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
-    """Per table: writes logged, rows written, first and last write time."""
+    """Per table: writes logged, rows written, distinct months written, first and last write."""
     log = spark.read.parquet(warehouse.location(WRITE_LOG))
     return log.groupBy("table_name").agg(
         F.count(F.lit(1)).alias("writes"),
         F.sum("rows").alias("rows_written"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("partition_months")))).cast("long").alias("months_written"),
         F.min("committed_at").alias("first_write_at"),
         F.max("committed_at").alias("last_write_at"),
     )

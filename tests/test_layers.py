@@ -107,3 +107,11 @@ def test_silver_action_count(spark):
     result = layers.silver_promote_month(spark, wh, "2024-01", run_id="a", clock=dt.datetime(2025, 1, 1))
     assert (result.rows_in, result.rows_out) == (5, 3)
     assert abs(result.pct_dropped - 40.0) < 1e-12
+
+
+def test_write_log_after_backfill(spark):
+    src, wh = _source(spark, GOOD), _warehouse()
+    layers.backfill_all_months(spark, wh, src, run_id="a")
+    hist = {r["table_name"]: r for r in tables.write_history(spark, wh).collect()}
+    assert hist[layers.BRONZE]["rows_written"] == len(GOOD) and hist[layers.BRONZE]["months_written"] == 2
+    assert hist[layers.SILVER]["rows_written"] == 4
