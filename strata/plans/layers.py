@@ -14,6 +14,7 @@ rows); gold 2 (one shared aggregate, persisted, written to two tables).
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import uuid
 from dataclasses import dataclass, field
 
@@ -33,6 +34,8 @@ GOLD_REVENUE = "yellow_trips_gold_revenue"
 GOLD_DURATIONS = "yellow_trips_gold_durations"
 MONTH = tables.MONTH_COLUMN
 
+log = logging.getLogger(__name__)
+
 
 def new_run_id() -> str:
     return str(uuid.uuid4())
@@ -88,8 +91,11 @@ def bronze_ingest_month(
     )
     # A delivered file holds one month: scan tasks already write one partition.
     if replace:
-        return tables.overwrite_partitions(spark, warehouse, BRONZE, rows, run_id=run_id, rebalance=False)
-    return tables.append(spark, warehouse, BRONZE, rows, run_id=run_id, rebalance=False)
+        written = tables.overwrite_partitions(spark, warehouse, BRONZE, rows, run_id=run_id, rebalance=False)
+    else:
+        written = tables.append(spark, warehouse, BRONZE, rows, run_id=run_id, rebalance=False)
+    log.info("bronze %s: %d rows written (run %s)", month, written, run_id)
+    return written
 
 
 def _stage(spark: SparkSession, df: DataFrame, checks: list[quality.Check]) -> tuple[str, dict]:
@@ -132,7 +138,12 @@ def silver_promote_month(
     rows_out = int(metrics["_total"])
     violations = quality.violations_from_metrics(metrics, checks)
     result = SilverResult(month, rows_in, rows_out, violations)
+    log.info(
+        "silver %s: %d rows in, %d out, %.2f%% dropped as invalid or duplicate (run %s)",
+        month, rows_in, rows_out, result.pct_dropped, run_id,
+    )
     if violations:
+        log.warning("silver %s: gate failed: %s", month, "; ".join(str(v) for v in violations))
         remove_own_folder(spark, folder)
         if raise_on_failure:
             raise quality.QualityError(violations)
@@ -171,6 +182,7 @@ def gold_publish_month(
         )
     finally:
         gold.unpersist()
+    log.info("gold %s: %d revenue rows, %d duration rows (run %s)", month, revenue_rows, duration_rows, run_id)
     return {"revenue_rows": revenue_rows, "duration_rows": duration_rows}
 
 
