@@ -274,3 +274,27 @@ SELECT role, location_id, count(*) AS trips FROM r
 WHERE location_id IS NULL OR location_id NOT IN (SELECT LocationID FROM taxi_zones WHERE LocationID IS NOT NULL)
 GROUP BY ALL
 """
+
+# The numeric part of silver_gate_report (its detail column is free text).
+SILVER_GATE_REPORT_COUNTS_DUCKDB = _S + """
+, counts AS (
+  SELECT _partition_month, count(*) AS total_rows,
+         [0,
+          count(*) FILTER (WHERE vendor_id IS NULL),
+          count(*) FILTER (WHERE pickup_ts IS NULL),
+          count(*) FILTER (WHERE total_amount < 0.01),
+          count(*) FILTER (WHERE passenger_count < 1 OR passenger_count > 8),
+          count(*) FILTER (WHERE trip_distance < 0.01),
+          count(*) FILTER (WHERE pickup_ts > localtimestamp)] AS bad
+  FROM candidate GROUP BY _partition_month),
+names AS (SELECT * FROM (VALUES (1, 'not_empty'), (2, 'null_rate(vendor_id)'), (3, 'null_rate(pickup_ts)'),
+                                (4, 'value_range(total_amount)'), (5, 'value_range(passenger_count)'),
+                                (6, 'value_range(trip_distance)'), (7, 'no_future_timestamps(pickup_ts)')) t(position, "check"))
+SELECT c._partition_month, n.position, n."check",
+       CASE n.position WHEN 1 THEN c.total_rows > 0
+                       WHEN 2 THEN c.bad[2] / c.total_rows <= 0.05
+                       WHEN 3 THEN c.bad[3] = 0
+                       ELSE c.bad[n.position] = 0 END AS passed,
+       CAST(c.bad[n.position] AS BIGINT) AS bad_rows, c.total_rows
+FROM counts c, names n
+"""
