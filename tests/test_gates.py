@@ -1,6 +1,9 @@
 """The gate reports against DuckDB counts and a brute-force rule evaluation."""
 
 import datetime as dt
+import os
+
+import pytest
 
 import compare
 from strata.plans import checks, derived
@@ -51,13 +54,8 @@ def _brute_force(rules: list, rows: list, layer: str, as_of: dt.datetime) -> dic
     return out
 
 
-import pytest
-
-
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_rule_driven_gate_matches_brute_force(spark, data_root, folder):
-    import os
-
     sf001 = os.path.join(data_root, folder)
     as_of = dt.datetime(2026, 1, 1)
     got = {(r["_partition_month"], r["rule_id"]): (r["bad_rows"], r["passed"])
