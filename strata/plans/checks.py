@@ -98,6 +98,7 @@ def _layer_report(df: DataFrame, layer: str, checks: list[tuple[int, str, int, q
     report = quality.check_report(df, [c[3] for c in mine], by=[MONTH])
     ids = F.array(*[F.struct(F.lit(i + 1).alias("_p"), F.lit(rid).alias("rule_id"), F.lit(pos).alias("position"), F.lit(ch.kind).alias("check_kind"), F.lit(ch.column).cast("string").alias("column_name")) for i, (rid, _, pos, ch) in enumerate(mine)])
     meta = df.sparkSession.range(1).select(F.inline(ids))
+    # One row per rule of this layer, counted above: a bounded broadcast.
     return report.join(F.broadcast(meta), report["position"] == meta["_p"]).select(
         MONTH, "rule_id", F.lit(layer).alias("layer"), meta["position"], "check_kind", "column_name",
         "bad_rows", "total_rows", "passed",
@@ -286,15 +287,14 @@ SILVER_GATE_REPORT_COUNTS_DUCKDB = _S + """
           count(*) FILTER (WHERE passenger_count < 1 OR passenger_count > 8),
           count(*) FILTER (WHERE trip_distance < 0.01),
           count(*) FILTER (WHERE pickup_ts > localtimestamp)] AS bad
-  FROM candidate GROUP BY _partition_month),
-names AS (SELECT * FROM (VALUES (1, 'not_empty'), (2, 'null_rate(vendor_id)'), (3, 'null_rate(pickup_ts)'),
-                                (4, 'value_range(total_amount)'), (5, 'value_range(passenger_count)'),
-                                (6, 'value_range(trip_distance)'), (7, 'no_future_timestamps(pickup_ts)')) t(position, "check"))
-SELECT c._partition_month, n.position, n."check",
-       CASE n.position WHEN 1 THEN c.total_rows > 0
-                       WHEN 2 THEN c.bad[2] / c.total_rows <= 0.05
-                       WHEN 3 THEN c.bad[3] = 0
-                       ELSE c.bad[n.position] = 0 END AS passed,
-       CAST(c.bad[n.position] AS BIGINT) AS bad_rows, c.total_rows
-FROM counts c, names n
+  FROM candidate GROUP BY _partition_month)
+SELECT _partition_month, position, "check", passed, bad_rows, total_rows FROM (
+  SELECT _partition_month, total_rows, position,
+         ['not_empty', 'null_rate(vendor_id)', 'null_rate(pickup_ts)', 'value_range(total_amount)',
+          'value_range(passenger_count)', 'value_range(trip_distance)', 'no_future_timestamps(pickup_ts)'][position] AS "check",
+         CASE position WHEN 1 THEN total_rows > 0
+                       WHEN 2 THEN bad[2] / total_rows <= 0.05
+                       ELSE bad[position] = 0 END AS passed,
+         CAST(bad[position] AS BIGINT) AS bad_rows
+  FROM (SELECT *, UNNEST(range(1, 8)) AS position FROM counts))
 """

@@ -226,13 +226,16 @@ FROM legs JOIN airports ON zone = LocationID GROUP BY ALL
 """
 
 DISTANCE_BAND_HISTOGRAM_DUCKDB = _S + """
-, bands(band, lo, hi) AS (VALUES ('0-1', NULL, 1.0), ('1-2', 1.0, 2.0), ('2-5', 2.0, 5.0),
-                                 ('5-10', 5.0, 10.0), ('10-20', 10.0, 20.0), ('20+', 20.0, NULL)),
-months AS (SELECT DISTINCT _partition_month FROM silver)
-SELECT m._partition_month, b.band,
-       (SELECT count(*) FROM silver s WHERE s._partition_month = m._partition_month
-          AND (b.lo IS NULL OR s.trip_distance >= b.lo) AND (b.hi IS NULL OR s.trip_distance < b.hi)) AS trips
-FROM months m, bands b
+, per_month AS (
+  SELECT _partition_month,
+         count(*) FILTER (WHERE trip_distance < 1) AS "0-1",
+         count(*) FILTER (WHERE trip_distance >= 1 AND trip_distance < 2) AS "1-2",
+         count(*) FILTER (WHERE trip_distance >= 2 AND trip_distance < 5) AS "2-5",
+         count(*) FILTER (WHERE trip_distance >= 5 AND trip_distance < 10) AS "5-10",
+         count(*) FILTER (WHERE trip_distance >= 10 AND trip_distance < 20) AS "10-20",
+         count(*) FILTER (WHERE trip_distance >= 20) AS "20+"
+  FROM silver GROUP BY _partition_month)
+UNPIVOT per_month ON COLUMNS(* EXCLUDE (_partition_month)) INTO NAME band VALUE trips
 """
 
 SPEED_OUTLIER_TRIPS_DUCKDB = _S + """

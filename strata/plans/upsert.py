@@ -34,17 +34,27 @@ def merge_load(spark: SparkSession, warehouse: Warehouse, load: DataFrame, table
         merged = _keep_preferred(incoming)
         return tables.overwrite_partitions(spark, warehouse, table, merged.drop("_stored"), run_id="merge")
     stored_all = tables.read_table(spark, warehouse, table)
-    months = incoming.select(F.col(MONTH).alias("_m")).distinct()
-    # One row per month label: a bounded broadcast that prunes stored partitions.
-    stored = stored_all.join(F.broadcast(months), stored_all[MONTH] == months["_m"], "left_semi").withColumn(
-        "_stored", F.lit(1)
-    )
+    months = _load_months(incoming)
+    # A static partition filter: only the touched months are listed and read.
+    stored = stored_all.where(F.col(MONTH).isin(months)).withColumn("_stored", F.lit(1))
     merged = _keep_preferred(stored.unionByName(incoming.select(*stored.columns)))
     # Materialize before replacing the partitions the merge reads from.
     checkpointed = merged.drop("_stored").checkpoint()
     return tables.overwrite_partitions(spark, warehouse, table, checkpointed, run_id="merge")
 
 
+# Most month labels one load may touch (10,000 years of months).
+MAX_LOAD_MONTHS = 120_000
+
+
+def _load_months(incoming: DataFrame) -> list[str]:
+    """Distinct month labels of a load, brought to the driver with a checked bound."""
+    rows = incoming.select(MONTH).distinct().limit(MAX_LOAD_MONTHS + 1).collect()
+    if len(rows) > MAX_LOAD_MONTHS:
+        raise ValueError(f"a load touching more than {MAX_LOAD_MONTHS} month labels is not a month load")
+    return [r[0] for r in rows]
+
+
 def _keep_preferred(rows: DataFrame) -> DataFrame:
     key = [*conform.TRIP_KEY, MONTH]
     lineage = set(conform.LINEAGE_COLUMNS) | {"_stored"}
