@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.durations import duration_minutes
 from strata.operators.analytics import month_index
+from strata.operators.joins import BROADCAST_MAX_ROWS
 from strata.operators.rollups import discrete_quantiles
 
 MONTH = "_partition_month"
@@ -50,7 +51,9 @@ def _on_group(df: DataFrame, zone: str, hour: str) -> F.Column:
     return df[ZONE].eqNullSafe(F.col(zone)) & (df["hour"] == F.col(hour))
 
 
-def trip_duration_anomalies(silver: DataFrame, threshold: float = 5.0) -> DataFrame:
+def trip_duration_anomalies(
+    silver: DataFrame, threshold: float = 5.0, groups_bound: int | None = None
+) -> DataFrame:
     """Trips whose minutes are far from the median of their pickup zone and hour.
 
     ``m`` is the group's lower median and ``mad`` the lower median of
@@ -58,8 +61,11 @@ def trip_duration_anomalies(silver: DataFrame, threshold: float = 5.0) -> DataFr
 
     Plan: counts per (group, minutes) bound everything before the final join by
     the number of distinct durations per group. The per-group statistics (one
-    row per zone and hour) are joined back to the trips; the optimizer
-    broadcasts them when they are small and AQE splits a hot group otherwise.
+    row per zone and hour) are joined back to the trips. ``groups_bound`` is a
+    proven upper bound on the number of groups (for example the distinct
+    (zone, hour) pairs of the raw records silver came from); when it is within
+    the broadcast limit the statistics are broadcast and the trips are never
+    shuffled. Without a bound the optimizer chooses, and AQE splits a hot group.
     """
     group = [ZONE, "hour"]
     trips = silver.select(*TRIP_KEY_AND_MONTH, F.hour("pickup_ts").alias("hour"), duration_minutes().alias("duration_minutes"))

@@ -7,6 +7,7 @@ Each job reads the source folder, derives silver lazily (see
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strata.operators import analytics, models, rollups, sketches
 from strata.plans import derived
@@ -129,8 +130,15 @@ def fare_per_mile_fit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def trip_duration_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Silver trips whose minutes are far from their zone and hour's median."""
-    return models.trip_duration_anomalies(silver_all_months(spark, source_dir))
+    """Silver trips whose minutes are far from their zone and hour's median.
+
+    Silver's (zone, hour) groups are a subset of the delivered records' (pickup
+    zone, pickup hour) pairs; counting those pairs (two columns, a partial
+    aggregate) bounds the statistics table, so it can be broadcast safely.
+    """
+    pairs = raw.read_trip_records(spark, source_dir).select("PULocationID", F.hour("tpep_pickup_datetime"))
+    bound = pairs.distinct().count()
+    return models.trip_duration_anomalies(silver_all_months(spark, source_dir), groups_bound=bound)
 
 
 def zone_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:

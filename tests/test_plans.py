@@ -63,3 +63,10 @@ def test_lookup_is_broadcast_after_a_size_check(spark):
 
     assert hinted(broadcast_if_small(zones, max_rows=2))
     assert not hinted(broadcast_if_small(zones, max_rows=1))
+
+
+def test_anomaly_statistics_are_broadcast_under_a_proven_bound(spark, sf001):
+    from strata.plans import rollups as jobs
+
+    plan = _plan(jobs.trip_duration_anomalies(spark, sf001))
+    assert "SortMergeJoin" not in plan
