@@ -94,8 +94,8 @@ def test_lineage_stamps(spark):
     when = dt.datetime(2024, 2, 1, 3, 4, 5)
     # A December pickup delivered in January's file is labeled January.
     raw = spark.createDataFrame([(ts("2023-12-31 23:00"),)], "tpep_pickup_datetime timestamp_ntz")
-    out = conform.to_bronze(raw, "s3://bucket/2024-01.parquet", "run-1", "2024-01", when).first()
-    assert out["_source_uri"] == "s3://bucket/2024-01.parquet"
+    out = conform.to_bronze(raw, "/landing/2024-01.parquet", "run-1", "2024-01", when).first()
+    assert out["_source_uri"] == "/landing/2024-01.parquet"
     assert out["_run_id"] == "run-1" and out["_partition_month"] == "2024-01"
     assert out["_ingested_at"] == when
     silver = conform.stamp_refine_lineage(
