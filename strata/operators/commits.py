@@ -197,3 +197,30 @@ def run_request_resubmissions(requests: DataFrame) -> DataFrame:
         F.max("requested_at").alias("last_requested_at"),
     )
     return agg.where(F.col("submissions") >= 2)
+
+
+def run_request_outcomes(requests: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Each run request beside the commits its run id produced.
+
+    Snapshots are aggregated per run id first (partial + final), so the join
+    sees one row per run id on that side; requests without a run id match
+    nothing. ``wrote_anything`` is false for requests whose run id committed
+    nothing (or that had no run id).
+    """
+    snaps = distinct_snapshots(snapshots).where(F.col("run_id").isNotNull())
+    per_run = snaps.groupBy(F.col("run_id").alias("_run")).agg(
+        F.count(F.lit(1)).alias("commits"),
+        F.count_distinct("table_name").alias("tables"),
+        F.sum("added_records").alias("rows_added"),
+    )
+    joined = requests.join(per_run, requests["run_id"] == per_run["_run"], "left")
+    return joined.select(
+        "request_id",
+        "layer",
+        "requested_month",
+        "run_id",
+        F.coalesce("commits", F.lit(0).cast("long")).alias("commits"),
+        F.coalesce("tables", F.lit(0).cast("long")).alias("tables"),
+        F.coalesce("rows_added", F.lit(0).cast("long")).alias("rows_added"),
+        F.col("commits").isNotNull().alias("wrote_anything"),
+    )

@@ -83,3 +83,21 @@ SELECT layer, requested_month, run_id, arg_min(request_id, (requested_at, reques
        count(*) AS submissions, max(requested_at) AS last_requested_at
 FROM run_requests GROUP BY ALL HAVING count(*) >= 2
 """
+
+
+def run_request_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each run request with the commits, tables and rows its run id produced."""
+    return commits.run_request_outcomes(
+        raw.read_table(spark, source_dir, "run_requests"), raw.read_table(spark, source_dir, "table_snapshots")
+    )
+
+
+RUN_REQUEST_OUTCOMES_DUCKDB = """
+WITH s AS (SELECT DISTINCT * FROM table_snapshots WHERE run_id IS NOT NULL),
+per_run AS (SELECT run_id, count(*) AS commits, count(DISTINCT table_name) AS tables, sum(added_records) AS rows_added
+            FROM s GROUP BY ALL)
+SELECT r.request_id, r.layer, r.requested_month, r.run_id, coalesce(p.commits, 0) AS commits,
+       coalesce(p.tables, 0) AS tables, CAST(coalesce(p.rows_added, 0) AS BIGINT) AS rows_added,
+       p.commits IS NOT NULL AS wrote_anything
+FROM run_requests r LEFT JOIN per_run p ON r.run_id = p.run_id
+"""

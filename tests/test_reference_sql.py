@@ -53,6 +53,7 @@ CASES = {
     "snapshot_lineage_chains": (commits.snapshot_lineage_chains, commits.SNAPSHOT_LINEAGE_CHAINS_DUCKDB),
     "run_request_validation": (commits.run_request_validation, commits.RUN_REQUEST_VALIDATION_DUCKDB),
     "run_request_resubmissions": (commits.run_request_resubmissions, commits.RUN_REQUEST_RESUBMISSIONS_DUCKDB),
+    "run_request_outcomes": (commits.run_request_outcomes, commits.RUN_REQUEST_OUTCOMES_DUCKDB),
     "staging_trips_view": (marts.staging_trips_view, marts.STAGING_TRIPS_VIEW_DUCKDB),
     "sql_assertions_run": (marts.sql_assertions_run, marts.SQL_ASSERTIONS_RUN_DUCKDB),
     "sql_assertion_failures": (marts.sql_assertion_failures, marts.SQL_ASSERTION_FAILURES_DUCKDB),
