@@ -77,9 +77,3 @@ def cent_mean(amount: Column | str, nan_propagates: bool = True) -> Column:
     if nan_propagates:
         return F.when(_nan_count(a) > 0, F.lit(NAN)).otherwise(mean)
     return mean
-
-
-def round_dollars(amount: Column | str) -> Column:
-    """A per-row dollar value rounded half away from zero to whole cents."""
-    a = _col(amount)
-    return F.when(F.isnan(a), F.lit(NAN)).otherwise(to_cents(a) / 100.0)

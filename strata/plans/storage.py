@@ -12,10 +12,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.operators import audits, conform
-from strata.plans import layers
+from strata.operators import audits
+from strata.plans import derived, layers
 from strata.plans.conformed import latest_file_month
-from strata.plans import derived
 from strata.plans.derived import bronze_all_months, typed_bronze
 from strata.sources import tables
 from strata.sources.scratch import scratch_warehouse
@@ -122,11 +121,6 @@ def quarantine_invalid_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     return tables.read_table(spark, warehouse, QUARANTINE)
 
 
-def silver_rows_for_upsert(bronze_load: DataFrame) -> DataFrame:
-    """A bronze load cast and filtered, ready to merge into keyed silver."""
-    return conform.filter_valid_trips(conform.cast_trip_columns(bronze_load))
-
-
 # DuckDB reference SQL over the delivered tables, registered as views by name.
 CREATE_MONTH_PARTITIONED_TABLE_DUCKDB = """
 SELECT file_month AS _partition_month, count(*) AS rows FROM trip_records GROUP BY ALL
