@@ -193,6 +193,23 @@ COLUMNS = (
 )
 
 
+def _measure(text: str, judge: _Judge | None, limits: Limits) -> tuple:
+    """The values of ``COLUMNS`` after ``doc_id``."""
+    words = text.encode().split()
+    n = len(words)
+    repeated = repeated_words(words)
+    failed = n < limits.least_words or 100 * repeated > limits.most_repeated_percent * n
+    chars = len(text) - sum(map(text.count, " \t\n\r\v\f"))
+    by_class = by_word = None
+    if judge and n:
+        by_class, by_word = judge.distances(text, words)
+        by_class = by_class if chars >= limits.least_chars else None
+        by_word = by_word if n >= limits.least_judged_words else None
+    far = (by_class or 0) > limits.class_distance
+    far |= (by_word or 0) ** 2 > limits.word_distance**2 + limits.chance_words / max(1, n)
+    return n, chars, sum(map(text.count, SYMBOLS)), repeated_lines(text), repeated, failed, not failed and not far, by_class, by_word
+
+
 def judge_documents(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """One row of measures and the verdict ``kept`` for every row of ``docs``.
 
@@ -203,33 +220,33 @@ def judge_documents(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """
     references = language_references(docs)
     names = [part.split()[0] for part in COLUMNS.split(", ")]
-
-    def measure(text: str, judge: _Judge | None) -> tuple:
-        words = text.encode().split()
-        n = len(words)
-        repeated = repeated_words(words)
-        failed = n < limits.least_words or 100 * repeated > limits.most_repeated_percent * n
-        chars = len(text) - sum(map(text.count, " \t\n\r\v\f"))
-        by_class = by_word = None
-        if judge:
-            by_class, by_word = judge.distances(text, words) if n else (None, None)
-            by_class = by_class if chars >= limits.least_chars else None
-            by_word = by_word if n >= limits.least_judged_words else None
-        far = (by_class or 0) > limits.class_distance
-        far |= (by_word or 0) ** 2 > limits.word_distance**2 + limits.chance_words / max(1, n)
-        return n, chars, sum(map(text.count, SYMBOLS)), repeated_lines(text), repeated, failed, not failed and not far, by_class, by_word
+    types = [pa.int64()] * 5 + [pa.bool_()] * 2 + [pa.float64()] * 2
 
     def judge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         judges = {lang: _Judge(reference) for lang, reference in references.items()}
         for batch, texts in groups(batches):
-            rows = [measure(t, judges.get(lang)) for t, lang in zip(texts, batch.column("lang").to_pylist(), strict=True)]
-            types = [pa.int64()] * 5 + [pa.bool_()] * 2 + [pa.float64()] * 2
+            langs = batch.column("lang").to_pylist()
+            rows = [_measure(text, judges.get(lang), limits) for text, lang in zip(texts, langs, strict=True)]
             columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)]
             yield pa.record_batch([batch.column("doc_id"), *columns], names=names)
 
     return docs.select("doc_id", "text", "lang").mapInArrow(judge, COLUMNS)
 
 
+def good_documents(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
+    """The rows of ``docs`` that ``judge_documents`` keeps, unchanged."""
+    references = language_references(docs)
+
+    def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        judges = {lang: _Judge(reference) for lang, reference in references.items()}
+        kept = [name.split()[0] for name in COLUMNS.split(", ")[1:]].index("kept")
+        for batch, texts in groups(batches):
+            langs = batch.column("lang").to_pylist()
+            yield batch.filter(pa.array([_measure(t, judges.get(lang), limits)[kept] for t, lang in zip(texts, langs, strict=True)]))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Measures and the verdict for every document, against references of the same table."""
     return judge_documents(read_table(spark, source_dir, "documents"))

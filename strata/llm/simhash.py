@@ -43,15 +43,16 @@ def fingerprint(text: str, shingle_words: int) -> int:
     return int(np.packbits(2 * ones > total, bitorder="little").view("<u8")[0])
 
 
-def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (a long with the same bits) of every document."""
+def fingerprints(docs: DataFrame, shingle_words: int, columns: tuple[str, ...] = ("doc_id",), name: str = "fingerprint") -> DataFrame:
+    """These columns and the fingerprint as column ``name`` (a long with the same bits) of every document."""
+    kept = docs.select(*columns, F.col("text").alias("_of"))
 
     def compute(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, texts in groups(batches):
+        for rows, texts in groups(batches, "_of"):
             found = np.array([fingerprint(text, shingle_words) for text in texts], np.uint64)
-            yield pa.record_batch([rows.column("doc_id"), pa.array(found.view(np.int64))], names=["doc_id", "fingerprint"])
+            yield pa.record_batch([*rows.columns[:-1], pa.array(found.view(np.int64))], names=[*columns, name])
 
-    return docs.select("doc_id", "text").mapInArrow(compute, "doc_id long, fingerprint long")
+    return kept.mapInArrow(compute, kept.drop("_of").withColumn(name, F.lit(0).cast("long")).schema)
 
 
 def _near(half: str, radius: int) -> F.Column:
@@ -121,6 +122,12 @@ def near_links(prints: DataFrame, max_bits: int) -> DataFrame:
     return entries.repartition("key").sortWithinPartitions("key").mapInArrow(link, "a long, b long")
 
 
+def _with_component(distinct: DataFrame, links: DataFrame) -> DataFrame:
+    """Rows of distinct fingerprints with ``component``, the smallest fingerprint that theirs reaches."""
+    labels = smallest_reachable(links).withColumnRenamed("node", "fingerprint")
+    return distinct.join(labels, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
     """``doc_id``, ``fingerprint`` and ``component_id`` of every document.
 
@@ -130,14 +137,26 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4)
     rows stay. A null ``doc_id`` never names a component unless it has no other.
     """
     prints = stored(fingerprints(docs, shingle_words), "fingerprints")
-    labels = smallest_reachable(near_links(prints, max_bits)).withColumnRenamed("node", "fingerprint")
     distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"))
-    grouped = distinct.join(labels, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
+    grouped = _with_component(distinct, near_links(prints, max_bits))
     names = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     named = grouped.join(names, "component").select("fingerprint", "component_id")
     return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
+def without_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
+    """One document of each group that ``near_duplicates`` finds: the one with the smallest ``doc_id``.
+
+    Of repeated ids one row stays; a row without an id stays only if its group has no other.
+    """
+    rows = docs.withColumns({"_row": F.monotonically_increasing_id()})
+    rows = stored(fingerprints(rows, shingle_words, tuple(rows.columns), "_print"), "documents")
+    prints = rows.select(F.col("_print").alias("fingerprint"), F.struct(F.isnull("doc_id"), "doc_id", "_row").alias("first"))
+    distinct = prints.groupBy("fingerprint").agg(F.min("first").alias("first"))
+    kept = _with_component(distinct, near_links(prints, max_bits)).groupBy("component").agg(F.min("first").alias("first"))
+    return rows.join(kept.select("first._row"), "_row", "left_semi").select(docs.columns)
+
+
 def document_components(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's fingerprint (16 hexadecimal digits) and near-duplicate component.
 
