@@ -19,6 +19,7 @@ import re
 import struct
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -40,20 +41,49 @@ _HEAD = struct.Struct("<4sIQQ")
 _MAGIC = b"IDS1"
 
 
-@functools.lru_cache(maxsize=1)
-def _word_ids(tokenizer_file: str) -> WordTable:
-    """The worker's table of encoded words; the tokenizer must drop white space."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
-    tokenizer = Tokenizer.from_file(tokenizer_file)
-    tokenizer.encode_special_tokens = True
+class _WordEncoder:
+    """Encodes words with a lower-case byte-pair tokenizer that drops white space.
+
+    The tokenizer's normalizer and splitter take most of its time. Words of plain
+    Latin characters are lowered and split here, and only parts that are new go to
+    its byte-pair model; all other words go to the tokenizer as they are.
+    """
 
-    def encode(words: list[str]) -> list[bytes]:
-        found = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ends = 4 * np.cumsum(np.bincount(np.array(found.word_ids, np.int64), minlength=len(words)))
-        ids = np.array(found.ids, "<u4").tobytes()
-        return [ids[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist(), strict=True)]
+    plain = re.compile("[!-~À-ÿ]*")
+    parts = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-9]+")
+
+    def __init__(self, tokenizer_file: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
+        self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.tokenizer.encode_special_tokens = True
+        self.model = self.tokenizer.model
+        # Byte-level vocabularies write printable bytes as themselves, the others from U+0100 on.
+        printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+        others = [b for b in range(256) if b not in printable]
+        self.written = {b: 0x100 + i for i, b in enumerate(others)}
+        self.table = WordTable(self._part_ids)
+
+    def _part_ids(self, parts: list[str]) -> list[bytes]:
+        written = (p if p.isascii() else p.encode().decode("latin-1").translate(self.written) for p in parts)
+        return [array("I", [token.id for token in self.model.tokenize(p)]).tobytes() for p in written]
+
+    def _whole(self, words: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch(words, add_special_tokens=False)
+        return [array("I", encoding.ids).tobytes() for encoding in found]
+
+    def __call__(self, words: list[str]) -> list[bytes]:
+        if self.plain.fullmatch("".join(words)):
+            return self.table.ids(list(map(self.parts.findall, map(str.lower, words))))
+        plain = [word for word in words if self.plain.fullmatch(word)]
+        others = list(set(words).difference(plain))
+        ids = dict(zip([*plain, *others], [*self(plain), *self._whole(others)], strict=True))
+        return [ids[word] for word in words]
 
-    return WordTable(encode)
+
+@functools.lru_cache(maxsize=1)
+def _word_ids(tokenizer_file: str) -> WordTable:
+    """The worker's table of encoded words, kept from task to task."""
+    return WordTable(_WordEncoder(tokenizer_file))
 
 
 def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
@@ -63,7 +93,7 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
         table = _word_ids(tokenizer_file)
         end = np.array([end_id], "<u2").tobytes()
         for rows, texts in groups(batches):
-            found = table.ids([text.split(" ") for text in texts])
+            found = table.ids([text.replace("\n", " ").split(" ") for text in texts])
             packed = [np.frombuffer(ids, "<u4").astype("<u2").tobytes() + end for ids in found]
             yield pa.record_batch([rows.column("doc_id"), pa.array(packed, pa.binary())], names=["doc_id", "ids"])
 
@@ -81,8 +111,7 @@ def _frequencies(tokens: DataFrame) -> DataFrame:
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << 16, np.int64)
         for batch in batches:
-            for ids in batch.column(0):
-                counts += np.bincount(np.frombuffer(ids.as_buffer(), "<u2"), minlength=1 << 16)
+            counts += np.bincount(np.frombuffer(b"".join(batch.column(0).to_pylist()), "<u2"), minlength=1 << 16)
         seen = np.flatnonzero(counts)
         yield pa.record_batch([pa.array(seen), pa.array(counts[seen])], names=["id", "n"])
 
