@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 
 MONTH_COLUMN = "_partition_month"
 WRITE_LOG = "_write_log"
+LAYOUTS = "_layouts"
 
 _LAYOUT_PROPERTY = "strata.layout"
 
@@ -58,8 +59,38 @@ def ensure_namespace(spark: SparkSession, warehouse: Warehouse) -> None:
 
 
 def table_exists(spark: SparkSession, warehouse: Warehouse, table: str) -> bool:
-    """Whether the table is registered. Errors of the probe propagate."""
-    return spark.catalog.tableExists(f"{warehouse.namespace}.{table}")
+    """Whether the table exists, in the catalog or as files that another session wrote.
+
+    Files without a catalog entry are registered first, so that sessions with
+    catalogs of their own share a warehouse. Errors of the probe propagate.
+    """
+    if spark.catalog.tableExists(f"{warehouse.namespace}.{table}"):
+        return True
+    if not _holds_files(spark, warehouse.location(table)):
+        return False
+    schema, layout = _stored_layout(spark, warehouse, table)
+    ensure_namespace(spark, warehouse)
+    _register(spark, warehouse, table, schema, layout["partition_by"], layout["sort_by"])
+    _refresh(spark, warehouse, table, bool(layout["partition_by"]))
+    return True
+
+
+def _holds_files(spark: SparkSession, location: str) -> bool:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(location)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(path) and any(not s.getPath().getName().startswith(("_SUCCESS", ".", "_temporary")) for s in fs.listStatus(path))
+
+
+def _stored_layout(spark: SparkSession, warehouse: Warehouse, table: str) -> tuple[T.StructType, dict]:
+    """Schema and layout as written when the table was created, or else as the folder shows them."""
+    note = f"{warehouse.root.rstrip('/')}/{LAYOUTS}/{table}"
+    if _holds_files(spark, note):
+        layout = json.loads(spark.read.text(note, wholetext=True).first()[0])
+        return T.StructType.fromJson(layout.pop("schema")), layout
+    location = warehouse.location(table)
+    inside = spark.read.option("recursiveFileLookup", "true").parquet(location).schema
+    parts = [f.name for f in spark.read.parquet(location).schema.fields if f.name not in inside.fieldNames()]
+    return T.StructType([*inside.fields, *(T.StructField(c, T.StringType()) for c in parts)]), {"partition_by": parts, "sort_by": []}
 
 
 def _layout(spark: SparkSession, warehouse: Warehouse, table: str) -> dict:
@@ -89,6 +120,20 @@ def _register(
     )
 
 
+def _note_layout(
+    spark: SparkSession,
+    warehouse: Warehouse,
+    table: str,
+    schema: T.StructType,
+    partition_by: Sequence[str],
+    sort_by: Sequence[str],
+) -> None:
+    """Keep a new table's schema and layout beside it, for sessions that don't share this catalog."""
+    note = json.dumps({"schema": schema.jsonValue(), "partition_by": list(partition_by), "sort_by": list(sort_by)})
+    rows = spark.createDataFrame([(note,)], "layout string").coalesce(1)
+    rows.write.mode("overwrite").text(f"{warehouse.root.rstrip('/')}/{LAYOUTS}/{table}")
+
+
 def _refresh(spark: SparkSession, warehouse: Warehouse, table: str, partitioned: bool) -> None:
     if partitioned:
         spark.catalog.recoverPartitions(f"{warehouse.namespace}.{table}")
@@ -151,6 +196,7 @@ def stored_schema(spark: SparkSession, warehouse: Warehouse, table: str) -> T.St
 
 def read_table(spark: SparkSession, warehouse: Warehouse, table: str) -> DataFrame:
     """A stored table by name, columns restored to their written order."""
+    table_exists(spark, warehouse, table)  # registers files of another session
     order = stored_schema(spark, warehouse, table).fieldNames()
     return spark.table(warehouse.qualified(table)).select(*order)
 
@@ -206,6 +252,7 @@ def _create(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(warehouse.location(table))
+    _note_layout(spark, warehouse, table, df.schema, partition_by, sort_by)
     _register(spark, warehouse, table, df.schema, partition_by, sort_by)
     _refresh(spark, warehouse, table, bool(partition_by))
     return _log_write(spark, warehouse, table, operation, run_id, obs)
@@ -295,6 +342,7 @@ def replace_table(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(warehouse.location(table))
+    _note_layout(spark, warehouse, table, df.schema, partition_by, ())
     _register(spark, warehouse, table, df.schema, partition_by, ())
     _refresh(spark, warehouse, table, bool(partition_by))
     return _log_write(spark, warehouse, table, "replace", run_id, obs)
