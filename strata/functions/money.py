@@ -30,7 +30,7 @@ def to_cents(amount: Column | str) -> Column:
 
 def floor_div(a: Column, b: Column) -> Column:
     """Exact floor division of a non-negative long by a positive long."""
-    return ((a - F.pmod(a, b)) / b).cast("long")
+    return F.call_function("div", a, b)
 
 
 def round_ratio_half_away(numerator: Column, denominator: Column) -> Column:
@@ -45,21 +45,30 @@ def _nan_count(amount: Column) -> Column:
     return F.count_if(F.isnan(amount))
 
 
+def _beyond_cents(amount: Column) -> Column:
+    """Aggregate: sum of infinities and of amounts too large for 64-bit cents; null if there are none."""
+    return F.sum(F.when(to_cents(amount).isNull() & ~F.isnan(amount), amount))
+
+
+def _with_beyond(dollars: Column, beyond: Column) -> Column:
+    return F.when(beyond.isNull(), dollars).otherwise(F.coalesce(dollars, F.lit(0.0)) + beyond)
+
+
 def cent_sum(amount: Column | str) -> Column:
     """Aggregate: sum of the amount in whole cents, in dollars.
 
-    Nulls are skipped; all-null input gives null; any NaN gives NaN.
+    Nulls are skipped; all-null input gives null; any NaN gives NaN. Infinities
+    and amounts too large for cents are added as they are.
     """
     a = _col(amount)
-    total = F.sum(to_cents(a))
-    return F.when(_nan_count(a) > 0, F.lit(NAN)).otherwise(total / 100.0)
+    total = _with_beyond(F.sum(to_cents(a)) / 100.0, _beyond_cents(a))
+    return F.when(_nan_count(a) > 0, F.lit(NAN)).otherwise(total)
 
 
 def cent_sum_or_zero(amount: Column | str) -> Column:
     """Aggregate: like :func:`cent_sum` but null-only input sums to 0."""
     a = _col(amount)
-    total = F.coalesce(F.sum(to_cents(a)), F.lit(0).cast("long"))
-    return F.when(_nan_count(a) > 0, F.lit(NAN)).otherwise(total / 100.0)
+    return F.coalesce(cent_sum(a), F.lit(0.0))
 
 
 def cent_mean(amount: Column | str, nan_propagates: bool = True) -> Column:
@@ -73,7 +82,9 @@ def cent_mean(amount: Column | str, nan_propagates: bool = True) -> Column:
     cents = to_cents(a)
     s = F.sum(cents)
     n = F.count(cents)
-    mean = F.when(n > 0, round_ratio_half_away(s, n) / 100.0)
+    beyond = _beyond_cents(a)
+    exact = F.when(n > 0, round_ratio_half_away(s, n) / 100.0)
+    mean = F.when(beyond.isNull(), exact).otherwise(_with_beyond(s / 100.0, beyond) / F.count(a))
     if nan_propagates:
         return F.when(_nan_count(a) > 0, F.lit(NAN)).otherwise(mean)
     return mean

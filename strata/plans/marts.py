@@ -44,10 +44,16 @@ def _cents(col: str) -> str:
     return f"try_cast(round({col} * 100) AS BIGINT)"
 
 
+def _beyond(col: str) -> str:
+    """Sum of infinities and of amounts too large for 64-bit cents; null if there are none."""
+    return f"sum(CASE WHEN {_cents(col)} IS NULL AND NOT isnan({col}) THEN {col} END)"
+
+
 def _cent_sum(col: str) -> str:
     return (
         f"CASE WHEN count_if(isnan({col})) > 0 THEN double('NaN') "
-        f"ELSE sum({_cents(col)}) / 100.0D END"
+        f"WHEN {_beyond(col)} IS NULL THEN sum({_cents(col)}) / 100.0D "
+        f"ELSE coalesce(sum({_cents(col)}) / 100.0D, 0.0D) + {_beyond(col)} END"
     )
 
 
@@ -55,6 +61,7 @@ def _cent_mean(col: str) -> str:
     s, n = f"sum({_cents(col)})", f"count({_cents(col)})"
     return (
         f"CASE WHEN count_if(isnan({col})) > 0 THEN double('NaN') "
+        f"WHEN {_beyond(col)} IS NOT NULL THEN (coalesce({s} / 100.0D, 0.0D) + {_beyond(col)}) / count({col}) "
         f"WHEN {n} > 0 THEN (CASE WHEN {s} < 0 THEN -1 ELSE 1 END) * ((2 * abs({s}) + {n}) div (2 * {n})) / 100.0D END"
     )
 
