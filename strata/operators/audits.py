@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from strata.functions.money import to_cents
 from strata.operators.joins import broadcast_if_small
 from strata.operators.conform import TRIP_KEY, broken_rules, validity_rules
+from strata.operators.quality import wall_clock
 
 MONTH = "_partition_month"
 
@@ -176,7 +177,7 @@ def value_ranges(typed_bronze: DataFrame, bounds: list[tuple[str, float | None,
 
 def future_timestamps(typed_bronze: DataFrame, as_of) -> DataFrame:
     """Per month: pickups and dropoffs strictly after ``as_of``; passes with no future pickup."""
-    limit = F.localtimestamp() if as_of is None else F.lit(as_of).cast("timestamp_ntz")
+    limit = F.localtimestamp() if as_of is None else wall_clock(as_of)
     per_month = typed_bronze.groupBy(MONTH).agg(
         F.count_if(F.col("pickup_ts") > limit).alias("future_pickups"),
         F.count_if(F.col("dropoff_ts") > limit).alias("future_dropoffs"),

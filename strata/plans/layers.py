@@ -48,7 +48,7 @@ class SilverResult:
     month: str
     rows_in: int
     rows_out: int
-    violations: list[quality.Violation] = field(default_factory=list)
+    failed: list[quality.FailedCheck] = field(default_factory=list)
 
     @property
     def rows_dropped(self) -> int:
@@ -60,7 +60,7 @@ class SilverResult:
 
     @property
     def gate_passed(self) -> bool:
-        return not self.violations
+        return not self.failed
 
 
 def bronze_ingest_month(
@@ -121,7 +121,7 @@ def silver_promote_month(
     All seven checks are evaluated on the exact rows that would be written:
     the candidate rows are staged once in the shared folder while the gate
     metrics are observed in that same pass. If any check fails nothing is
-    written to silver and one :class:`quality.QualityError` lists every
+    written to silver and one :class:`quality.ChecksFailed` lists every
     failure in order (or, with ``raise_on_failure=False``, the result carries
     the violations). Otherwise the staged rows replace month ``month``.
     """
@@ -136,17 +136,17 @@ def silver_promote_month(
     folder, metrics = _stage(spark, candidate, checks)
     rows_in = int(count_in.get.get("rows", 0))
     rows_out = int(metrics["_total"])
-    violations = quality.violations_from_metrics(metrics, checks)
-    result = SilverResult(month, rows_in, rows_out, violations)
+    failed = quality.failed_checks(metrics, checks)
+    result = SilverResult(month, rows_in, rows_out, failed)
     log.info(
         "silver %s: %d rows in, %d out, %.2f%% dropped as invalid or duplicate (run %s)",
         month, rows_in, rows_out, result.pct_dropped, run_id,
     )
-    if violations:
-        log.warning("silver %s: gate failed: %s", month, "; ".join(str(v) for v in violations))
+    if failed:
+        log.warning("silver %s: gate failed: %s", month, "; ".join(f"{f.check}: {f.detail}" for f in failed))
         remove_own_folder(spark, folder)
         if raise_on_failure:
-            raise quality.QualityError(violations)
+            raise quality.ChecksFailed(failed)
         return result
     try:
         staged = spark.read.schema(candidate.schema).parquet(folder)

@@ -9,7 +9,7 @@ import pytest
 
 from conftest import ts
 from strata.functions.names import InvalidMonthError
-from strata.operators.quality import QualityError
+from strata.operators.quality import ChecksFailed
 from strata.plans import layers
 from strata.sources import raw, tables
 from strata.sources.tables import Warehouse
@@ -79,9 +79,9 @@ def test_failed_gate_leaves_silver_unchanged(spark):
     src, wh = _source(spark, rows), _warehouse()
     layers.month_layers_run(spark, wh, src, "2024-01", run_id="a")
     silver_before = tables.read_table(spark, wh, layers.SILVER).count()
-    with pytest.raises(QualityError) as err:
+    with pytest.raises(ChecksFailed) as err:
         layers.month_layers_run(spark, wh, src, "2024-03", run_id="b")
-    assert [v.check for v in err.value.violations] == ["value_range(trip_distance)"]
+    assert [f.check for f in err.value.report] == ["value_range(trip_distance)"]
     assert tables.read_table(spark, wh, layers.SILVER).count() == silver_before
     assert tables.scan_month(spark, wh, layers.BRONZE, "2024-03").count() == 1
 
