@@ -87,7 +87,7 @@ def tip_rate_by_zone(silver: DataFrame) -> DataFrame:
     tips = F.sum(F.coalesce(to_cents("tip_amount"), F.lit(0).cast("long")))
     fares = F.sum(to_cents("fare_amount"))
     return card.groupBy(ZONE, MONTH).agg(
-        F.count(F.lit(1)).alias("card_trips"), (tips / fares).alias("tip_rate")
+        F.count(F.lit(1)).alias("card_trips"), F.try_divide(tips, fares).alias("tip_rate")
     )
 
 
@@ -200,7 +200,7 @@ def zone_revenue_month_over_month(zone_revenue: DataFrame) -> DataFrame:
     with_prev = rows.withColumn("prev_revenue", F.first("total_revenue").over(prev_frame))
     cents = to_cents("total_revenue") - to_cents("prev_revenue")
     nan = F.isnan("total_revenue") | F.isnan("prev_revenue")
-    rounded = F.when(nan, F.lit(float("nan"))).otherwise(cents / 100.0)
+    rounded = F.when(F.col("prev_revenue").isNotNull(), F.when(nan, F.lit(float("nan"))).otherwise(cents / 100.0))
     return with_prev.select(
         ZONE,
         MONTH,

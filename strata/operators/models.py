@@ -32,17 +32,17 @@ def fare_per_mile_fit(silver: DataFrame, max_distance: float = 100.0) -> DataFra
         F.count(F.lit(1)).alias("n"),
         F.regr_intercept(y, x).alias("_intercept"),
         F.regr_slope(y, x).alias("_slope"),
-        F.var_pop(x).alias("_vx"),
-        F.var_pop(y).alias("_vy"),
+        (F.min(x) < F.max(x)).alias("_sloped"),
+        (F.min(y) < F.max(y)).alias("_varied"),
         F.regr_r2(y, x).alias("_r2"),
     )
-    fitted = (F.col("n") >= 2) & (F.col("_vx") > 0)
+    fitted = (F.col("n") >= 2) & F.col("_sloped")
     return agg.select(
         ZONE,
         "n",
         F.when(fitted, F.col("_intercept")).alias("intercept"),
         F.when(fitted, F.col("_slope")).alias("slope"),
-        F.when(fitted & (F.col("_vy") > 0), F.col("_r2")).alias("r2"),
+        F.when(fitted & F.col("_varied"), F.col("_r2")).alias("r2"),
     )
 
 
@@ -51,6 +51,11 @@ def _on_group(df: DataFrame, zone: str, hour: str) -> F.Column:
     return df[ZONE].eqNullSafe(F.col(zone)) & (df["hour"] == F.col(hour))
 
 
+def _tenths(minutes: F.Column | str) -> F.Column:
+    """Minutes of one decimal as a whole number of tenths, which compare exactly."""
+    return F.round((F.col(minutes) if isinstance(minutes, str) else minutes) * 10).cast("long")
+
+
 def trip_duration_anomalies(
     silver: DataFrame, threshold: float = 5.0, groups_bound: int | None = None
 ) -> DataFrame:
@@ -74,7 +79,7 @@ def trip_duration_anomalies(
         F.col(ZONE).alias("_mz"), F.col("hour").alias("_mh"), "group_median"
     )
     deviations = counts.join(medians, _on_group(counts, "_mz", "_mh")).select(
-        ZONE, "hour", F.abs(F.col("duration_minutes") - F.col("group_median")).alias("_dev"), "_w"
+        ZONE, "hour", (_tenths(F.abs(F.col("duration_minutes") - F.col("group_median"))) / 10).alias("_dev"), "_w"
     )
     mads = discrete_quantiles(deviations, group, "_dev", [("mad", 1, 2)], weight="_w").select(
         F.col(ZONE).alias("_sz"), F.col("hour").alias("_sh"), "mad"
@@ -82,14 +87,16 @@ def trip_duration_anomalies(
     stats = medians.join(mads, F.col("_mz").eqNullSafe(F.col("_sz")) & (F.col("_mh") == F.col("_sh"))).where(
         F.col("mad") > 0
     ).select("_sz", "_sh", "group_median", "mad")
+    if groups_bound is not None and groups_bound <= BROADCAST_MAX_ROWS:
+        stats = F.broadcast(stats)
     flagged = trips.join(stats, _on_group(trips, "_sz", "_sh"))
-    dev = F.abs(F.col("duration_minutes") - F.col("group_median"))
-    return flagged.where(dev > F.lit(threshold) * F.col("mad")).select(
+    dev = _tenths(F.abs(F.col("duration_minutes") - F.col("group_median")))
+    return flagged.where(dev > F.lit(threshold) * _tenths("mad")).select(
         *TRIP_KEY_AND_MONTH,
         "duration_minutes",
         "group_median",
         "mad",
-        (dev / F.col("mad")).alias("score"),
+        (dev / _tenths("mad")).alias("score"),
     )
 
 

@@ -314,16 +314,16 @@ c AS (SELECT pickup_location_id, hr, d, count(*) AS k FROM t GROUP BY ALL),
 cm AS (SELECT *, sum(k) OVER (PARTITION BY pickup_location_id, hr ORDER BY d ROWS UNBOUNDED PRECEDING) AS cum,
               sum(k) OVER (PARTITION BY pickup_location_id, hr) AS n FROM c),
 med AS (SELECT pickup_location_id, hr, min(d) FILTER (WHERE cum * 2 >= n) AS m FROM cm GROUP BY ALL),
-dv AS (SELECT c.pickup_location_id, c.hr, abs(c.d - med.m) AS dev, sum(c.k) AS k
+dv AS (SELECT c.pickup_location_id, c.hr, round(abs(c.d - med.m) * 10) / 10 AS dev, sum(c.k) AS k
        FROM c JOIN med ON c.pickup_location_id IS NOT DISTINCT FROM med.pickup_location_id AND c.hr = med.hr GROUP BY ALL),
 dm AS (SELECT *, sum(k) OVER (PARTITION BY pickup_location_id, hr ORDER BY dev ROWS UNBOUNDED PRECEDING) AS cum,
               sum(k) OVER (PARTITION BY pickup_location_id, hr) AS n FROM dv),
 mad AS (SELECT pickup_location_id, hr, min(dev) FILTER (WHERE cum * 2 >= n) AS mad FROM dm GROUP BY ALL)
 SELECT t.vendor_id, t.pickup_ts, t.dropoff_ts, t.pickup_location_id, t.dropoff_location_id, t._partition_month,
-       t.d AS duration_minutes, med.m AS group_median, mad.mad, abs(t.d - med.m) / mad.mad AS score
+       t.d AS duration_minutes, med.m AS group_median, mad.mad, round(abs(t.d - med.m) * 10) / round(mad.mad * 10) AS score
 FROM t JOIN med ON t.pickup_location_id IS NOT DISTINCT FROM med.pickup_location_id AND t.hr = med.hr
        JOIN mad ON t.pickup_location_id IS NOT DISTINCT FROM mad.pickup_location_id AND t.hr = mad.hr
-WHERE mad.mad > 0 AND abs(t.d - med.m) > 5 * mad.mad
+WHERE mad.mad > 0 AND round(abs(t.d - med.m) * 10) > 5 * round(mad.mad * 10)
 """
 
 

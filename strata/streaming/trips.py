@@ -189,8 +189,13 @@ def _wall_clock(instant: F.Column) -> F.Column:
 
 
 def hourly_pickups_stream(arriving: DataFrame, watermark: str = "2 hours") -> DataFrame:
-    """Pickups per zone in hourly event-time windows; records later than the watermark are dropped."""
-    bronze = conform.normalize_columns(arriving).withColumn("_event_time", _wall_clock_instant(F.col("pickup_ts")))
+    """Pickups per zone in hourly event-time windows; records later than the watermark are dropped.
+
+    A pickup after the present moment is a faulty clock. It is left out before the
+    watermark, which it would otherwise move past all records still to come.
+    """
+    arrived = conform.normalize_columns(arriving).where(F.col("pickup_ts").cast("timestamp_ntz") <= F.localtimestamp())
+    bronze = arrived.withColumn("_event_time", _wall_clock_instant(F.col("pickup_ts")))
     return (
         bronze.withWatermark("_event_time", watermark)
         .groupBy(F.window("_event_time", "1 hour").alias("w"), F.col(ZONE))

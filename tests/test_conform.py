@@ -12,8 +12,9 @@ from strata.operators import conform
 def test_filter_then_deduplicate_fixture(spark):
     bronze = frames.bronze(spark)
     valid = conform.filter_valid_trips(conform.cast_trip_columns(bronze))
-    assert valid.count() == 3
-    assert conform.deduplicate_trips(valid).count() == 2
+    assert valid.count() == 4
+    totals = {r["total_amount"] for r in conform.deduplicate_trips(valid).collect()}
+    assert totals == {27.4, 8.65, 38.2}
 
 
 def test_deduplicate_is_idempotent(spark):

@@ -1,6 +1,7 @@
 import math
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 import frames
@@ -12,15 +13,19 @@ from strata.operators import rollups
 
 def test_gold_fixture_values(spark):
     silver = frames.silver(spark)
-    revenue = {r["pickup_location_id"]: r for r in rollups.zone_revenue(silver).collect()}
-    assert revenue[132]["trip_count"] == 2 and revenue[132]["total_revenue"] == 21.5
-    assert revenue[132]["avg_revenue"] == 10.75 and revenue[132]["avg_distance_miles"] == 2.05
-    assert revenue[264]["trip_count"] == 1 and revenue[264]["total_revenue"] == 7.25
-    durations = {r["pickup_location_id"]: r for r in rollups.zone_duration_percentiles(silver).collect()}
-    assert (durations[132]["p50_minutes"], durations[132]["p75_minutes"], durations[132]["p95_minutes"]) == (15.0, 21.0, 21.0)
-    assert (durations[264]["p50_minutes"], durations[264]["p95_minutes"]) == (12.0, 12.0)
-    exact = {r["pickup_location_id"]: r for r in rollups.zone_duration_percentiles_exact(silver).collect()}
-    assert exact[132]["p50_minutes"] == 15.0 and exact[132]["trip_count"] == 2
+    revenue = {r["pickup_location_id"]: tuple(r)[2:] for r in rollups.zone_revenue(silver).collect()}
+    assert revenue == {41: (3, 48.75, 16.25, 2.75), 203: (1, 8.65, 8.65, 0.9)}
+    for percentiles in (rollups.zone_duration_percentiles, rollups.zone_duration_percentiles_exact):
+        minutes = {r["pickup_location_id"]: (r["p50_minutes"], r["p75_minutes"], r["p95_minutes"]) for r in percentiles(silver).collect()}
+        assert minutes == {41: (11.0, 24.0, 24.0), 203: (9.0, 9.0, 9.0)}
+
+
+@pytest.mark.parametrize("totals, want", [([1e17, 5.0], 1e17 + 5.0), ([math.inf, 5.0], math.inf), ([-math.inf, 2.0, None], -math.inf), ([-1e300], -1e300)])
+def test_no_amount_leaves_the_revenue(spark, totals, want):
+    df = spark.createDataFrame([(1, t, 1.0, "2023-05") for t in totals], "pickup_location_id int, total_amount double, trip_distance double, _partition_month string")
+    row = rollups.zone_revenue(df).first()
+    assert row["total_revenue"] == want
+    assert row["avg_revenue"] == want / sum(t is not None for t in totals)
 
 
 def test_duration_cuts_each_timestamp_to_whole_seconds(spark):
@@ -102,8 +107,8 @@ def test_row_accounting(spark):
 
     valid = conform.filter_valid_trips(bronze)
     out = rollups.row_accounting(bronze, valid, conform.deduplicate_trips(valid)).first()
-    assert (out["rows_in"], out["rows_valid"], out["rows_out"], out["rows_dropped"]) == (6, 3, 2, 4)
-    assert abs(out["pct_dropped"] - 400 / 6) < 1e-12
+    assert (out["rows_in"], out["rows_valid"], out["rows_out"], out["rows_dropped"]) == (8, 4, 3, 5)
+    assert out["pct_dropped"] == 62.5
 
 
 def test_approx_method_agrees_on_small_groups(spark):
