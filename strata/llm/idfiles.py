@@ -41,6 +41,10 @@ _HEAD = struct.Struct("<4sIQQ")
 _MAGIC = b"IDS1"
 
 
+#: Words, and parts of words, that a worker's tables keep.
+KEPT_WORDS = 800_000
+
+
 class _WordEncoder:
     """Encodes words with a lower-case byte-pair tokenizer that drops white space.
 
@@ -61,7 +65,7 @@ class _WordEncoder:
         printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
         others = [b for b in range(256) if b not in printable]
         self.written = {b: 0x100 + i for i, b in enumerate(others)}
-        self.table = WordTable(self._part_ids)
+        self.table = WordTable(self._part_ids, KEPT_WORDS)
 
     def _part_ids(self, parts: list[str]) -> list[bytes]:
         written = (p if p.isascii() else p.encode().decode("latin-1").translate(self.written) for p in parts)
@@ -83,7 +87,7 @@ class _WordEncoder:
 @functools.lru_cache(maxsize=1)
 def _word_ids(tokenizer_file: str) -> WordTable:
     """The worker's table of encoded words, kept from task to task."""
-    return WordTable(_WordEncoder(tokenizer_file))
+    return WordTable(_WordEncoder(tokenizer_file), KEPT_WORDS)
 
 
 def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
@@ -219,7 +223,9 @@ def read_ids(spark: SparkSession, folder: str) -> DataFrame:
                 yield pa.record_batch([pa.array(doc_ids, pa.int64()), pa.array(starts), pa.array(packed, pa.binary())], names=["doc_id", "start", "ids"])
 
     placed = blocks.join(files, "part").select("file", "file_start", "bytes", F.expr("base + n_before").alias("start"))
-    return placed.repartition("file", "file_start").mapInArrow(read, "doc_id long, start long, ids binary")
+    # With a number given, adaptive execution does not merge the few bytes of checkpoints into one task.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return placed.repartition(tasks, "file", "file_start").mapInArrow(read, "doc_id long, start long, ids binary")
 
 
 def stored_ids(spark: SparkSession, source_dir: str, tokenizer_file: str | None = None, end_id: int = 2) -> DataFrame:
