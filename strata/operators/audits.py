@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.money import to_cents
+from strata.functions.names import valid_month_column
 from strata.operators.joins import broadcast_if_small
 from strata.operators.conform import TRIP_KEY, broken_rules, validity_rules
 from strata.operators.quality import wall_clock
@@ -183,3 +184,73 @@ def future_timestamps(typed_bronze: DataFrame, as_of) -> DataFrame:
         F.count_if(F.col("dropoff_ts") > limit).alias("future_dropoffs"),
     )
     return per_month.withColumn("passed", F.col("future_pickups") == 0)
+
+
+def vendor_feed_gaps(bronze: DataFrame) -> DataFrame:
+    """Days without a pickup of a vendor, for every vendor and well-formed file month.
+
+    A vendor without any record in a month's file misses all of its days. Pickups
+    outside the file's month cover none. The covered days of a month are the bits
+    of one integer, so all records are reduced in a single partial aggregate.
+    """
+    day = F.when(F.date_format("pickup_ts", "yyyy-MM") == F.col("file_month"), F.dayofmonth("pickup_ts"))
+    seen = bronze.where(valid_month_column("file_month")).groupBy("vendor_id", "file_month").agg(
+        F.count(F.lit(1)).alias("rows"), F.bit_or(F.call_function("shiftleft", F.lit(1), day - 1)).alias("days")
+    )
+    found = F.collect_list(F.struct("file_month", "rows", "days"))
+    by_vendor = bronze.where("vendor_id is not null").select("vendor_id").distinct().join(
+        seen.groupBy("vendor_id").agg(found.alias("files")), "vendor_id", "left"
+    )
+    # At most one short row per month label comes to the driver.
+    months = sorted(row[0] for row in seen.select("file_month").distinct().collect())
+    every = by_vendor.select("vendor_id", "files", F.explode(F.array(*map(F.lit, months)).cast("array<string>")).alias("file_month"))
+    own = every.withColumn("own", F.expr("filter(files, f -> f.file_month = file_month)"))
+    first = F.to_date(F.concat("file_month", F.lit("-01")))
+    gaps = own.select(
+        "vendor_id",
+        "file_month",
+        F.coalesce(F.expr("get(own, 0).rows"), F.lit(0)).alias("rows"),
+        first.alias("first"),
+        F.coalesce(F.expr("get(own, 0).days"), F.lit(0)).alias("days"),
+    ).withColumn("gap", F.expr("""
+        aggregate(sequence(1, day(last_day(first))), struct(0 as missing, 0 as run, 0 as longest, 0 as start),
+          (s, d) -> case
+            when getbit(days, d - 1) = 1 then struct(s.missing as missing, 0 as run, s.longest as longest, s.start as start)
+            else struct(s.missing + 1 as missing, s.run + 1 as run, greatest(s.longest, s.run + 1) as longest,
+                        if(s.run + 1 > s.longest, d - s.run, s.start) as start) end)"""))
+    return gaps.select(
+        "vendor_id",
+        "file_month",
+        "rows",
+        F.col("gap.missing").alias("missing_days"),
+        F.col("gap.longest").alias("longest_gap_days"),
+        F.expr("if(gap.longest > 0, date_add(first, gap.start - 1), null)").alias("gap_start"),
+    )
+
+
+def silver_run_diff(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """Trips added, removed and changed between two silver runs, keyed by trip and month.
+
+    Each run holds a trip once a month. Both are stacked and grouped by the trip, in
+    which nulls are equal, so a skewed zone or month is spread over its trips. Values
+    are compared with nulls and NaN equal to themselves; lineage isn't compared.
+    """
+    key = [*TRIP_KEY, MONTH]
+    compared = [c for c in SOURCE_COLUMNS if c not in key and c != "file_month"]
+
+    def rows(run: DataFrame, old: bool) -> DataFrame:
+        return run.select(*key, F.lit(old).alias("_old"), F.struct(*compared).alias("_trip"))
+
+    def of(old: bool) -> F.Column:
+        return F.first(F.when(F.col("_old") == old, F.col("_trip")), ignorenulls=True)
+
+    both = rows(earlier, True).unionByName(rows(later, False)).groupBy(*key).agg(of(True).alias("_was"), of(False).alias("_is"))
+    differing = F.array_compact(F.array(*(F.when(~F.col(f"_was.{c}").eqNullSafe(F.col(f"_is.{c}")), F.lit(c)) for c in compared)))
+    change = F.when(F.col("_was").isNull(), "added").when(F.col("_is").isNull(), "removed").when(F.size("_differing") > 0, "changed")
+    return both.withColumn("_differing", differing).withColumn("change", change).where("change is not null").select(
+        *key,
+        "change",
+        F.when(F.col("change") == "changed", F.col("_differing")).otherwise(F.array().cast("array<string>")).alias("changed_columns"),
+        F.col("_was.total_amount").alias("old_total"),
+        F.col("_is.total_amount").alias("new_total"),
+    )

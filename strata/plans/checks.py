@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from strata.functions.names import valid_month_column
 from strata.operators import audits, conform, quality
 from strata.plans import derived
-from strata.plans.derived import bronze_all_months, candidate_silver, gate_by_month, typed_bronze
+from strata.plans.derived import bronze_all_months, candidate_silver, gate_by_month, passing_months, typed_bronze
 from strata.sources import raw
 
 MONTH = "_partition_month"
@@ -25,6 +25,28 @@ def check_null_rate(spark: SparkSession, source_dir: str, limit: float = 0.05) -
     return audits.null_rates(typed_bronze(spark, source_dir), audits.SOURCE_COLUMNS, limit)
 
 
+def vendor_feed_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per vendor and monthly file: days without a pickup and the longest run of them."""
+    return audits.vendor_feed_gaps(bronze_all_months(spark, source_dir))
+
+
+def silver_run_diff(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips that differ between the silver of first deliveries and that of reissued files.
+
+    Only months that were delivered twice and pass the gate both times are compared.
+    """
+    names = raw.read_trip_records(spark, source_dir).columns
+    runs = []
+    for table in ("trip_records", "reissued_trip_records"):
+        records = raw.read_table(spark, source_dir, table).select(*names)
+        bronze = conform.to_bronze(records, raw.table_path(source_dir, table), table, F.col("file_month"))
+        runs.append(conform.to_candidate_silver(bronze))
+    first, second = (passing_months(gate_by_month(run)) for run in runs)
+    # At most one row per month label: a bounded broadcast.
+    months = F.broadcast(first.join(second, "_passing_month"))
+    return audits.silver_run_diff(*(run.join(months, run[MONTH] == months["_passing_month"], "left_semi") for run in runs))
+
+
 # Inclusive bounds checked on typed bronze: (column, lo, hi); None is open.
 VALUE_BOUNDS = [("passenger_count", 1.0, 8.0), ("trip_distance", 0.01, None), ("total_amount", 0.01, None)]
 
