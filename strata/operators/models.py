@@ -11,6 +11,7 @@ from strata.functions.durations import duration_minutes
 from strata.operators.analytics import month_index
 from strata.operators.joins import BROADCAST_MAX_ROWS
 from strata.operators.rollups import discrete_quantiles
+from strata.sources.scratch import shared_root
 
 MONTH = "_partition_month"
 ZONE = "pickup_location_id"
@@ -110,36 +111,36 @@ def month_label(index) -> F.Column:
 def zone_demand_forecast(silver: DataFrame, history: int = 3) -> DataFrame:
     """Forecast trips per pickup zone, hour of day and month from the months before it.
 
-    The forecast for month m is the mean of the ``history`` calendar months
-    before m (a month without trips counts 0), made for every month after the
-    first and for the month after the last. Each monthly count contributes to
-    the ``history`` months after it, so the whole forecast is one explode and
-    one aggregate; no window spans a zone's history. Only the first and last
-    month (two numbers) are brought to the driver, to bound the targets.
+    The forecast for month m is the mean over those of the ``history`` calendar
+    months before m that silver holds. An absent month (not delivered, or failed
+    at the gate) says nothing about demand, so it neither counts as history nor
+    gets a row; a zone and hour without trips in a present month counts 0 there.
+    Forecasts cover every present month with history and the one after the last;
+    a zone and hour first seen in such a month has a forecast of 0.
+
+    The counts per zone, hour and month are checkpointed: silver is derived once
+    for the list of months (one short row each) and the result.
     """
-    counts = silver.groupBy(ZONE, F.hour("pickup_ts").alias("hour"), F.col(MONTH)).agg(
+    shared_root(silver.sparkSession)
+    counts = silver.groupBy(ZONE, F.hour("pickup_ts").alias("hour"), month_index(F.col(MONTH)).alias("_m")).agg(
         F.count(F.lit(1)).alias("trips")
-    ).withColumn("_m", month_index(F.col(MONTH)))
-    span = counts.agg(F.min("_m").alias("first"), F.max("_m").alias("last")).first()
-    if span is None or span["first"] is None:
-        first, last = 0, -1
-    else:
-        first, last = int(span["first"]), int(span["last"])
+    ).checkpoint()
+    present = {row["_m"] for row in counts.select("_m").distinct().collect() if row["_m"] is not None}
+    targets = present | {max(present, default=0) + 1}
+    known = [(m, len(present.intersection(range(m - history, m)))) for m in targets]
+    months = silver.sparkSession.createDataFrame([(m, n, m in present) for m, n in known if n], "_m int, _known int, _present boolean")
     ahead = counts.select(
-        ZONE, "hour", "trips", F.explode(F.sequence(F.col("_m") + 1, F.col("_m") + history)).alias("_target")
-    )
-    forecast = ahead.groupBy(ZONE, "hour", "_target").agg((F.sum("trips") / float(history)).alias("forecast_trips"))
-    bounded = forecast.where((F.col("_target") > first) & (F.col("_target") <= last + 1))
-    actual = counts.select(
-        F.col(ZONE).alias("_z"), F.col("hour").alias("_h"), F.col("_m").alias("_am"), F.col("trips").alias("actual_trips")
+        ZONE, "hour", F.explode(F.sequence(F.col("_m") + 1, F.col("_m") + history)).alias("_m"), F.col("trips").alias("before"), F.lit(0).alias("trips")
     )
-    cond = bounded[ZONE].eqNullSafe(actual["_z"]) & (bounded["hour"] == actual["_h"]) & (bounded["_target"] == actual["_am"])
-    return bounded.join(actual, cond, "left").select(
+    both = ahead.unionByName(counts.withColumn("before", F.lit(0)))
+    totals = both.groupBy(ZONE, "hour", "_m").agg(F.sum("before").alias("before"), F.sum("trips").alias("trips"))
+    # One row per month label: a bounded broadcast.
+    return totals.join(F.broadcast(months), "_m").select(
         ZONE,
         "hour",
-        month_label(F.col("_target")).alias("forecast_month"),
-        "forecast_trips",
-        F.coalesce("actual_trips", F.when(F.col("_target") <= last, F.lit(0))).cast("long").alias("actual_trips"),
+        month_label(F.col("_m")).alias("forecast_month"),
+        (F.col("before") / F.col("_known")).alias("forecast_trips"),
+        F.when(F.col("_present"), F.col("trips")).alias("actual_trips"),
     )
 
 
@@ -151,18 +152,24 @@ def zone_hour_profiles(silver: DataFrame) -> DataFrame:
     return counts.select(ZONE, "_n", F.array(*[F.col(f"h{h}") / F.col("_n") for h in range(24)]).alias("profile"))
 
 
-def zone_profile_clusters(silver: DataFrame, k: int = 5, seed: int = 7, max_iter: int = 100) -> DataFrame:
+def zone_profile_clusters(silver: DataFrame, k: int = 5, seed: int = 7, rounds: int = 100) -> DataFrame:
     """Cluster pickup zones by their normalized 24-hour pickup profile (k-means).
 
     MLlib's k-means iterates until the centers stop moving (tolerance 0), that
-    is until assignments stop changing, or ``max_iter``. Points are zones, one
-    row each, so the data clustered is bounded by the number of zones.
+    is until assignments stop changing. If ``rounds`` are too few for that, the
+    fit is repeated with twice as many. Points are zones, one row each, so the
+    data clustered is bounded by the number of zones.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
-    profiles = zone_hour_profiles(silver).withColumn("features", array_to_vector("profile"))
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="features", predictionCol="cluster").fit(profiles)
+    shared_root(silver.sparkSession)
+    profiles = zone_hour_profiles(silver).checkpoint().withColumn("features", array_to_vector("profile"))
+    means = KMeans(k=k, seed=seed, maxIter=rounds, tol=0.0, featuresCol="features", predictionCol="cluster")
+    model = means.fit(profiles)
+    while model.summary.numIter >= means.getMaxIter():
+        means.setMaxIter(2 * means.getMaxIter())
+        model = means.fit(profiles)
     assigned = model.transform(profiles)
     return assigned.select(ZONE, F.col("_n").alias("trips"), F.col("cluster").cast("int"), "profile")
 

@@ -93,6 +93,32 @@ def test_forecast_is_mean_of_three_previous_months(spark):
     assert by_month["2024-03"]["actual_trips"] == counts.get("2024-03", 0)
 
 
+def test_forecast_leaves_absent_months_out(spark):
+    # Two trips in January, four in February, none delivered in March, six in April; zone 2 starts in April.
+    trips = [("2024-01", 1)] * 2 + [("2024-02", 1)] * 4 + [("2024-04", 1)] * 6 + [("2024-04", 2)]
+    rows = [(zone, ts(f"{month}-05 10:00"), month) for month, zone in trips]
+    df = spark.createDataFrame(rows, "pickup_location_id int, pickup_ts timestamp_ntz, _partition_month string")
+    got = {(r[0], r["forecast_month"]): (r["forecast_trips"], r["actual_trips"]) for r in models.zone_demand_forecast(df).collect()}
+    assert got == {
+        (1, "2024-02"): (2.0, 4),
+        (1, "2024-04"): (3.0, 6),
+        (1, "2024-05"): (5.0, None),
+        (2, "2024-04"): (0.0, 1),
+        (2, "2024-05"): (0.5, None),
+    }
+
+
+def test_forecast_of_nothing_is_empty(spark):
+    df = spark.createDataFrame([], "pickup_location_id int, pickup_ts timestamp_ntz, _partition_month string")
+    assert models.zone_demand_forecast(df).count() == 0
+
+
+def test_clusters_refine_until_they_stop_changing(spark):
+    _, df = _silver(spark, n=3000, seed=6)
+    few, many = (models.zone_profile_clusters(df, k=2, rounds=n).collect() for n in (1, 100))
+    assert sorted(map(repr, few)) == sorted(map(repr, many))
+
+
 def test_clusters_cover_every_zone(spark):
     _, df = _silver(spark, n=3000, seed=6)
     got = models.zone_profile_clusters(df, k=2).collect()
