@@ -242,12 +242,15 @@ def backfill_all_months(
     Every step replaces exactly the months it covers, so stopping at any point
     and running again, any number of times, leaves the same tables as one
     clean run (apart from run ids and times). Files with a malformed month
-    label are not loaded. Returns one row per month with its outcome.
+    label are not loaded and fail the check ``month_label``. Returns one row per
+    delivered month with its outcome.
     """
     run_id = run_id or new_run_id()
     clock = clock or dt.datetime.now()
-    delivered = raw.read_trip_records(spark, source_dir)
-    delivered = delivered.where(valid_month_column("file_month"))
+    records = raw.read_trip_records(spark, source_dir)
+    well_formed = F.coalesce(valid_month_column("file_month"), F.lit(False))
+    malformed = records.where(~well_formed).groupBy("file_month").agg(F.count(F.lit(1)).alias("bronze_rows"))
+    delivered = records.where(well_formed)
     bronze_rows = conform.to_bronze(
         delivered, raw.table_path(source_dir, "trip_records"), run_id, F.col("file_month"), clock
     )
@@ -279,34 +282,42 @@ def backfill_all_months(
         silver_rows = staged.join(F.broadcast(passing), staged[MONTH] == passing["_passing_month"], "left_semi")
         # Staged rows sit in one folder per month, already rebalanced.
         tables.overwrite_partitions(spark, warehouse, SILVER, silver_rows, run_id=run_id, rebalance=False)
-    finally:
-        remove_own_folder(spark, folder)
 
-    silver = tables.read_table(spark, warehouse, SILVER)
-    fresh = silver.join(F.broadcast(passing), silver[MONTH] == passing["_passing_month"], "left_semi")
-    gold = rollups.gold_rollup(fresh).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        tables.overwrite_partitions(spark, warehouse, GOLD_REVENUE, gold.select(*rollups.REVENUE_COLUMNS), run_id=run_id)
-        tables.overwrite_partitions(spark, warehouse, GOLD_DURATIONS, gold.select(*rollups.DURATION_COLUMNS), run_id=run_id)
-        groups = gold.groupBy(MONTH).agg(F.count(F.lit(1)).alias("_groups"))
-        result = (
-            bronze_counts.join(outcome, MONTH, "left")
-            .join(groups, MONTH, "left")
-            .select(
-                F.col(MONTH).alias("month"),
+        silver = tables.read_table(spark, warehouse, SILVER)
+        fresh = silver.join(F.broadcast(passing), silver[MONTH] == passing["_passing_month"], "left_semi")
+        gold = rollups.gold_rollup(fresh).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            tables.overwrite_partitions(spark, warehouse, GOLD_REVENUE, gold.select(*rollups.REVENUE_COLUMNS), run_id=run_id)
+            tables.overwrite_partitions(spark, warehouse, GOLD_DURATIONS, gold.select(*rollups.DURATION_COLUMNS), run_id=run_id)
+            groups = gold.groupBy(MONTH).agg(F.count(F.lit(1)).alias("_groups"))
+            result = (
+                bronze_counts.join(outcome, MONTH, "left")
+                .join(groups, MONTH, "left")
+                .select(
+                    F.col(MONTH).alias("month"),
+                    "bronze_rows",
+                    F.coalesce("gate_passed", F.lit(False)).alias("gate_passed"),
+                    F.when(F.col("gate_passed"), F.col("silver_rows")).alias("silver_rows"),
+                    F.when(F.col("gate_passed"), F.col("_groups")).alias("revenue_rows"),
+                    F.when(F.col("gate_passed"), F.col("_groups")).alias("duration_rows"),
+                    F.coalesce("failed_checks", F.array(F.lit(quality.NOT_EMPTY))).alias("failed_checks"),
+                )
+            )
+            refused = malformed.select(
+                F.col("file_month").alias("month"),
                 "bronze_rows",
-                F.coalesce("gate_passed", F.lit(False)).alias("gate_passed"),
-                F.when(F.col("gate_passed"), F.col("silver_rows")).alias("silver_rows"),
-                F.when(F.col("gate_passed"), F.col("_groups")).alias("revenue_rows"),
-                F.when(F.col("gate_passed"), F.col("_groups")).alias("duration_rows"),
-                F.coalesce("failed_checks", F.array(F.lit(quality.NOT_EMPTY))).alias("failed_checks"),
+                F.lit(False).alias("gate_passed"),
+                *(F.lit(None).cast("long").alias(c) for c in ("silver_rows", "revenue_rows", "duration_rows")),
+                F.array(F.lit("month_label")).alias("failed_checks"),
             )
-        )
-        return spark.createDataFrame(result.collect(), BACKFILL_SCHEMA)
+            return spark.createDataFrame(result.unionByName(refused).collect(), BACKFILL_SCHEMA)
+        finally:
+            gold.unpersist()
+            outcome.unpersist()
+            report.unpersist()
     finally:
-        gold.unpersist()
-        outcome.unpersist()
-        report.unpersist()
+        # Last: cached outcomes may have to be computed again from the staged rows.
+        remove_own_folder(spark, folder)
 
 
 def resume_publish(spark: SparkSession, warehouse: Warehouse, month: str, run_id: str | None = None) -> DataFrame:

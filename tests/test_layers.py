@@ -100,6 +100,13 @@ def test_backfill_records_failures_and_restarts_cleanly(spark):
     assert after == snapshot
 
 
+def test_backfill_reports_malformed_months(spark):
+    src, wh = _source(spark, GOOD + [_record("2024-1", 1, "2024-01-01 09:00", "2024-01-01 09:10")]), _warehouse()
+    outcome = {r["month"]: r for r in layers.backfill_all_months(spark, wh, src, run_id="a").collect()}
+    assert tuple(outcome["2024-1"]) == ("2024-1", 1, False, None, None, None, ["month_label"])
+    assert tables.read_table(spark, wh, layers.BRONZE).count() == len(GOOD)
+
+
 def test_silver_action_count(spark):
     """Silver runs as two jobs: stage with observed gate metrics, then publish."""
     src, wh = _source(spark, GOOD), _warehouse()
