@@ -157,16 +157,17 @@ def borough_month_revenue(silver: DataFrame, zones: DataFrame) -> DataFrame:
 def revenue_rollup_cube(silver: DataFrame, zones: DataFrame) -> DataFrame:
     """Trips and revenue at zone, borough, month and grand-total level in one result.
 
-    One grouping-sets aggregate (rows expanded map-side, then partial + final)
-    computes all four levels; ``grouping_id`` tells a real null borough or
-    zone apart from a rolled-up column.
+    Trips are summed per zone and month first, so the grouping sets expand those
+    few rows and not the trips. The sums are whole cents and add up exactly.
+    ``grouping_id`` tells a real null borough or zone apart from a rolled-up column.
     """
-    with_borough = with_zone_lookup(silver.select(ZONE, MONTH, "total_amount"), zones, ZONE, {"Borough": "borough"})
+    by_zone = silver.groupBy(ZONE, MONTH).agg(F.count(F.lit(1)).alias("trips"), cent_sum("total_amount").alias("revenue"))
+    with_borough = with_zone_lookup(by_zone, zones, ZONE, {"Borough": "borough"})
     sets = [[F.col("borough"), F.col(ZONE), F.col(MONTH)], [F.col("borough"), F.col(MONTH)], [F.col(MONTH)], []]
     agg = with_borough.groupingSets(sets, "borough", ZONE, MONTH).agg(
         F.grouping_id().alias("_g"),
-        F.count(F.lit(1)).alias("trip_count"),
-        cent_sum("total_amount").alias("total_revenue"),
+        F.sum("trips").alias("trip_count"),
+        cent_sum("revenue").alias("total_revenue"),
     )
     level = F.when(F.col("_g") == 0, "zone").when(F.col("_g") == 2, "borough").when(F.col("_g") == 6, "month").otherwise("all")
     return agg.select(level.alias("level"), "borough", ZONE, MONTH, "trip_count", "total_revenue")

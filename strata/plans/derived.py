@@ -84,9 +84,19 @@ def silver_all_months(
     run_id: str = "silver",
     refined_at: dt.datetime | None = None,
     as_of: dt.datetime | None = None,
+    narrow: bool = False,
 ) -> DataFrame:
-    """Silver rows of every month whose gate passes, with silver lineage."""
-    candidate = candidate_silver(spark, source_dir)
+    """Silver rows of every month whose gate passes, with silver lineage.
+
+    Choosing a trip's surviving copy compares all of its columns. With ``narrow``,
+    only the trip key and the columns of the survivor preference are read, shuffled
+    and returned. Copies that tie in these are equal in them, so the values are the
+    same as without it.
+    """
+    bronze = bronze_all_months(spark, source_dir)
+    if narrow:
+        bronze = bronze.select(*conform.TRIP_KEY, *conform.SURVIVOR_ORDER, MONTH)
+    candidate = conform.to_candidate_silver(bronze)
     months = passing_months(gate_by_month(candidate, as_of))
     kept = candidate.join(F.broadcast(months), candidate[MONTH] == months["_passing_month"], "left_semi")
     return conform.stamp_refine_lineage(kept, run_id, F.col(MONTH), refined_at)

@@ -15,19 +15,24 @@ from strata.plans.derived import silver_all_months
 from strata.sources import raw
 
 
+def _trips(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver trips of all months with their key, total, fare, distance, passengers and payment type."""
+    return silver_all_months(spark, source_dir, narrow=True)
+
+
 def zone_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Trips, total and mean revenue and mean distance per pickup zone and month."""
-    return rollups.zone_revenue(silver_all_months(spark, source_dir))
+    return rollups.zone_revenue(_trips(spark, source_dir))
 
 
 def zone_duration_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Trips and approximate p50/p75/p95 minutes per pickup zone and month."""
-    return rollups.zone_duration_percentiles(silver_all_months(spark, source_dir))
+    return rollups.zone_duration_percentiles(_trips(spark, source_dir))
 
 
 def zone_duration_percentiles_exact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Trips and exact discrete p50/p75/p95 minutes per pickup zone and month."""
-    return rollups.zone_duration_percentiles_exact(silver_all_months(spark, source_dir))
+    return rollups.zone_duration_percentiles_exact(_trips(spark, source_dir))
 
 
 def _zones(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -36,12 +41,12 @@ def _zones(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def hourly_pickup_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Trips and mean minutes per pickup zone, month and hour of day."""
-    return analytics.hourly_pickup_profile(silver_all_months(spark, source_dir))
+    return analytics.hourly_pickup_profile(_trips(spark, source_dir))
 
 
 def daily_zone_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     """Trips and revenue per pickup zone and pickup date."""
-    return analytics.daily_zone_trips(silver_all_months(spark, source_dir))
+    return analytics.daily_zone_trips(_trips(spark, source_dir))
 
 
 def rolling_7day_zone_trips(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -51,7 +56,7 @@ def rolling_7day_zone_trips(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def od_pair_flows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Trips, revenue and mean distance per origin-destination pair and month."""
-    return analytics.od_pair_flows(silver_all_months(spark, source_dir))
+    return analytics.od_pair_flows(_trips(spark, source_dir))
 
 
 def payment_type_mix(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -61,7 +66,7 @@ def payment_type_mix(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def vendor_month_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Trips, revenue and mean distance per vendor and month."""
-    return analytics.vendor_month_summary(silver_all_months(spark, source_dir))
+    return analytics.vendor_month_summary(_trips(spark, source_dir))
 
 
 def tip_rate_by_zone(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -76,12 +81,12 @@ def airport_trip_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def distance_band_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
     """Trips per month in six distance bands, empty bands included."""
-    return analytics.distance_band_histogram(silver_all_months(spark, source_dir))
+    return analytics.distance_band_histogram(_trips(spark, source_dir))
 
 
 def speed_outlier_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver trips faster than 100 mph (or with zero seconds)."""
-    return analytics.speed_outlier_trips(silver_all_months(spark, source_dir))
+    return analytics.speed_outlier_trips(_trips(spark, source_dir))
 
 
 def zone_revenue_named(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -91,12 +96,12 @@ def zone_revenue_named(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def borough_month_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Trips, revenue and zones per borough and month."""
-    return analytics.borough_month_revenue(silver_all_months(spark, source_dir), _zones(spark, source_dir))
+    return analytics.borough_month_revenue(_trips(spark, source_dir), _zones(spark, source_dir))
 
 
 def revenue_rollup_cube(spark: SparkSession, source_dir: str) -> DataFrame:
     """Trips and revenue at zone, borough, month and overall level."""
-    return analytics.revenue_rollup_cube(silver_all_months(spark, source_dir), _zones(spark, source_dir))
+    return analytics.revenue_rollup_cube(_trips(spark, source_dir), _zones(spark, source_dir))
 
 
 def top_zones_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -111,22 +116,22 @@ def zone_revenue_month_over_month(spark: SparkSession, source_dir: str) -> DataF
 
 def approx_distinct_od_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per month: silver rows and estimated distinct origin-destination pairs."""
-    return sketches.approx_distinct_od_pairs(silver_all_months(spark, source_dir))
+    return sketches.approx_distinct_od_pairs(_trips(spark, source_dir))
 
 
 def approx_heavy_dropoff_zones(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per month: dropoff zones with at least 5% of trips."""
-    return sketches.heavy_dropoff_zones(silver_all_months(spark, source_dir))
+    return sketches.heavy_dropoff_zones(_trips(spark, source_dir))
 
 
 def approx_duration_deciles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per month: approximate deciles of trip minutes."""
-    return sketches.approx_duration_deciles(silver_all_months(spark, source_dir))
+    return sketches.approx_duration_deciles(_trips(spark, source_dir))
 
 
 def fare_per_mile_fit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per pickup zone: least-squares line of fare against distance."""
-    return models.fare_per_mile_fit(silver_all_months(spark, source_dir))
+    return models.fare_per_mile_fit(_trips(spark, source_dir))
 
 
 def trip_duration_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -138,17 +143,17 @@ def trip_duration_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     pairs = raw.read_trip_records(spark, source_dir).select("PULocationID", F.hour("tpep_pickup_datetime"))
     bound = pairs.distinct().count()
-    return models.trip_duration_anomalies(silver_all_months(spark, source_dir), groups_bound=bound)
+    return models.trip_duration_anomalies(_trips(spark, source_dir), groups_bound=bound)
 
 
 def zone_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """Forecast trips per zone, hour and month from the three months before."""
-    return models.zone_demand_forecast(silver_all_months(spark, source_dir))
+    return models.zone_demand_forecast(_trips(spark, source_dir))
 
 
 def zone_profile_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pickup zones clustered by their 24-hour pickup profile."""
-    return models.zone_profile_clusters(silver_all_months(spark, source_dir))
+    return models.zone_profile_clusters(_trips(spark, source_dir))
 
 
 def stratified_trip_sample(spark: SparkSession, source_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:

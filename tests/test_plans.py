@@ -26,6 +26,13 @@ def test_all_month_silver_filters_at_the_scan_and_broadcasts_months(spark, sf001
     assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
 
 
+def test_reports_read_only_the_columns_they_need(spark, sf001):
+    from strata.plans.rollups import zone_revenue
+
+    plan = _plan(zone_revenue(spark, sf001))
+    assert "tpep_pickup_datetime" in plan and "tolls_amount" not in plan and "store_and_fwd_flag" not in plan
+
+
 def test_gold_reads_one_partition_and_few_columns(spark):
     from pyspark.sql import functions as F
 
