@@ -53,3 +53,12 @@ def test_nulls_and_small_languages_are_not_compared(spark, documents):
     rows = divergence.judge_documents(docs.withColumn("n_words", docs.doc_id)).collect()
     assert sorted((r.n_words, r.kept, r.class_distance) for r in rows) == [(0, False, None), (1, False, None), (300, True, None)]
     assert divergence.judge_documents(documents([])).count() == 0
+
+
+@pytest.mark.parametrize("lang", ["cast(null as string)", "if(doc_id % 2 = 0, lang, null)", "if(lang = 'en', lang, concat(lang, doc_id % 10))"])
+def test_documents_of_no_or_a_small_language_are_judged_by_the_nearest(spark, sf01, lang):
+    docs = read_table(spark, sf01, "documents").withColumn("lang", divergence.F.expr(lang))
+    judged = divergence.judge_documents(docs).where("not base_failed").join(read_table(spark, sf01, "labels"), "doc_id")
+    rows = judged.select("quality", "kept").collect()
+    assert sum(not r.kept for r in rows if r.quality == 1) <= 0.01 * len(rows)
+    assert sum(r.kept for r in rows if r.quality == 0) <= 0.15 * sum(r.quality == 0 for r in rows)
