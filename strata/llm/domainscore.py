@@ -3,7 +3,9 @@
 A target model counts token pairs in chosen documents, a background model in all
 of them. Both use one tokenizer's vocabulary and the same smoothing, so the
 difference of their losses says how much more a text resembles the target than
-the corpus at large: the lower, the closer.
+the corpus at large: the lower, the closer. A document's own counts are taken out
+of both models before it is scored, or the score would mostly tell whether the
+document is in the target.
 
 The table of pairs grows with the corpus, so it is never sent to every task.
 Documents are scored in blocks of bounded size, and each block gets the counts of
@@ -87,38 +89,56 @@ def _sums(model: DataFrame, token: str) -> np.ndarray:
     return sums
 
 
+def _times(values: np.ndarray) -> np.ndarray:
+    """How often each value occurs among all."""
+    _, which, times = np.unique(values, return_inverse=True, return_counts=True)
+    return times[which]
+
+
 def score_documents(docs: DataFrame, target_ids: DataFrame, ranks_file: str | None = None) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``target_loss``, ``background_loss`` and ``score``, their difference.
 
     Losses are means over a text's tokens, in nats. The target is the documents
     whose ``doc_id`` is in ``target_ids``; without any, its model knows nothing and
-    all tokens are as likely. Texts without tokens have null losses and score.
-    Repeated rows count and are scored as often as they occur.
+    all tokens are as likely. Models that score a row have not seen it. Texts without
+    tokens have null losses and score. Repeated rows count and are scored as often as
+    they occur.
     """
     tokens = stored(_blocks(docs, ranks_file or vocabulary("byte_bpe_50k.tiktoken")), "tokens")
     in_blocks = stored(_pair_counts(tokens), "pairs")
-    chosen = _pair_counts(tokens.join(target_ids.select("doc_id").distinct(), "doc_id", "left_semi"))
+    target_ids = target_ids.select("doc_id").distinct()
+    chosen = _pair_counts(tokens.join(target_ids, "doc_id", "left_semi"))
     either = in_blocks.select("pair", F.col("n").alias("background"), F.lit(0).cast("long").alias("target"))
     either = either.union(chosen.select("pair", F.lit(0).cast("long"), "n"))
     model = stored(either.groupBy("pair").agg(F.sum("target").alias("target"), F.sum("background").alias("background")), "model")
     after, alone = _sums(model, "int(pair >> 16)"), _sums(model, "int(pair & 65535)")
-    chance = (alone + 1) / (alone + 1).sum(axis=1, keepdims=True)
+    total = (alone + 1).sum(axis=1, keepdims=True)
     columns = "doc_id long, n_tokens long, target_loss double, background_loss double, score double"
 
     def score(docs: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
-        model = model.sort_values("pair")
+        in_target = set(model.loc[model["target"] < 0, "pair"])
+        model = model[model["target"] >= 0].sort_values("pair")
         known, counts = model["pair"].to_numpy(), model[["target", "background"]].to_numpy(np.float64).T
-        tokens, before = known & 0xFFFF, known >> 16
-        losses = -np.log((counts + PRIOR * chance[:, tokens]) / (after[:, before] + PRIOR))
         rows = []
         for doc_id, ids in zip(docs["doc_id"], docs["ids"], strict=True):
             ids = np.frombuffer(ids, "<u2")
-            target, background = losses[:, np.searchsorted(known, _pairs(ids))].mean(axis=1) if len(ids) else (None, None)
-            rows.append((doc_id, len(ids), target, background, target - background if len(ids) else None))
+            if not len(ids):
+                rows.append((doc_id, 0, None, None, None))
+                continue
+            pairs, own = _pairs(ids), np.array([[doc_id in in_target], [True]])
+            before = pairs >> 16
+            chance = (alone[:, ids] + 1 - own * _times(ids)) / (total - own * len(ids))
+            seen = counts[:, np.searchsorted(known, pairs)] - own * _times(pairs)
+            losses = -np.log((seen + PRIOR * chance) / (after[:, before] - own * _times(before) + PRIOR))
+            target, background = losses.mean(axis=1)
+            rows.append((doc_id, len(ids), target, background, target - background))
         found = pd.DataFrame(rows, columns=[c.split()[0] for c in columns.split(", ")])
         return found.astype({"doc_id": "Int64"})
 
-    needed = in_blocks.select("block", "pair").distinct().join(model, "pair")
+    needed = in_blocks.select("block", "pair").distinct().join(model, "pair").select("block", "pair", "target", "background")
+    # A negative count marks the id of a document in the target.
+    members = tokens.select("block", "doc_id").join(target_ids, "doc_id", "left_semi")
+    needed = needed.union(members.select("block", "doc_id", F.lit(-1).cast("long"), F.lit(0).cast("long")))
     return tokens.groupBy("block").cogroup(needed.groupBy("block")).applyInPandas(score, columns)
 
 

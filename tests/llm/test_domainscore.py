@@ -24,7 +24,9 @@ def plain(docs, targets):
     result = []
     for i, x in ids:
         losses = []
-        for pairs, after, alone in models:
+        for (pairs, after, alone), seen in zip(models, (i in targets, True)):
+            own = list(zip(x, x[1:])) if seen else []
+            pairs, after, alone = pairs - Counter(own), after - Counter(a for a, _ in own), alone - Counter(b for _, b in own)
             chance = {b: (alone[b] + 1) / (alone.total() + 65536) for b in x}
             loss = [-math.log((pairs[a, b] + 20 * chance[b]) / (after[a] + 20)) for a, b in zip(x, x[1:])]
             losses.append(sum(loss) / len(loss) if loss else None)
@@ -53,3 +55,11 @@ def test_labelled_documents_rank_apart(spark, sf01):
     held = [(scores[r.doc_id], r.quality) for r in labels.where("doc_id % 2 = 1").collect() if scores.get(r.doc_id) is not None]
     pairs = [a < b for a, good in held if good for b, other in held if not other]
     assert sum(pairs) / len(pairs) > 0.9
+
+
+def test_documents_of_the_target_do_not_rank_before_equally_good_ones(spark, sf01):
+    good = read_table(spark, sf01, "labels").where("quality = 1 and toxic = 0")
+    scores = domainscore.score_documents(read_table(spark, sf01, "documents"), good.where("doc_id % 2 = 0"))
+    rows = scores.where("score is not null").join(good.select("doc_id"), "doc_id").collect()
+    pairs = [a.score < b.score for a in rows if a.doc_id % 2 == 0 for b in rows if b.doc_id % 2]
+    assert 0.4 < sum(pairs) / len(pairs) < 0.6
