@@ -34,6 +34,29 @@ NOTICES = {
     "MPL": ["subject to the terms of the Mozilla Public License, v. 2.0", "SPDX-License-Identifier: MPL-2.0"],
     "public domain": ["This work is dedicated to the public domain", "Licensed under CC0 1.0", "released into the public domain"],
 }
+#: Titles and short forms, which name a licence without a sentence around it.
+TITLES = {
+    "Apache-2.0": ["Apache License Version 2.0", "License: Apache-2.0", "License: Apache 2.0"],
+    "BSD": ["BSD License", "License: BSD", "BSD 2-Clause License", "BSD 3-Clause License"],
+    "GPL": ["GNU General Public License Version 2", "GNU General Public License Version 3", "License: GPL", "License: GPLv2", "License: GPLv3"],
+    "LGPL": ["GNU Lesser General Public License Version 2.1", "GNU Lesser General Public License Version 3", "License: LGPL"],
+    "MIT": ["MIT License", "License: MIT"],
+    "MPL": ["Mozilla Public License Version 2.0", "License: MPL-2.0"],
+}
+#: SPDX identifiers of each family, in any version.
+IDENTIFIERS = {
+    "Apache-2.0": ["Apache-2.0"],
+    "BSD": ["0BSD", "BSD-1-Clause", "BSD-2-Clause", "BSD-3-Clause", "BSD-4-Clause"],
+    **{f"CC-{kind}": [f"CC-{kind}-{v}" for v in ("1.0", "2.0", "2.5", "3.0", "4.0")] for kind in ("BY", "BY-NC", "BY-SA")},
+    "GPL": [f"GPL-{v}{end}" for v in ("1.0", "2.0", "3.0") for end in ("", "-only", "-or-later")],
+    "LGPL": [f"LGPL-{v}{end}" for v in ("2.0", "2.1", "3.0") for end in ("", "-only", "-or-later")],
+    "MIT": ["MIT", "MIT-0"],
+    "MPL": ["MPL-1.0", "MPL-1.1", "MPL-2.0"],
+    "public domain": ["CC0-1.0", "Unlicense"],
+}
+for _family, _notices in NOTICES.items():
+    _notices += TITLES.get(_family, [])
+    _notices += [n for i in IDENTIFIERS[_family] if (n := f"SPDX-License-Identifier: {i}") not in _notices]
 FAMILIES = ("", *NOTICES)
 
 #: Documents whose paragraphs show the classifier what is no licence, at most.
@@ -46,6 +69,7 @@ WINDOW = 80
 LEAST_PROBABILITY = 0.6
 LEAST_OVERLAP = 0.7
 
+_BLANK = re.compile(r"\n\s*\n")
 _WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
 
 
@@ -90,6 +114,13 @@ class LicenceClassifier:
         return family, chance
 
 
+def paragraph_families(classifier: LicenceClassifier, paragraph: str) -> set[str]:
+    """What a paragraph states, in single lines or across their ends."""
+    lines = [line for line in paragraph.split("\n") if _WORD.search(line)]
+    parts = lines if len(lines) == 1 else [*lines, paragraph]
+    return {classifier.classify(words)[0] for part in parts for words in _windows(part)} - {""}
+
+
 def _log_loss(scores: np.ndarray, labels: np.ndarray) -> float:
     scores = scores - scores.max(axis=1, keepdims=True)
     return float(np.mean(np.log(np.exp(scores).sum(axis=1)) - scores[np.arange(len(labels)), labels]))
@@ -138,7 +169,7 @@ def sample_paragraphs(docs: DataFrame) -> list[str]:
 def find_licences(docs: DataFrame, classifier: LicenceClassifier | None = None) -> DataFrame:
     """``doc_id``, ``n_paragraphs``, ``n_licensed`` and ``licences`` (families, sorted) of every document.
 
-    A paragraph is a line with a word in it. Null texts have none; repeated rows and
+    A paragraph is a run of lines that are not blank, with a word in it. Null texts have none; repeated rows and
     null ids stay. Without a classifier, one is trained with paragraphs of ``docs``.
     """
     classifier = classifier or train(sample_paragraphs(docs))
@@ -147,7 +178,7 @@ def find_licences(docs: DataFrame, classifier: LicenceClassifier | None = None)
         for rows, texts in groups(batches):
             found = []
             for text in texts:
-                families = [{classifier.classify(w)[0] for w in _windows(p)} - {""} for p in text.split("\n") if _WORD.search(p)]
+                families = [paragraph_families(classifier, p) for p in _BLANK.split(text) if _WORD.search(p)]
                 found.append((len(families), sum(map(bool, families)), sorted(set().union(*families))))
             columns = [pa.array(c, t) for c, t in zip(zip(*found, strict=True), (pa.int64(), pa.int64(), pa.list_(pa.string())), strict=True)]
             yield pa.record_batch([rows.column("doc_id"), *columns], names=["doc_id", "n_paragraphs", "n_licensed", "licences"])

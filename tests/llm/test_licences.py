@@ -48,3 +48,16 @@ def test_odd_texts(spark, documents, odd_texts, classifier):
     assert [r.licences for r in rows if r.licences] == [["MIT"]]
     assert [r.n_paragraphs for r in rows if r.doc_id is None] == [2]
     assert licences.find_licences(documents([])).count() == 0
+
+
+@pytest.mark.parametrize(("text", "family"), [
+    ("SPDX-License-Identifier: GPL-2.0-only", "GPL"),
+    ("# SPDX-License-Identifier: BSD-2-Clause", "BSD"),
+    ("SPDX-License-Identifier: LGPL-3.0-or-later", "LGPL"),
+    ("MIT License", "MIT"),
+    ("License: MIT", "MIT"),
+    ("GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007", "GPL"),
+    ("Released under the\nMIT License", "MIT"),
+])
+def test_identifiers_titles_and_wrapped_notices(classifier, text, family):
+    assert licences.paragraph_families(classifier, text) == {family}
