@@ -2,7 +2,7 @@
 
 Emails, IP addresses, card and phone numbers follow fixed formats with checks.
 Secrets (passwords, tokens, keys) have no format of their own, so several
-labelers vote on every string that mixes letters and digits: patterns, a
+labelers vote on every string that mixes letters and digits or is named as one: patterns, a
 gazetteer of words that name a secret, and the characters around it. How far each
 labeler can be trusted is estimated from how they agree over the whole corpus, by
 expectation-maximisation; a classifier of single strings learns from the result.
@@ -22,6 +22,13 @@ from pyspark.sql import functions as F
 
 from strata.llm.texts import read_table
 
+#: Words that name a secret when they stand before it.
+GAZETTEER = ("password", "passwd", "pwd", "token", "secret", "key", "apikey", "api_key", "auth", "credential")
+#: Such a word, maybe at the end of a longer name, with the sign and quote after it.
+NAMED = r"(?i:(?:[A-Za-z0-9]{1,20}[_-]){0,3}(?:" + "|".join(GAZETTEER) + r")[\"']? ?[=:] ?[\"']?)"
+#: How issuers start their tokens.
+ISSUED = "^([srp]k_(live|test)_|gh[oprsu]_|github_pat_|glpat-|xox[abprs]-|eyJ[A-Za-z0-9_-]+[.]eyJ)"
+
 BASE_KINDS = ("email", "ip", "card", "phone")
 #: Possessive and anchored forms that match what the plain ones do, without backtracking:
 #: a match starts where a run of its first characters does, or right after the match before.
@@ -31,19 +38,18 @@ PATTERNS = {
     # Shorter runs of digits would fail the check; a text can hold very many of them.
     "card": r"[0-9](?:[\x20-]?+[0-9]){12,}+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
-    "secret": r"(?<![A-Za-z0-9@._%+-])(?:[A-Za-z_]++ ?[=:] ?[\"']?)?+(?=[A-Za-z]*+[0-9])(?=[0-9]*+[A-Za-z])[A-Za-z0-9]{8,}+(?![@._%+-]?[A-Za-z0-9@])",
+    # A value after a word that names a secret, whatever it looks like, or a token with letters and digits.
+    "secret": rf"(?<![A-Za-z0-9@._%+/=~:-])(?:{NAMED}[^\s\"'`,;<>]++"
+    r"|(?:[A-Za-z_]++ ?[=:] ?[\"']?)?+(?=[A-Za-z_.+/=~-]*+[0-9])(?=[0-9_.+/=~-]*+[A-Za-z])[A-Za-z0-9_][A-Za-z0-9_.+/=~-]{7,}+(?![@%]))",
 }
 #: Cheap tests that a text with a match passes.
-HINTS = {"email": "@", "ip": "[0-9]\\.[0-9]", "card": "[0-9][ -]?[0-9]", "phone": "\\+[0-9]", "secret": "[0-9][A-Za-z]|[A-Za-z][0-9]"}
-
-#: Words that name a secret when they stand before it.
-GAZETTEER = ("password", "passwd", "pwd", "token", "secret", "key", "apikey", "api_key", "auth", "credential")
+HINTS = {"email": "@", "ip": "[0-9]\\.[0-9]", "card": "[0-9][ -]?[0-9]", "phone": "\\+[0-9]", "secret": "[0-9]|(?i:" + "|".join(GAZETTEER) + ")"}
 
 #: Voters on a candidate ``c`` (``value``, and ``before``: the word, sign and quote in front of it).
 LABELERS = {
     "hexadecimal": "c.value rlike '^[0-9a-f]{12,}$' or c.value rlike '^[0-9A-F]{12,}$'",
-    "access key": "c.value rlike '^[A-Z]{4}[0-9A-Z]{12,}$'",
-    "named": "lower(c.before) rlike '^(" + "|".join(GAZETTEER) + ")\\\\b'",
+    "access key": f"c.value rlike '^[A-Z]{{4}}[0-9A-Z]{{12,}}$' or c.value rlike '{ISSUED}'",
+    "named": "lower(c.before) rlike '(^|[_-])(" + "|".join(GAZETTEER) + ")[^a-z0-9_-]'",
     "assigned": "c.before <> ''",
     "mixed": "length(regexp_replace(c.value, '[^0-9]', '')) between 0.15 * length(c.value) and 0.85 * length(c.value)",
 }
@@ -56,7 +62,22 @@ FEATURES = {
     "digits apart": "c.value rlike '[0-9][A-Za-z]+[0-9]'",
     "assigned": LABELERS["assigned"],
     "named": LABELERS["named"],
+    "issued": LABELERS["access key"],
+    "joined": "c.value rlike '[^A-Za-z0-9]'",
 }
+#: Features of ordinary names such as mp3-player, part_2.txt and report-2024-01 (0), and of issued tokens and
+#: named passwords (1); a corpus may hold too few to learn from.
+EXAMPLES = (
+    ({"joined"}, 0.0),
+    ({"joined", "one case"}, 0.0),
+    ({"joined", "one case", "long"}, 0.0),
+    ({"joined", "one case", "many digits"}, 0.0),
+    ({"joined", "one case", "digits apart"}, 0.0),
+    ({"joined", "issued", "long"}, 1.0),
+    ({"joined", "issued", "long", "very long", "many digits", "digits apart"}, 1.0),
+    ({"joined", "named", "assigned"}, 1.0),
+    ({"one case", "named", "assigned"}, 1.0),
+)
 
 
 def _matches(text: Column, kind: str) -> Column:
@@ -96,9 +117,11 @@ def _candidates(text: Column) -> Column:
     found = _matches(text, "secret")
 
     def cut(m: Column) -> Column:
-        value = F.regexp_extract(m["value"], "[A-Za-z0-9]+$", 0)
-        before = F.substring(m["value"], F.lit(1), F.length(m["value"]) - F.length(value))
-        return F.struct(value.alias("value"), before.alias("before"), (m["end"] - F.length(value)).alias("start"), m["end"].alias("end"))
+        before = F.regexp_extract(m["value"], rf"^(?:{NAMED}|[A-Za-z_]++ ?[=:] ?[\"']?)(?=[^=])", 0)
+        start = m["start"] + F.length(before)
+        # Punctuation at the end belongs to the sentence.
+        value = F.rtrim(F.substring(m["value"], F.length(before) + 1, F.length(m["value"])), F.lit(".:?)]}"))
+        return F.struct(value.alias("value"), before.alias("before"), start.alias("start"), (start + F.length(value)).alias("end"))
 
     return F.transform(found, cut)
 
@@ -153,7 +176,8 @@ def secret_classifier(docs: DataFrame) -> list[float]:
     for vote, _, n in rows:
         votes[vote] = votes.get(vote, 0) + n
     _, _, belief = reliabilities(votes)
-    return fit_classifier([(features, belief[vote], n) for vote, features, n in sorted(rows)])
+    examples = [(tuple(f in shown for f in FEATURES), secret, 1 + sum(votes.values()) // 10) for shown, secret in EXAMPLES if rows]
+    return fit_classifier([(features, belief[vote], n) for vote, features, n in sorted(rows)] + examples)
 
 
 def find_personal_data(docs: DataFrame, weights: list[float] | None = None) -> DataFrame:
