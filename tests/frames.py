@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import ts
+from clock import ts
 
 BRONZE_SCHEMA = (
     "vendor_id int, pickup_ts timestamp_ntz, dropoff_ts timestamp_ntz, pickup_location_id int, "

@@ -4,7 +4,7 @@ import math
 from pyspark.sql import functions as F
 
 import frames
-from conftest import ts
+from clock import ts
 from strata.functions import casting
 from strata.operators import conform
 

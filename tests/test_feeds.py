@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from conftest import ts
+from clock import ts
 from strata.operators import audits
 from strata.plans import checks, derived
 

@@ -7,7 +7,7 @@ import uuid
 
 import pytest
 
-from conftest import ts
+from clock import ts
 from strata.functions.names import InvalidMonthError
 from strata.operators.quality import ChecksFailed
 from strata.plans import layers

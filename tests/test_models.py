@@ -4,7 +4,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from conftest import ts
+from clock import ts
 from strata.operators import models, sketches
 
 SILVER = ("vendor_id int, pickup_ts timestamp_ntz, dropoff_ts timestamp_ntz, pickup_location_id int, dropoff_location_id int, "

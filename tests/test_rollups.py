@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import frames
-from conftest import ts
+from clock import ts
 from strata.functions.durations import duration_minutes
 from strata.functions.money import cent_mean, cent_sum
 from strata.operators import rollups

@@ -5,7 +5,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from conftest import ts
+from clock import ts
 from strata.operators import conform, rollups
 from strata.sources.raw import TRIP_SOURCE_SCHEMA
 from strata.streaming import trips as streams
