@@ -13,6 +13,9 @@ signature ``(spark, source_dir)`` that applies it to a whole table:
 * ``personal`` - personal data in text
 * ``domainscore`` - language-model scores against a target domain
 * ``simhash`` - near-duplicate documents
+* ``phrases`` - phrases whose words belong together
+* ``forest`` - approximate nearest vectors by cosine
+* ``whitening`` - vectors turned to uncorrelated components
 
 Vocabulary files are read from the folder that ``TOKENIZER_DIR`` names, unless a
 path is given; every executor needs them at the same path.
