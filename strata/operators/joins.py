@@ -5,15 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup broadcast to every task; beyond it the join shuffles both sides.
-BROADCAST_MAX_ROWS = 1_000_000
+# Largest table sent to every task, as text; beyond it a join shuffles both sides.
+BROADCAST_MAX_BYTES = 64_000_000
 
 
-def broadcast_if_small(lookup: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``lookup`` with a broadcast hint if it has at most ``max_rows`` rows.
+def broadcast_if_small(lookup: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """``lookup`` with a broadcast hint if its rows, written as JSON, have at most ``max_bytes``.
 
-    Meant for lookups read straight from a table, whose row count Parquet keeps
-    in its footers, so the check is cheap. A larger lookup is returned as it
-    is and joins by shuffling both sides (with adaptive skew handling).
+    Measuring reads the table once, so this is meant for lookups and small
+    results. A larger one is returned as it is and joins by shuffling both sides
+    (with adaptive skew handling).
     """
-    return F.broadcast(lookup) if lookup.count() <= max_rows else lookup
+    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(lookup) if size <= max_bytes else lookup

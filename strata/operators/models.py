@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from strata.functions.durations import duration_minutes
 from strata.operators.analytics import month_index
-from strata.operators.joins import BROADCAST_MAX_ROWS
+from strata.operators.joins import BROADCAST_MAX_BYTES
 from strata.operators.rollups import discrete_quantiles
 from strata.sources.scratch import shared_root
 
+# One (zone, hour) with its median and deviation: four numbers of fixed width.
+_GROUP_BYTES = 64
 MONTH = "_partition_month"
 ZONE = "pickup_location_id"
 TRIP_KEY_AND_MONTH = ["vendor_id", "pickup_ts", "dropoff_ts", ZONE, "dropoff_location_id", MONTH]
@@ -88,7 +90,7 @@ def trip_duration_anomalies(
     stats = medians.join(mads, F.col("_mz").eqNullSafe(F.col("_sz")) & (F.col("_mh") == F.col("_sh"))).where(
         F.col("mad") > 0
     ).select("_sz", "_sh", "group_median", "mad")
-    if groups_bound is not None and groups_bound <= BROADCAST_MAX_ROWS:
+    if groups_bound is not None and groups_bound * _GROUP_BYTES <= BROADCAST_MAX_BYTES:
         stats = F.broadcast(stats)
     flagged = trips.join(stats, _on_group(trips, "_sz", "_sh"))
     dev = _tenths(F.abs(F.col("duration_minutes") - F.col("group_median")))

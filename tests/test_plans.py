@@ -68,8 +68,8 @@ def test_lookup_is_broadcast_after_a_size_check(spark):
     def hinted(df):
         return "broadcast" in df._jdf.queryExecution().analyzed().toString().lower()
 
-    assert hinted(broadcast_if_small(zones, max_rows=2))
-    assert not hinted(broadcast_if_small(zones, max_rows=1))
+    assert hinted(broadcast_if_small(zones, max_bytes=200))
+    assert not hinted(broadcast_if_small(zones, max_bytes=100))  # two rows of some 70 bytes
 
 
 def test_anomaly_statistics_are_broadcast_under_a_proven_bound(spark, sf001):
