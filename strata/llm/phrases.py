@@ -23,12 +23,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.llm.texts import groups, read_table, stored
+from strata.operators.joins import broadcast_if_small
 
 #: Capitals to lower case, tabs to spaces, and every character that ends a piece to a full stop.
 _PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t,;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz .........")
 _END = b"."
 #: Places in the table of pairs and words that may be frequent: 2^26 bits or 8 MB at any size of the input.
 _BITS = 26
+#: Bits of a hash that are shuffled.
+_KEY_BITS = 40
 _IN_BITMAP = 8 * 4096
 #: Words whose hashes a worker keeps before it starts anew.
 _KEPT_WORDS = 1_000_000
@@ -67,7 +70,8 @@ def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes
 
 def _hashed_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for _, _, word, keys, pairs in _tokens(batches):
-        found, counts = np.unique(np.r_[keys[word], pairs[word[:-1] & word[1:]]], return_counts=True)
+        every = np.r_[keys[word], pairs[word[:-1] & word[1:]]] & np.uint64((1 << _KEY_BITS) - 1)
+        found, counts = np.unique(every, return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], ["key", "count"])
 
 
@@ -133,7 +137,7 @@ def _cuts(counts: DataFrame) -> DataFrame:
         F.array_join(F.slice(words, F.col("k") + 1, F.col("words") - F.col("k")), " ").alias("rest"),
     )
     # The parts of a frequent phrase are frequent, so they are all known.
-    cuts = cuts.join(known.toDF("lang", "first", "l"), ["lang", "first"]).join(known.toDF("lang", "rest", "r"), ["lang", "rest"]).join(languages, "lang")
+    cuts = cuts.join(known.toDF("lang", "first", "l"), ["lang", "first"]).join(known.toDF("lang", "rest", "r"), ["lang", "rest"]).join(broadcast_if_small(languages), "lang")
     wide = {c: F.col(c).cast("decimal(19,0)") for c in "alrn"}
     score = F.call_function("div", (wide["a"] * wide["n"]).cast("decimal(34,0)") * F.lit(1000).cast("decimal(4,0)"), wide["l"] * wide["r"])
     weakest = F.min(F.struct(score.alias("score"), "k", "l", "r")).alias("cut")
