@@ -41,16 +41,17 @@ def round_ratio_half_away(numerator: Column, denominator: Column) -> Column:
     return F.when(n < 0, -magnitude).otherwise(magnitude)
 
 
-def _nan_count(amount: Column) -> Column:
+def nan_count(amount: Column) -> Column:
     return F.count_if(F.isnan(amount))
 
 
-def _beyond_cents(amount: Column) -> Column:
+def beyond_cents(amount: Column) -> Column:
     """Aggregate: sum of infinities and of amounts too large for 64-bit cents; null if there are none."""
     return F.sum(F.when(to_cents(amount).isNull() & ~F.isnan(amount), amount))
 
 
-def _with_beyond(dollars: Column, beyond: Column) -> Column:
+def with_beyond(dollars: Column, beyond: Column) -> Column:
+    """``dollars`` from whole cents plus the amounts that :func:`beyond_cents` added up apart."""
     return F.when(beyond.isNull(), dollars).otherwise(F.coalesce(dollars, F.lit(0.0)) + beyond)
 
 
@@ -61,8 +62,8 @@ def cent_sum(amount: Column | str) -> Column:
     and amounts too large for cents are added as they are.
     """
     a = _col(amount)
-    total = _with_beyond(F.sum(to_cents(a)) / 100.0, _beyond_cents(a))
-    return F.when(_nan_count(a) > 0, F.lit(NAN)).otherwise(total)
+    total = with_beyond(F.sum(to_cents(a)) / 100.0, beyond_cents(a))
+    return F.when(nan_count(a) > 0, F.lit(NAN)).otherwise(total)
 
 
 def cent_sum_or_zero(amount: Column | str) -> Column:
@@ -82,9 +83,9 @@ def cent_mean(amount: Column | str, nan_propagates: bool = True) -> Column:
     cents = to_cents(a)
     s = F.sum(cents)
     n = F.count(cents)
-    beyond = _beyond_cents(a)
+    beyond = beyond_cents(a)
     exact = F.when(n > 0, round_ratio_half_away(s, n) / 100.0)
-    mean = F.when(beyond.isNull(), exact).otherwise(_with_beyond(s / 100.0, beyond) / F.count(a))
+    mean = F.when(beyond.isNull(), exact).otherwise(with_beyond(s / 100.0, beyond) / F.count(a))
     if nan_propagates:
-        return F.when(_nan_count(a) > 0, F.lit(NAN)).otherwise(mean)
+        return F.when(nan_count(a) > 0, F.lit(NAN)).otherwise(mean)
     return mean

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.durations import duration_minutes
-from strata.functions.money import cent_mean, cent_sum, round_ratio_half_away, to_cents
+from strata.functions.money import beyond_cents, cent_mean, cent_sum, nan_count, round_ratio_half_away, to_cents, with_beyond
 
 ZONE_MONTH = ["pickup_location_id", "_partition_month"]
 
@@ -128,11 +128,31 @@ def zone_duration_percentiles_exact(silver: DataFrame, by: Sequence[str] = ZONE_
     return out.select(*by, "trip_count", *[n for n, _, _ in DURATION_PERCENTILES])
 
 
-def _mean_of_cents(sum_column: str, count_column: str) -> Column:
-    """Dollars from a cent sum and count, rounded half away from zero; null for no values."""
-    return F.when(
-        F.col(count_column) > 0, round_ratio_half_away(F.col(sum_column), F.col(count_column)) / 100.0
-    )
+def _money_parts(amount: str, prefix: str) -> list[Column]:
+    """Aggregates of an amount that add up over groups: cents, their count, NaNs, all values and amounts beyond cents."""
+    cents, value = to_cents(amount), F.col(amount)
+    return [
+        F.sum(cents).alias(f"{prefix}_cents"),
+        F.count(cents).alias(f"{prefix}_counted"),
+        nan_count(value).alias(f"{prefix}_nans"),
+        F.count(value).alias(f"{prefix}_values"),
+        beyond_cents(value).alias(f"{prefix}_beyond"),
+    ]
+
+
+def _money_totals(prefix: str) -> list[Column]:
+    """The sums of :func:`_money_parts` over groups, under the same names."""
+    return [F.sum(f"{prefix}_{part}").alias(f"{prefix}_{part}") for part in ("cents", "counted", "nans", "values", "beyond")]
+
+
+def _sum_and_mean(prefix: str) -> tuple[Column, Column]:
+    """Dollars as :func:`cent_sum` and :func:`cent_mean` give them, from :func:`_money_totals`."""
+    cents, counted, nans, values, beyond = (F.col(f"{prefix}_{part}") for part in ("cents", "counted", "nans", "values", "beyond"))
+    total = with_beyond(cents / 100.0, beyond)
+    exact = F.when(counted > 0, round_ratio_half_away(cents, counted) / 100.0)
+    mean = F.when(beyond.isNull(), exact).otherwise(total / values)
+    nan = F.lit(float("nan"))
+    return F.when(nans > 0, nan).otherwise(total), F.when(nans > 0, nan).otherwise(mean)
 
 
 def gold_rollup(silver: DataFrame, by: Sequence[str] = ZONE_MONTH) -> DataFrame:
@@ -147,15 +167,8 @@ def gold_rollup(silver: DataFrame, by: Sequence[str] = ZONE_MONTH) -> DataFrame:
     """
     by = list(by)
     zero = F.lit(0).cast("long")
-    total_cents, dist_cents = to_cents("total_amount"), to_cents("trip_distance")
     parts = silver.withColumn("_d", duration_minutes()).groupBy(*by, "_d").agg(
-        F.count(F.lit(1)).alias("_c"),
-        F.sum(total_cents).alias("_ts"),
-        F.count(total_cents).alias("_tn"),
-        F.count_if(F.isnan("total_amount")).alias("_tnan"),
-        F.sum(dist_cents).alias("_ds"),
-        F.count(dist_cents).alias("_dn"),
-        F.count_if(F.isnan("trip_distance")).alias("_dnan"),
+        F.count(F.lit(1)).alias("_c"), *_money_parts("total_amount", "_total"), *_money_parts("trip_distance", "_distance")
     )
     present = F.when(F.col("_d").isNotNull(), F.col("_c")).otherwise(zero)
     running = Window.partitionBy(*by).orderBy(F.col("_d").asc_nulls_first()).rowsBetween(
@@ -166,24 +179,14 @@ def gold_rollup(silver: DataFrame, by: Sequence[str] = ZONE_MONTH) -> DataFrame:
         F.min(F.when(F.col("_d").isNotNull() & (F.col("_cum") * den >= F.col("_n") * num), F.col("_d"))).alias(name)
         for name, num, den in DURATION_PERCENTILES
     ]
-    agg = ranked.groupBy(*by).agg(
-        F.sum("_c").alias("trip_count"),
-        F.sum("_ts").alias("_ts"),
-        F.sum("_tn").alias("_tn"),
-        F.sum("_tnan").alias("_tnan"),
-        F.sum("_ds").alias("_ds"),
-        F.sum("_dn").alias("_dn"),
-        F.sum("_dnan").alias("_dnan"),
-        *pct,
-    )
-    nan = F.lit(float("nan"))
-    mean = _mean_of_cents
+    agg = ranked.groupBy(*by).agg(F.sum("_c").alias("trip_count"), *_money_totals("_total"), *_money_totals("_distance"), *pct)
+    revenue, mean_revenue = _sum_and_mean("_total")
     return agg.select(
         *by,
         "trip_count",
-        F.when(F.col("_tnan") > 0, nan).otherwise(F.col("_ts") / 100.0).alias("total_revenue"),
-        F.when(F.col("_tnan") > 0, nan).otherwise(mean("_ts", "_tn")).alias("avg_revenue"),
-        F.when(F.col("_dnan") > 0, nan).otherwise(mean("_ds", "_dn")).alias("avg_distance_miles"),
+        revenue.alias("total_revenue"),
+        mean_revenue.alias("avg_revenue"),
+        _sum_and_mean("_distance")[1].alias("avg_distance_miles"),
         *[F.col(name) for name, _, _ in DURATION_PERCENTILES],
     )
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from strata.functions.names import valid_month_column
 from strata.operators import audits, conform, quality
 from strata.plans import derived
-from strata.plans.derived import bronze_all_months, candidate_silver, gate_by_month, passing_months, typed_bronze
+from strata.plans.derived import bronze_all_months, candidate_silver, delivered_months, gate_by_month, passing_months, typed_bronze
 from strata.sources import raw
 
 MONTH = "_partition_month"
@@ -77,7 +77,7 @@ def check_not_empty_requested_months(spark: SparkSession, source_dir: str) -> Da
 
 def silver_gate_report(spark: SparkSession, source_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
     """The seven silver checks for every month's candidate rows, reported not raised."""
-    return gate_by_month(candidate_silver(spark, source_dir), as_of or dt.datetime.now())
+    return gate_by_month(candidate_silver(spark, source_dir), as_of or dt.datetime.now(), delivered_months(spark, source_dir))
 
 
 def gate_dry_run_all_months(spark: SparkSession, source_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
@@ -92,6 +92,10 @@ def gate_dry_run_all_months(spark: SparkSession, source_dir: str, as_of: dt.date
     )
 
 
+# Rules that one gate applies at most; each adds an aggregate to the plan.
+MAX_RULES = 1000
+
+
 def rule_checks(rules: list) -> list[tuple[int, str, int, quality.Check]]:
     """Checks built from rows of the rule table: (rule_id, layer, position, check)."""
     out = []
@@ -113,11 +117,11 @@ def rule_checks(rules: list) -> list[tuple[int, str, int, quality.Check]]:
     return out
 
 
-def _layer_report(df: DataFrame, layer: str, checks: list[tuple[int, str, int, quality.Check]]) -> DataFrame | None:
+def _layer_report(df: DataFrame, months: DataFrame, layer: str, checks: list[tuple[int, str, int, quality.Check]]) -> DataFrame | None:
     mine = [c for c in checks if c[1] == layer]
     if not mine:
         return None
-    report = quality.check_report(df, [c[3] for c in mine], by=[MONTH])
+    report = quality.check_report(df, [c[3] for c in mine], by=[MONTH], groups=months)
     ids = F.array(*[F.struct(F.lit(i + 1).alias("_p"), F.lit(rid).alias("rule_id"), F.lit(pos).alias("position"), F.lit(ch.kind).alias("check_kind"), F.lit(ch.column).cast("string").alias("column_name")) for i, (rid, _, pos, ch) in enumerate(mine)])
     meta = df.sparkSession.range(1).select(F.inline(ids))
     # One row per rule of this layer, counted above: a bounded broadcast.
@@ -133,16 +137,19 @@ def rule_driven_gate(spark: SparkSession, source_dir: str, as_of: dt.datetime |
     The rule table is configuration (a handful of rows), read once to build the
     aggregates; every layer's rules then run as one aggregate per layer.
     """
-    rules = raw.read_table(spark, source_dir, "quality_rules").orderBy("position", "rule_id").collect()
+    rules = raw.read_table(spark, source_dir, "quality_rules").orderBy("position", "rule_id").limit(MAX_RULES + 1).collect()
+    if len(rules) > MAX_RULES:
+        raise ValueError(f"more than {MAX_RULES} rules are no configuration")
     checks = rule_checks(rules)
     when = as_of or dt.datetime.now()
     checks = [
         (rid, layer, pos, quality.Check(c.kind, c.column, c.lo, c.hi, c.max_rate, when, c.unusable))
         for rid, layer, pos, c in checks
     ]
+    months = delivered_months(spark, source_dir)
     parts = [
-        _layer_report(typed_bronze(spark, source_dir), "bronze", checks),
-        _layer_report(candidate_silver(spark, source_dir), "silver", checks),
+        _layer_report(typed_bronze(spark, source_dir), months, "bronze", checks),
+        _layer_report(candidate_silver(spark, source_dir), months, "silver", checks),
     ]
     parts = [p for p in parts if p is not None]
     if not parts:
@@ -301,21 +308,21 @@ GROUP BY ALL
 # The numeric part of silver_gate_report (its detail column is free text).
 SILVER_GATE_REPORT_COUNTS_DUCKDB = _S + """
 , counts AS (
-  SELECT _partition_month, count(*) AS total_rows,
+  SELECT _partition_month, count(pickup_ts) AS total_rows,
          [0,
-          count(*) FILTER (WHERE vendor_id IS NULL),
-          count(*) FILTER (WHERE pickup_ts IS NULL),
+          count(*) FILTER (WHERE pickup_ts IS NOT NULL AND vendor_id IS NULL),
+          0,  -- a candidate has a pickup time
           count(*) FILTER (WHERE total_amount < 0.01),
           count(*) FILTER (WHERE passenger_count < 1 OR passenger_count > 8),
           count(*) FILTER (WHERE trip_distance < 0.01),
           count(*) FILTER (WHERE pickup_ts > localtimestamp)] AS bad
-  FROM candidate GROUP BY _partition_month)
+  FROM (SELECT DISTINCT _partition_month FROM bronze) LEFT JOIN candidate USING (_partition_month) GROUP BY _partition_month)
 SELECT _partition_month, position, "check", passed, bad_rows, total_rows FROM (
   SELECT _partition_month, total_rows, position,
          ['not_empty', 'null_rate(vendor_id)', 'null_rate(pickup_ts)', 'value_range(total_amount)',
           'value_range(passenger_count)', 'value_range(trip_distance)', 'no_future_timestamps(pickup_ts)'][position] AS "check",
          CASE position WHEN 1 THEN total_rows > 0
-                       WHEN 2 THEN bad[2] / total_rows <= 0.05
+                       WHEN 2 THEN total_rows = 0 OR bad[2] / total_rows <= 0.05
                        ELSE bad[position] = 0 END AS passed,
          CAST(bad[position] AS BIGINT) AS bad_rows
   FROM (SELECT *, UNNEST(range(1, 8)) AS position FROM counts))

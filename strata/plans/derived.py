@@ -56,9 +56,14 @@ def candidate_silver(spark: SparkSession, source_dir: str) -> DataFrame:
     return conform.to_candidate_silver(bronze_all_months(spark, source_dir))
 
 
-def gate_by_month(candidate: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
-    """Per-check outcomes of the silver contract for every month at once."""
-    return quality.check_report(candidate, quality.silver_contract(as_of), by=[MONTH])
+def delivered_months(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every delivered file month, also those without a valid record."""
+    return raw.file_months(raw.read_trip_records(spark, source_dir)).select(F.col("file_month").alias(MONTH))
+
+
+def gate_by_month(candidate: DataFrame, as_of: dt.datetime | None = None, months: DataFrame | None = None) -> DataFrame:
+    """Per-check outcomes of the silver contract for every month at once, ``months`` without rows included."""
+    return quality.check_report(candidate, quality.silver_contract(as_of), by=[MONTH], groups=months)
 
 
 def passing_months(report: DataFrame) -> DataFrame:
@@ -139,15 +144,15 @@ candidate AS (
 ),
 gate AS (
   SELECT _partition_month,
-         count(*) AS total_rows,
-         [count(*) = 0,
-          count(*) FILTER (WHERE vendor_id IS NULL) / count(*) > 0.05,
-          count(*) FILTER (WHERE pickup_ts IS NULL) > 0,
+         count(pickup_ts) AS total_rows,
+         [count(pickup_ts) = 0,
+          count(*) FILTER (WHERE pickup_ts IS NOT NULL AND vendor_id IS NULL) / count(*) > 0.05,
+          false,  -- a candidate has a pickup time
           count(*) FILTER (WHERE total_amount < 0.01) > 0,
           count(*) FILTER (WHERE passenger_count < 1 OR passenger_count > 8) > 0,
           count(*) FILTER (WHERE trip_distance < 0.01) > 0,
           count(*) FILTER (WHERE pickup_ts > localtimestamp) > 0] AS failed
-  FROM candidate GROUP BY _partition_month
+  FROM (SELECT DISTINCT _partition_month FROM bronze) LEFT JOIN candidate USING (_partition_month) GROUP BY _partition_month
 ),
 gate_failures AS (
   SELECT _partition_month, total_rows,

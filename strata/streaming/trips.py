@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from strata.functions.durations import epoch_micros
-from strata.functions.money import to_cents
+from strata.functions.money import beyond_cents, nan_count, to_cents, with_beyond
 from strata.operators import conform
 from strata.sources.raw import TRIP_SOURCE_SCHEMA
 
@@ -130,7 +130,8 @@ def running_revenue_stream(arriving: DataFrame) -> DataFrame:
     return valid.groupBy(ZONE, MONTH).agg(
         F.count(F.lit(1)).alias("valid_trips"),
         F.sum(to_cents("total_amount")).alias("revenue_cents"),
-        F.count_if(F.isnan("total_amount")).alias("nan_totals"),
+        nan_count(F.col("total_amount")).alias("nan_totals"),
+        beyond_cents(F.col("total_amount")).alias("beyond_cents"),
     )
 
 
@@ -162,14 +163,14 @@ def latest_running_revenue(spark: SparkSession, out_dir: str) -> DataFrame:
     """Current value of every group: its row from the latest batch that updated it."""
     updates = spark.read.parquet(out_dir)
     latest = updates.groupBy(ZONE, MONTH).agg(
-        F.max_by(F.struct("valid_trips", "revenue_cents", "nan_totals"), F.col("_batch")).alias("_v")
+        F.max_by(F.struct("valid_trips", "revenue_cents", "nan_totals", "beyond_cents"), F.col("_batch")).alias("_v")
     )
     return latest.select(
         ZONE,
         MONTH,
         F.col("_v.valid_trips").alias("valid_trips"),
         F.when(F.col("_v.nan_totals") > 0, F.lit(float("nan")))
-        .otherwise(F.col("_v.revenue_cents") / 100.0)
+        .otherwise(with_beyond(F.col("_v.revenue_cents") / 100.0, F.col("_v.beyond_cents")))
         .alias("total_revenue"),
     )
 

@@ -20,10 +20,13 @@ def test_gold_fixture_values(spark):
         assert minutes == {41: (11.0, 24.0, 24.0), 203: (9.0, 9.0, 9.0)}
 
 
+@pytest.mark.parametrize("revenue", [rollups.zone_revenue, rollups.gold_rollup])
 @pytest.mark.parametrize("totals, want", [([1e17, 5.0], 1e17 + 5.0), ([math.inf, 5.0], math.inf), ([-math.inf, 2.0, None], -math.inf), ([-1e300], -1e300)])
-def test_no_amount_leaves_the_revenue(spark, totals, want):
-    df = spark.createDataFrame([(1, t, 1.0, "2023-05") for t in totals], "pickup_location_id int, total_amount double, trip_distance double, _partition_month string")
-    row = rollups.zone_revenue(df).first()
+def test_no_amount_leaves_the_revenue(spark, revenue, totals, want):
+    # Trips of several lengths: gold adds up the revenue of each length.
+    rows = [(1, t, 1.0, ts("2023-05-01 10:00"), ts(f"2023-05-01 10:0{i + 1}"), "2023-05") for i, t in enumerate(totals)]
+    df = spark.createDataFrame(rows, "pickup_location_id int, total_amount double, trip_distance double, pickup_ts timestamp_ntz, dropoff_ts timestamp_ntz, _partition_month string")
+    row = revenue(df).first()
     assert row["total_revenue"] == want
     assert row["avg_revenue"] == want / sum(t is not None for t in totals)
 
