@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.durations import duration_minutes
 from strata.functions.money import beyond_cents, cent_mean, cent_sum, nan_count, round_ratio_half_away, to_cents, with_beyond
+from strata.operators.conform import TRIP_KEY, valid_trip_condition
 
 ZONE_MONTH = ["pickup_location_id", "_partition_month"]
 
@@ -195,29 +196,17 @@ REVENUE_COLUMNS = ["pickup_location_id", "_partition_month", "trip_count", "tota
 DURATION_COLUMNS = ["pickup_location_id", "_partition_month", "trip_count", "p50_minutes", "p75_minutes", "p95_minutes"]
 
 
-def row_accounting(bronze: DataFrame, valid: DataFrame, deduplicated: DataFrame, by: str = "_partition_month") -> DataFrame:
-    """Rows in, valid rows, rows out and share dropped per month.
+def row_accounting(typed_bronze: DataFrame, by: str = "_partition_month") -> DataFrame:
+    """Rows in, valid rows, distinct valid trips (rows out) and share dropped per month.
 
-    The three inputs are counted separately and combined with a union and one
-    small aggregate, so no join is needed. ``pct_dropped`` is 0 for a month with
-    no input rows.
+    Typed bronze rows are counted once per trip key, then per month, so the table
+    is read once and shuffled as one small row of counts per key.
     """
-    zero = F.lit(0).cast("long")
-    one = F.lit(1).cast("long")
-    parts = (
-        bronze.select(by, one.alias("i"), zero.alias("v"), zero.alias("o"))
-        .unionByName(valid.select(by, zero.alias("i"), one.alias("v"), zero.alias("o")))
-        .unionByName(deduplicated.select(by, zero.alias("i"), zero.alias("v"), one.alias("o")))
+    per_trip = typed_bronze.groupBy(*[c for c in TRIP_KEY if c in typed_bronze.columns], by).agg(
+        F.count(F.lit(1)).alias("_rows"), F.count_if(valid_trip_condition()).alias("_valid")
     )
-    counts = parts.groupBy(by).agg(
-        F.sum("i").alias("rows_in"), F.sum("v").alias("rows_valid"), F.sum("o").alias("rows_out")
+    counts = per_trip.groupBy(by).agg(
+        F.sum("_rows").alias("rows_in"), F.sum("_valid").alias("rows_valid"), F.count_if(F.col("_valid") > 0).alias("rows_out")
     )
     dropped = F.col("rows_in") - F.col("rows_out")
-    return counts.select(
-        by,
-        "rows_in",
-        "rows_valid",
-        "rows_out",
-        dropped.alias("rows_dropped"),
-        F.when(F.col("rows_in") > 0, dropped * 100.0 / F.col("rows_in")).otherwise(F.lit(0.0)).alias("pct_dropped"),
-    )
+    return counts.select("*", dropped.alias("rows_dropped"), (dropped * 100.0 / F.col("rows_in")).alias("pct_dropped"))

@@ -60,10 +60,7 @@ def stamp_refine_lineage(
 def silver_row_accounting(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per month: bronze rows, valid rows, rows after deduplication and share dropped."""
     bronze = bronze_all_months(spark, source_dir).select("_partition_month", *conform.SURVIVOR_ORDER, *conform.TRIP_KEY)
-    typed = conform.cast_trip_columns(bronze)
-    valid = conform.filter_valid_trips(typed)
-    deduped = conform.deduplicate_trips(valid, order=conform.SURVIVOR_ORDER)
-    return rollups.row_accounting(bronze, valid, deduped)
+    return rollups.row_accounting(conform.cast_trip_columns(bronze))
 
 
 def trip_duration_minutes(spark: SparkSession, source_dir: str) -> DataFrame:

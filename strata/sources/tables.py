@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -31,6 +32,7 @@ WRITE_LOG = "_write_log"
 LAYOUTS = "_layouts"
 
 _LAYOUT_PROPERTY = "strata.layout"
+_LOG_SCHEMA = "table_name string, operation string, run_id string, partition_months array<string>, rows bigint, committed_at timestamp"
 
 
 class SchemaMismatchError(ValueError):
@@ -75,17 +77,41 @@ def table_exists(spark: SparkSession, warehouse: Warehouse, table: str) -> bool:
     return True
 
 
-def _holds_files(spark: SparkSession, location: str) -> bool:
+def _path(spark: SparkSession, location: str):
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(location)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _holds_files(spark: SparkSession, location: str) -> bool:
+    path, fs = _path(spark, location)
     return fs.exists(path) and any(not s.getPath().getName().startswith(("_SUCCESS", ".", "_temporary")) for s in fs.listStatus(path))
 
 
+def write_note(spark: SparkSession, location: str, text: str) -> None:
+    """Write a short text file from the driver to any storage that the session reaches."""
+    path, fs = _path(spark, location)
+    out = fs.create(path, True)
+    out.write(bytearray(text.encode()))
+    out.close()
+
+
+def read_note(spark: SparkSession, location: str) -> str | None:
+    """The text written by :func:`write_note`, or None if there is none."""
+    path, fs = _path(spark, location)
+    if not fs.exists(path):
+        return None
+    file = fs.open(path)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(file, "UTF-8")
+    finally:
+        file.close()
+
+
 def _stored_layout(spark: SparkSession, warehouse: Warehouse, table: str) -> tuple[T.StructType, dict]:
     """Schema and layout as written when the table was created, or else as the folder shows them."""
-    note = f"{warehouse.root.rstrip('/')}/{LAYOUTS}/{table}"
-    if _holds_files(spark, note):
-        layout = json.loads(spark.read.text(note, wholetext=True).first()[0])
+    note = read_note(spark, f"{warehouse.root.rstrip('/')}/{LAYOUTS}/{table}.json")
+    if note:
+        layout = json.loads(note)
         return T.StructType.fromJson(layout.pop("schema")), layout
     location = warehouse.location(table)
     inside = spark.read.option("recursiveFileLookup", "true").parquet(location).schema
@@ -130,8 +156,7 @@ def _note_layout(
 ) -> None:
     """Keep a new table's schema and layout beside it, for sessions that don't share this catalog."""
     note = json.dumps({"schema": schema.jsonValue(), "partition_by": list(partition_by), "sort_by": list(sort_by)})
-    rows = spark.createDataFrame([(note,)], "layout string").coalesce(1)
-    rows.write.mode("overwrite").text(f"{warehouse.root.rstrip('/')}/{LAYOUTS}/{table}")
+    write_note(spark, f"{warehouse.root.rstrip('/')}/{LAYOUTS}/{table}.json", note)
 
 
 def _refresh(spark: SparkSession, warehouse: Warehouse, table: str, partitioned: bool) -> None:
@@ -171,11 +196,20 @@ def _observed(df: DataFrame, partition_by: Sequence[str]) -> tuple[DataFrame, Ob
     return df.observe(obs, *metrics), obs
 
 
-def _align(df: DataFrame, stored: T.StructType, table: str) -> DataFrame:
-    """Select ``df``'s columns in the stored order, raising on any difference."""
+def _align(df: DataFrame, stored: T.StructType, table: str, add_columns: bool = False) -> DataFrame:
+    """Select ``df``'s columns in the stored order, raising on any difference.
+
+    With ``add_columns`` only a difference in type raises: stored columns that
+    ``df`` lacks are null, and its own further columns are kept.
+    """
     incoming = {f.name: f.dataType for f in df.schema.fields}
     expected = {f.name: f.dataType for f in stored.fields}
-    if set(incoming) != set(expected):
+    if add_columns:
+        lacking = {n: F.lit(None).cast(t) for n, t in expected.items() if n not in incoming}
+        df = df.withColumns(lacking) if lacking else df
+        stored = T.StructType([*stored.fields, *(f for f in df.schema.fields if f.name not in expected)])
+        expected = {n: t for n, t in expected.items() if n in incoming}
+    elif set(incoming) != set(expected):
         missing = sorted(set(expected) - set(incoming))
         extra = sorted(set(incoming) - set(expected))
         raise SchemaMismatchError(f"{table}: columns differ (missing {missing}, unexpected {extra})")
@@ -186,6 +220,26 @@ def _align(df: DataFrame, stored: T.StructType, table: str) -> DataFrame:
     return df.select(*stored.fieldNames())
 
 
+def _add_new_columns(spark: SparkSession, warehouse: Warehouse, table: str, incoming: T.StructType) -> None:
+    """Add columns that only ``incoming`` has to the stored table, each after the column it follows there."""
+    stored = stored_schema(spark, warehouse, table)
+    order, types = stored.fieldNames(), {f.name: f.dataType for f in incoming.fields}
+    new = [n for n in types if n not in order]
+    if not new:
+        return
+    names = incoming.fieldNames()
+    for name in new:
+        before = names[: names.index(name)]
+        order.insert(order.index(before[-1]) + 1 if before else 0, name)
+    columns = ", ".join(f"`{n}` {types[n].simpleString()}" for n in new)
+    spark.sql(f"ALTER TABLE {warehouse.qualified(table)} ADD COLUMNS ({columns})")
+    layout = _layout(spark, warehouse, table) | {"columns": order}
+    props = json.dumps(layout).replace("'", "\\'")
+    spark.sql(f"ALTER TABLE {warehouse.qualified(table)} SET TBLPROPERTIES ('{_LAYOUT_PROPERTY}' = '{props}')")
+    schema = stored_schema(spark, warehouse, table)
+    _note_layout(spark, warehouse, table, schema, layout.get("partition_by", []), layout.get("sort_by", []))
+
+
 def stored_schema(spark: SparkSession, warehouse: Warehouse, table: str) -> T.StructType:
     """The table's columns in the order they were written (partition columns included)."""
     schema = spark.table(warehouse.qualified(table)).schema
@@ -226,15 +280,16 @@ def _log_write(
     got = obs.get
     rows = int(got.get("rows", 0) or 0)
     months = sorted(got.get("partitions") or [])
-    entry = spark.createDataFrame(
-        [(table, operation, run_id, months, rows, dt.datetime.now())],
-        "table_name string, operation string, run_id string, partition_months array<string>, "
-        "rows bigint, committed_at timestamp",
-    )
-    entry.write.mode("append").parquet(warehouse.location(WRITE_LOG))
+    _log(spark, warehouse, table, operation, run_id, months, rows)
     return rows
 
 
+def _log(spark: SparkSession, warehouse: Warehouse, table: str, operation: str, run_id: str | None, months: list[str], rows: int) -> None:
+    now = dt.datetime.now(dt.timezone.utc)
+    entry = {"table_name": table, "operation": operation, "run_id": run_id, "partition_months": months, "rows": rows, "committed_at": now.isoformat()}
+    write_note(spark, f"{warehouse.location(WRITE_LOG)}/{now:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}.json", json.dumps(entry))
+
+
 def _create(
     spark: SparkSession,
     warehouse: Warehouse,
@@ -267,12 +322,15 @@ def append(
     sort_by: Sequence[str] = (),
     run_id: str | None = None,
     rebalance: bool = True,
+    add_columns: bool = False,
 ) -> int:
     """Append rows, creating the table (partitioned, optionally sorted) on first write.
 
     Later appends keep the layout chosen at creation and ignore the layout
     arguments; their columns are matched to the stored ones by name and a type
     difference raises :class:`SchemaMismatchError` before anything is written.
+    With ``add_columns``, columns new to the table are added to it (null in earlier
+    rows) and columns that ``df`` lacks are null; a type difference still raises.
     Nothing is deduplicated. Returns the number of rows written.
     """
     if not table_exists(spark, warehouse, table):
@@ -280,7 +338,9 @@ def append(
     layout = _layout(spark, warehouse, table)
     stored_parts = layout.get("partition_by", list(partition_by))
     stored_sort = layout.get("sort_by", [])
-    aligned = _align(df, stored_schema(spark, warehouse, table), table)
+    aligned = _align(df, stored_schema(spark, warehouse, table), table, add_columns)
+    if add_columns:
+        _add_new_columns(spark, warehouse, table, df.schema)
     observed, obs = _observed(_prepare(aligned, stored_parts, stored_sort, rebalance), stored_parts)
     writer = observed.write.mode("append")
     if stored_parts:
@@ -299,19 +359,22 @@ def overwrite_partitions(
     sort_by: Sequence[str] = (),
     run_id: str | None = None,
     rebalance: bool = True,
+    add_columns: bool = False,
 ) -> int:
     """Replace exactly the partitions present in ``df``; keep every other one.
 
     Creates the table, partitioned, if it is absent. Writing the same rows
     twice leaves the same contents, and a write with no rows changes nothing.
-    Returns the number of rows written.
+    ``add_columns`` works as in :func:`append`. Returns the number of rows written.
     """
     if not table_exists(spark, warehouse, table):
         return _create(spark, warehouse, table, df, partition_by, sort_by, run_id, "create", rebalance)
     layout = _layout(spark, warehouse, table)
     stored_parts = layout.get("partition_by", list(partition_by))
     stored_sort = layout.get("sort_by", [])
-    aligned = _align(df, stored_schema(spark, warehouse, table), table)
+    aligned = _align(df, stored_schema(spark, warehouse, table), table, add_columns)
+    if add_columns:
+        _add_new_columns(spark, warehouse, table, df.schema)
     observed, obs = _observed(_prepare(aligned, stored_parts, stored_sort, rebalance), stored_parts)
     writer = observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     if stored_parts:
@@ -321,6 +384,24 @@ def overwrite_partitions(
     return _log_write(spark, warehouse, table, "overwrite", run_id, obs)
 
 
+def clear_months(spark: SparkSession, warehouse: Warehouse, table: str, months: Sequence[str], run_id: str | None = None) -> None:
+    """Replace whole months of a month-partitioned table with no rows.
+
+    Overwriting partitions touches only those with new rows, so a month that is to
+    end up empty needs this. Months that the table lacks are left alone.
+    """
+    if not months or not table_exists(spark, warehouse, table):
+        return
+    held = {r[0].partition("=")[2] for r in spark.sql(f"SHOW PARTITIONS {warehouse.qualified(table)}").collect()}
+    months = sorted(held & set(months))
+    schema = T.StructType([f for f in stored_schema(spark, warehouse, table).fields if f.name != MONTH_COLUMN])
+    for month in months:
+        spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{warehouse.location(table)}/{MONTH_COLUMN}={month}")
+    if months:
+        spark.catalog.refreshTable(f"{warehouse.namespace}.{table}")
+        _log(spark, warehouse, table, "clear", run_id, months, 0)
+
+
 def replace_table(
     spark: SparkSession,
     warehouse: Warehouse,
@@ -350,14 +431,17 @@ def replace_table(
 
 def write_history(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """Per table: writes logged, rows written, distinct months written, first and last write."""
-    log = spark.read.parquet(warehouse.location(WRITE_LOG))
-    return log.groupBy("table_name").agg(
+    log = spark.read.schema(_LOG_SCHEMA).json(warehouse.location(WRITE_LOG))
+    months = log.select("table_name", F.explode("partition_months").alias("month")).distinct().groupBy("table_name").agg(F.count("month").alias("months_written"))
+    writes = log.groupBy("table_name").agg(
         F.count(F.lit(1)).alias("writes"),
         F.sum("rows").alias("rows_written"),
-        F.size(F.array_distinct(F.flatten(F.collect_list("partition_months")))).cast("long").alias("months_written"),
         F.min("committed_at").alias("first_write_at"),
         F.max("committed_at").alias("last_write_at"),
     )
+    return writes.join(months, "table_name", "left").select(
+        "table_name", "writes", "rows_written", F.coalesce("months_written", F.lit(0).cast("long")).alias("months_written"), "first_write_at", "last_write_at"
+    )
 
 
 def layout_of(spark: SparkSession, warehouse: Warehouse, table: str) -> dict:

@@ -106,10 +106,7 @@ def test_approx_percentiles_within_rank_bound(spark):
 
 def test_row_accounting(spark):
     bronze = frames.bronze(spark).withColumn("_partition_month", F.lit("2024-01"))
-    from strata.operators import conform
-
-    valid = conform.filter_valid_trips(bronze)
-    out = rollups.row_accounting(bronze, valid, conform.deduplicate_trips(valid)).first()
+    out = rollups.row_accounting(bronze).first()
     assert (out["rows_in"], out["rows_valid"], out["rows_out"], out["rows_dropped"]) == (8, 4, 3, 5)
     assert out["pct_dropped"] == 62.5
 
