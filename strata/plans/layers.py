@@ -16,6 +16,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -231,13 +232,8 @@ def backfill_all_months(
 ) -> DataFrame:
     """Rebuild bronze, silver and gold for every delivered month, one pass per layer.
 
-    1. Bronze *replaces* every delivered month (so a redo never doubles it).
-    2. Candidate silver rows of all months are staged once in the shared
-       folder; the seven checks run as one aggregate per month over the staged
-       columns they need.
-    3. Staged rows of passing months replace those months in silver; a month
-       whose gate fails keeps its old silver and gold partitions.
-    4. Gold is aggregated once for the passing months and replaces them.
+    Bronze *replaces* every delivered month, so a redo never doubles it; then
+    :func:`refresh_months` carries them through silver and gold.
 
     Every step replaces exactly the months it covers, so stopping at any point
     and running again, any number of times, leaves the same tables as one
@@ -248,16 +244,49 @@ def backfill_all_months(
     run_id = run_id or new_run_id()
     clock = clock or dt.datetime.now()
     records = raw.read_trip_records(spark, source_dir)
-    well_formed = F.coalesce(valid_month_column("file_month"), F.lit(False))
+    well_formed = valid_month_column("file_month")
     malformed = records.where(~well_formed).groupBy("file_month").agg(F.count(F.lit(1)).alias("bronze_rows"))
-    delivered = records.where(well_formed)
     bronze_rows = conform.to_bronze(
-        delivered, raw.table_path(source_dir, "trip_records"), run_id, F.col("file_month"), clock
+        records.where(well_formed), raw.table_path(source_dir, "trip_records"), run_id, F.col("file_month"), clock
     )
     # Delivered records come ordered by file month, so scan tasks hold one month
     # each and can write their partition without a shuffle.
     tables.overwrite_partitions(spark, warehouse, BRONZE, bronze_rows, run_id=run_id, rebalance=False)
+    refused = malformed.select(
+        F.col("file_month").alias("month"),
+        "bronze_rows",
+        F.lit(False).alias("gate_passed"),
+        *(F.lit(None).cast("long").alias(c) for c in ("silver_rows", "revenue_rows", "duration_rows")),
+        F.array(F.lit("month_label")).alias("failed_checks"),
+    )
+    return refresh_months(spark, warehouse, None, run_id, clock).unionByName(refused)
+
+
+def refresh_months(
+    spark: SparkSession,
+    warehouse: Warehouse,
+    months: Sequence[str] | None = None,
+    run_id: str | None = None,
+    clock: dt.datetime | None = None,
+    clear_failed: bool = False,
+) -> DataFrame:
+    """Promote and publish ``months`` (default: all) again from all their bronze rows, in one pass per layer.
+
+    1. Their candidate silver rows are staged once in the shared folder; the
+       seven checks run as one aggregate per month over the staged columns.
+    2. Staged rows of passing months replace those months in silver.
+    3. Gold is aggregated once for the passing months and replaces them.
+
+    A month whose gate fails keeps its old silver and gold rows, or loses them with
+    ``clear_failed``. Months of ``months`` without bronze rows are left alone. Columns
+    that bronze has gained are added to silver. Returns one row per month that has
+    bronze rows, with its outcome.
+    """
+    run_id = run_id or new_run_id()
+    clock = clock or dt.datetime.now()
     bronze = tables.read_table(spark, warehouse, BRONZE)
+    if months is not None:
+        bronze = bronze.where(F.col(MONTH).isin([validate_month(m) for m in months]))
     bronze_counts = bronze.groupBy(MONTH).agg(F.count(F.lit(1)).alias("bronze_rows"))
 
     candidate = conform.stamp_refine_lineage(conform.to_candidate_silver(bronze), run_id, F.col(MONTH), clock)
@@ -266,7 +295,7 @@ def backfill_all_months(
     candidate.hint("rebalance", MONTH).write.partitionBy(MONTH).parquet(folder)
     try:
         staged = spark.read.schema(candidate.schema).parquet(folder)
-        report = quality.check_report(staged, quality.silver_contract(as_of=clock), by=[MONTH]).persist()
+        report = quality.check_report(staged, quality.silver_contract(as_of=clock), by=[MONTH])
         failed = F.filter(
             F.transform(
                 F.sort_array(F.collect_list(F.struct("position", "check", "passed"))),
@@ -281,7 +310,7 @@ def backfill_all_months(
         # At most one row per month label: a bounded broadcast.
         silver_rows = staged.join(F.broadcast(passing), staged[MONTH] == passing["_passing_month"], "left_semi")
         # Staged rows sit in one folder per month, already rebalanced.
-        tables.overwrite_partitions(spark, warehouse, SILVER, silver_rows, run_id=run_id, rebalance=False)
+        tables.overwrite_partitions(spark, warehouse, SILVER, silver_rows, run_id=run_id, rebalance=False, add_columns=True)
 
         silver = tables.read_table(spark, warehouse, SILVER)
         fresh = silver.join(F.broadcast(passing), silver[MONTH] == passing["_passing_month"], "left_semi")
@@ -303,21 +332,18 @@ def backfill_all_months(
                     F.coalesce("failed_checks", F.array(F.lit(quality.NOT_EMPTY))).alias("failed_checks"),
                 )
             )
-            refused = malformed.select(
-                F.col("file_month").alias("month"),
-                "bronze_rows",
-                F.lit(False).alias("gate_passed"),
-                *(F.lit(None).cast("long").alias(c) for c in ("silver_rows", "revenue_rows", "duration_rows")),
-                F.array(F.lit("month_label")).alias("failed_checks"),
-            )
-            return spark.createDataFrame(result.unionByName(refused).collect(), BACKFILL_SCHEMA)
+            outcomes = result.collect()  # one row per month
         finally:
             gold.unpersist()
             outcome.unpersist()
-            report.unpersist()
     finally:
         # Last: cached outcomes may have to be computed again from the staged rows.
         remove_own_folder(spark, folder)
+    if clear_failed:
+        lost = [r.month for r in outcomes if not r.gate_passed]
+        for table in (SILVER, GOLD_REVENUE, GOLD_DURATIONS):
+            tables.clear_months(spark, warehouse, table, lost, run_id)
+    return spark.createDataFrame(outcomes, BACKFILL_SCHEMA)
 
 
 def resume_publish(spark: SparkSession, warehouse: Warehouse, month: str, run_id: str | None = None) -> DataFrame:

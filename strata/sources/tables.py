@@ -87,6 +87,12 @@ def _holds_files(spark: SparkSession, location: str) -> bool:
     return fs.exists(path) and any(not s.getPath().getName().startswith(("_SUCCESS", ".", "_temporary")) for s in fs.listStatus(path))
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths of the files and folders that match a pattern with ``*``, without scheme and host."""
+    path, fs = _path(spark, pattern)
+    return [s.getPath().toUri().getPath() for s in fs.globStatus(path) or []]
+
+
 def write_note(spark: SparkSession, location: str, text: str) -> None:
     """Write a short text file from the driver to any storage that the session reaches."""
     path, fs = _path(spark, location)
