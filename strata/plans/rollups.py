@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.operators import analytics, models, rollups, sketches
+from strata.operators import analytics, models, progress, rollups, sketches
 from strata.plans import derived
 from strata.plans.derived import silver_all_months
 from strata.sources import raw
@@ -337,6 +337,22 @@ def late_trip_revenue_shift(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.late_trip_revenue_shift(silver_all_months(spark, source_dir))
 
 
+def peak_trips_in_progress(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each date, the most silver trips under way at one moment, and when."""
+    return progress.peak_trips(_trips(spark, source_dir))
+
+
+PEAK_TRIPS_IN_PROGRESS_DUCKDB = _S + """
+, trips AS (SELECT DISTINCT vendor_id, pickup_ts, dropoff_ts, pickup_location_id, dropoff_location_id FROM silver),
+changes AS (
+  SELECT pickup_ts AS moment, 1 AS change FROM trips UNION ALL SELECT dropoff_ts, -1 FROM trips UNION ALL
+  SELECT DISTINCT unnest(generate_series(date_trunc('day', pickup_ts), dropoff_ts, INTERVAL 1 DAY)), 0 FROM trips),
+counts AS (SELECT moment, sum(sum(change)) OVER (ORDER BY moment) AS trips FROM changes GROUP BY moment)
+SELECT CAST(moment AS DATE) AS trip_date, CAST(max(trips) AS BIGINT) AS peak_trips, arg_max(moment, (trips, -epoch_us(moment))) AS peak_at
+FROM counts GROUP BY ALL HAVING max(trips) > 0
+"""
+
+
 def legacy_zone_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Zone revenue of the older text vintage, through the same filter, dedup and gate."""
     from strata.plans.conformed import type_legacy_records

@@ -12,11 +12,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.operators import audits
+from strata.operators import audits, conform
 from strata.plans import derived, layers
-from strata.plans.conformed import latest_file_month
+from strata.plans.conformed import latest_file_month, type_legacy_records
 from strata.plans.derived import bronze_all_months, typed_bronze
-from strata.sources import tables
+from strata.sources import raw, tables
 from strata.sources.scratch import scratch_warehouse
 from strata.sources.tables import Warehouse
 
@@ -113,14 +113,47 @@ def warehouse_write_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return tables.write_history(spark, warehouse)
 
 
+def hold_back_invalid_trips(spark: SparkSession, warehouse: Warehouse, typed: DataFrame, run_id: str | None = None) -> int:
+    """Replace the quarantine of every month in ``typed`` bronze rows; returns the rows held back.
+
+    A month whose rows are all valid, as after a corrected delivery, ends up without any.
+    """
+    held = audits.quarantine_rows(typed)
+    written = tables.overwrite_partitions(spark, warehouse, QUARANTINE, held, run_id=run_id)
+    invalid = F.count_if(~F.coalesce(conform.valid_trip_condition(), F.lit(False)))
+    clean = typed.groupBy(MONTH).agg(invalid.alias("invalid")).where("invalid = 0").collect()  # one row per month
+    tables.clear_months(spark, warehouse, QUARANTINE, [r[0] for r in clean], run_id)
+    return written
+
+
 def quarantine_invalid_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write every row the validity filter drops, with its reasons, to a month-partitioned table."""
     warehouse = scratch_warehouse(spark, "quarantine")
-    held = audits.quarantine_rows(typed_bronze(spark, source_dir))
-    tables.overwrite_partitions(spark, warehouse, QUARANTINE, held, run_id="quarantine")
+    hold_back_invalid_trips(spark, warehouse, typed_bronze(spark, source_dir), run_id="quarantine")
     return tables.read_table(spark, warehouse, QUARANTINE)
 
 
+# Trips of all vintages in one table: names and types that both can hold.
+_ALL_VINTAGES = (
+    "vendor_id", "pickup_ts", "dropoff_ts", "pickup_location_id", "dropoff_location_id", "passenger_count", "trip_distance",
+    "payment_type", "fare_amount", "total_amount", "rate_code_id", "store_and_fwd_flag", "extra", "mta_tax", "tip_amount",
+    "tolls_amount", "improvement_surcharge", "congestion_surcharge", "airport_fee", MONTH,
+)
+
+
+def all_vintages_silver(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One silver table of the older text files and the current files, gated month by month.
+
+    Columns that the older files lack are null in their rows.
+    """
+    warehouse = scratch_warehouse(spark, "vintages")
+    legacy = type_legacy_records(raw.read_legacy_trip_records(spark, source_dir))
+    zones = {c: F.col(c).cast("long") for c in ("pickup_location_id", "dropoff_location_id")}
+    typed = typed_bronze(spark, source_dir).withColumns(zones).unionByName(legacy, allowMissingColumns=True).select(*_ALL_VINTAGES)
+    tables.overwrite_partitions(spark, warehouse, layers.SILVER, derived.silver_from_typed(typed), run_id="vintages")
+    return tables.read_table(spark, warehouse, layers.SILVER)
+
+
 # DuckDB reference SQL over the delivered tables, registered as views by name.
 CREATE_MONTH_PARTITIONED_TABLE_DUCKDB = """
 SELECT file_month AS _partition_month, count(*) AS rows FROM trip_records GROUP BY ALL
