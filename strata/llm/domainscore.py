@@ -9,7 +9,8 @@ document is in the target.
 
 The table of pairs grows with the corpus, so it is never sent to every task.
 Documents are scored in blocks of bounded size, and each block gets the counts of
-the pairs that occur in it.
+the pairs that occur in it. A pair that occurs once in all texts is not sent: without
+the document's own count nothing is left of it.
 """
 
 from __future__ import annotations
@@ -24,10 +25,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.bytepairs import byte_pair_encoding
+from strata.llm.bytepairs import encode as encode_text
 from strata.llm.texts import groups, read_table, stored, vocabulary
+from strata.operators.joins import broadcast_if_small
 
 #: Token ids that a block of documents holds, about.
-BLOCK_IDS = 4_000_000
+BLOCK_IDS = 8_000_000
 #: Stands before the first token of a text; no vocabulary used here has this id.
 START = (1 << 16) - 1
 #: How many observations the chance of a token by itself counts for, beside those after its predecessor.
@@ -41,7 +44,7 @@ def _blocks(docs: DataFrame, ranks_file: str) -> DataFrame:
         encoding, held = byte_pair_encoding(ranks_file), 0
         first = TaskContext.get().partitionId() << 32
         for rows, texts in groups(batches):
-            ids = [np.array(encoding.encode_ordinary(text), "<u2") for text in texts]
+            ids = [np.array(encode_text(encoding, text, special=False), "<u2") for text in texts]
             block = first + held // BLOCK_IDS
             held += sum(map(len, ids))
             columns = [pa.array([block] * len(ids), pa.int64()), rows.column("doc_id"), pa.array([x.tobytes() for x in ids], pa.binary())]
@@ -106,7 +109,8 @@ def score_documents(docs: DataFrame, target_ids: DataFrame, ranks_file: str | No
     """
     tokens = stored(_blocks(docs, ranks_file or vocabulary("byte_bpe_50k.tiktoken")), "tokens")
     in_blocks = stored(_pair_counts(tokens), "pairs")
-    target_ids = target_ids.select("doc_id").distinct()
+    # Without a broadcast, choosing the target's documents would shuffle all tokens.
+    target_ids = broadcast_if_small(stored(target_ids.select("doc_id").distinct(), "target"))
     chosen = _pair_counts(tokens.join(target_ids, "doc_id", "left_semi"))
     either = in_blocks.select("pair", F.col("n").alias("background"), F.lit(0).cast("long").alias("target"))
     either = either.union(chosen.select("pair", F.lit(0).cast("long"), "n"))
@@ -118,7 +122,8 @@ def score_documents(docs: DataFrame, target_ids: DataFrame, ranks_file: str | No
     def score(docs: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
         in_target = set(model.loc[model["target"] < 0, "pair"])
         model = model[model["target"] >= 0].sort_values("pair")
-        known, counts = model["pair"].to_numpy(), model[["target", "background"]].to_numpy(np.float64).T
+        known = np.r_[model["pair"].to_numpy(np.int64), np.iinfo(np.int64).max]
+        counts = np.c_[model[["target", "background"]].to_numpy(np.float64).T, [0, 0]]
         rows = []
         for doc_id, ids in zip(docs["doc_id"], docs["ids"], strict=True):
             ids = np.frombuffer(ids, "<u2")
@@ -128,14 +133,16 @@ def score_documents(docs: DataFrame, target_ids: DataFrame, ranks_file: str | No
             pairs, own = _pairs(ids), np.array([[doc_id in in_target], [True]])
             before = pairs >> 16
             chance = (alone[:, ids] + 1 - own * _times(ids)) / (total - own * len(ids))
-            seen = counts[:, np.searchsorted(known, pairs)] - own * _times(pairs)
+            at = np.searchsorted(known, pairs)
+            seen = np.where(known[at] == pairs, counts[:, at] - own * _times(pairs), 0)
             losses = -np.log((seen + PRIOR * chance) / (after[:, before] - own * _times(before) + PRIOR))
             target, background = losses.mean(axis=1)
             rows.append((doc_id, len(ids), target, background, target - background))
         found = pd.DataFrame(rows, columns=[c.split()[0] for c in columns.split(", ")])
         return found.astype({"doc_id": "Int64"})
 
-    needed = in_blocks.select("block", "pair").distinct().join(model, "pair").select("block", "pair", "target", "background")
+    # A pair may come twice for a block, with the same counts.
+    needed = in_blocks.select("block", "pair").join(model.where("background > 1"), "pair").select("block", "pair", "target", "background")
     # A negative count marks the id of a document in the target.
     members = tokens.select("block", "doc_id").join(target_ids, "doc_id", "left_semi")
     needed = needed.union(members.select("block", "doc_id", F.lit(-1).cast("long"), F.lit(0).cast("long")))

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.bytepairs import byte_pair_encoding
+from strata.llm.bytepairs import encode as encode_text
 from strata.llm.cuttingstock import patterns
 from strata.llm.texts import groups, read_table, stored, vocabulary
 
@@ -38,7 +39,7 @@ def tokenize(docs: DataFrame, ranks_file: str, end_id: int) -> DataFrame:
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = byte_pair_encoding(ranks_file)
         for rows, texts in groups(batches):
-            ids = [np.array([*encoding.encode_ordinary(text), end_id], "<u2").tobytes() for text in texts]
+            ids = [np.array([*encode_text(encoding, text), end_id], "<u2").tobytes() for text in texts]
             yield pa.record_batch([rows.column("doc_id"), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
 
     return docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, ids binary")

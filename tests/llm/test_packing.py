@@ -12,9 +12,12 @@ from strata.llm import cuttingstock, packing
 from strata.llm.texts import read_table
 
 
+#: Made up: white space that overflows the splitting pattern, before a word, a mark and the end.
+LONG_SPACES = ["a" + " " * 120_000 + "b", "a\n" + "\n \u3000" * 50_000 + "<|endoftext|>" + " " * 100_000, "\t" * 100_001 + "\x1cx", "a <|endoftext|> b"]
+
+
 def encoder():
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     return lambda text: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
 
 
@@ -37,7 +40,7 @@ def check_sequences(rows, size=1024):
 
 def test_odd_texts(spark, documents, odd_texts):
     encode = encoder()
-    docs = documents([*odd_texts, (None, "no id"), " " * 3000 + "x", "\n\n\t " * 500])
+    docs = documents([*odd_texts, (None, "no id"), " " * 3000 + "x", "\n\n\t " * 500, *LONG_SPACES])
     rows = packing.packed_sequences(docs.withColumn("ids", docs.doc_id)).collect()
     assert check_sequences([(r.sequence_id, r.offset, len(r.ids) // 4) for r in rows]) == 0
     for doc in docs.collect():
@@ -78,3 +81,8 @@ def test_patterns_place_all_pieces_in_few_sequences(counts):
 
 def test_empty_table(spark, documents):
     assert packing.packed_sequences(documents([])).count() == 0
+
+
+def test_a_million_spaces(spark, documents):
+    rows = packing.packed_sequences(documents([" " * 1_000_000 + "x", "\n" * 1_000_000])).collect()
+    assert check_sequences([(r.sequence_id, r.offset, len(r.ids) // 4) for r in rows]) == 0 and {r.doc_id for r in rows} == {0, 1}
