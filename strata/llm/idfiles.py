@@ -21,6 +21,8 @@ import uuid
 import zlib
 from array import array
 from collections.abc import Iterable, Iterator
+from itertools import compress
+from operator import not_
 
 import numpy as np
 import pyarrow as pa
@@ -45,60 +47,72 @@ _MAGIC = b"IDS1"
 KEPT_WORDS = 800_000
 
 
-class _WordEncoder:
-    """Encodes words with a lower-case byte-pair tokenizer that drops white space.
+class _TextEncoder:
+    """Encodes texts with a lower-case byte-pair tokenizer that drops white space.
 
-    The tokenizer's normalizer and splitter take most of its time. Words of plain
-    Latin characters are lowered and split here, and only parts that are new go to
-    its byte-pair model; all other words go to the tokenizer as they are.
+    The tokenizer's normalizer and splitter take most of its time. Texts of plain
+    Latin characters are lowered and split here, and only parts that are new go to its
+    byte-pair model. Other texts are split at spaces, and each new word goes to the
+    tokenizer unless it is plain.
     """
 
-    plain = re.compile("[!-~À-ÿ]*")
-    parts = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-9]+")
+    plain = re.compile("[\t\n\r -~À-ÿ]*")
+    parts = re.compile("[a-zß-öø-ÿ]+|[0-9]|'(?:s|t|re|ve|m|ll|d)|[^a-zß-öø-ÿ0-9\\s]+")
 
     def __init__(self, tokenizer_file: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
+        #: Special tokens in a text get their own ids, which the tokenizer finds before it lowers or splits anything.
+        self.special = re.compile("|".join(re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()) or "(?!)")
         # Byte-level vocabularies write printable bytes as themselves, the others from U+0100 on.
         printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
         others = [b for b in range(256) if b not in printable]
         self.written = {b: 0x100 + i for i, b in enumerate(others)}
-        self.table = WordTable(self._part_ids, KEPT_WORDS)
+        self.known_parts = WordTable(self._part_ids, KEPT_WORDS)
+        self.known_words = WordTable(self._word_ids, KEPT_WORDS)
 
     def _part_ids(self, parts: list[str]) -> list[bytes]:
         written = (p if p.isascii() else p.encode().decode("latin-1").translate(self.written) for p in parts)
         return [array("I", [token.id for token in self.model.tokenize(p)]).tobytes() for p in written]
 
-    def _whole(self, words: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch(words, add_special_tokens=False)
-        return [array("I", encoding.ids).tobytes() for encoding in found]
+    def _is_plain(self, text: str) -> bool:
+        return self.plain.fullmatch(text) is not None and not self.special.search(text)
 
-    def __call__(self, words: list[str]) -> list[bytes]:
-        if self.plain.fullmatch("".join(words)):
-            return self.table.ids(list(map(self.parts.findall, map(str.lower, words))))
-        plain = [word for word in words if self.plain.fullmatch(word)]
-        others = list(set(words).difference(plain))
-        ids = dict(zip([*plain, *others], [*self(plain), *self._whole(others)], strict=True))
-        return [ids[word] for word in words]
+    def _word_ids(self, words: list[str]) -> list[bytes]:
+        plain = list(map(self._is_plain, words))
+        split = [self.parts.findall(word.lower()) for word in compress(words, plain)]
+        others = list(compress(words, map(not_, plain)))
+        found = self.tokenizer.encode_batch(others, add_special_tokens=False)
+        return _merged(plain, self.known_parts.ids_of_few(split), [array("I", encoding.ids).tobytes() for encoding in found])
+
+    def __call__(self, texts: list[str]) -> list[bytes]:
+        plain = list(map(self._is_plain, texts))
+        split = [self.parts.findall(text.lower()) for text in compress(texts, plain)]
+        others = [text.replace("\n", " ").split(" ") for text in compress(texts, map(not_, plain))]
+        return _merged(plain, self.known_parts.ids(split), self.known_words.ids(others))
+
+
+def _merged(first: list[bool], ones: list[bytes], others: list[bytes]) -> list[bytes]:
+    """The items of two lists in their common order; ``first`` says which list is next."""
+    lists = iter(others), iter(ones)
+    return [next(lists[i]) for i in first]
 
 
 @functools.lru_cache(maxsize=1)
-def _word_ids(tokenizer_file: str) -> WordTable:
-    """The worker's table of encoded words, kept from task to task."""
-    return WordTable(_WordEncoder(tokenizer_file), KEPT_WORDS)
+def _text_encoder(tokenizer_file: str) -> _TextEncoder:
+    """The worker's encoder with its tables, kept from task to task."""
+    return _TextEncoder(tokenizer_file)
 
 
 def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
     """``doc_id`` and ``ids`` (packed unsigned 16-bit integers) of every text, the end id last."""
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = _word_ids(tokenizer_file)
+        encoder = _text_encoder(tokenizer_file)
         end = np.array([end_id], "<u2").tobytes()
         for rows, texts in groups(batches):
-            found = table.ids([text.replace("\n", " ").split(" ") for text in texts])
-            packed = [np.frombuffer(ids, "<u4").astype("<u2").tobytes() + end for ids in found]
+            packed = [np.frombuffer(ids, "<u4").astype("<u2").tobytes() + end for ids in encoder(texts)]
             yield pa.record_batch([rows.column("doc_id"), pa.array(packed, pa.binary())], names=["doc_id", "ids"])
 
     if Tokenizer.from_file(tokenizer_file).get_vocab_size() > 1 << 16:

@@ -21,7 +21,6 @@ def tokenizer_file():
 
 def encoder(tokenizer_file):
     tokenizer = Tokenizer.from_file(tokenizer_file)
-    tokenizer.encode_special_tokens = True
     return lambda text: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
 
 

@@ -45,7 +45,7 @@ def test_table_is_bounded_and_forgets_without_changing_results():
     table = WordTable(encode, max_words=3)
     assert table.ids([["a", "b", "a"], []]) == [b"aba", b""]
     assert table.ids([["b", "c"], ["d", "y" * 100]]) == [b"bc", b"d" + b"y" * 100]
-    assert len(table) <= 3 and calls == [2, 4]
+    assert len(table) <= 3 and calls == [2, 3]
 
 
 def test_digests_of_a_whole_table(spark, sf001, model):
