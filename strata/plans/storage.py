@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.operators import audits, conform
+from strata.operators import audits, conform, drift
 from strata.plans import derived, layers
 from strata.plans.conformed import latest_file_month, type_legacy_records
 from strata.plans.derived import bronze_all_months, typed_bronze
@@ -133,6 +133,16 @@ def quarantine_invalid_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     return tables.read_table(spark, warehouse, QUARANTINE)
 
 
+MONTH_SUMMARIES = "yellow_trips_month_summaries"
+
+
+def month_drift_check(spark: SparkSession, source_dir: str, limit: float = 0.05) -> DataFrame:
+    """Store a summary of each monthly file, then flag months distributed unlike the one before."""
+    warehouse = scratch_warehouse(spark, "drift")
+    tables.overwrite_partitions(spark, warehouse, MONTH_SUMMARIES, drift.month_summaries(typed_bronze(spark, source_dir)), run_id="drift")
+    return drift.month_drift(tables.read_table(spark, warehouse, MONTH_SUMMARIES), limit)
+
+
 # Trips of all vintages in one table: names and types that both can hold.
 _ALL_VINTAGES = (
     "vendor_id", "pickup_ts", "dropoff_ts", "pickup_location_id", "dropoff_location_id", "passenger_count", "trip_distance",
