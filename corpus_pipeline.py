@@ -9,6 +9,10 @@ lost executor never costs more than the stage at work:
 4. personal data: replaced by its kind
 5. packing: token ids in sequences of 1,024
 
+All but the last return the columns they get, further ones unchanged whatever their
+names. Null texts count as empty; repeated rows count as often as they occur, until
+the third stage keeps one row of each group. An empty table gives an empty result.
+
 ``run(spark, source_dir)`` applies them to the ``documents`` table of a folder.
 """
 
@@ -17,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.llm import divergence, linededup, packing, personal, simhash
-from strata.llm.texts import read_table, stored
+from strata.llm.texts import on_own_columns, read_table, stored
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -27,7 +31,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, source_dir: str) -> Data
 
 def line_dedup(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """All documents, without the lines that others repeat."""
-    return linededup.without_repeated_lines(docs).select(docs.columns)
+    return on_own_columns(docs, ("doc_id", "text"), linededup.without_repeated_lines)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

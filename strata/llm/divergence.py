@@ -298,7 +298,10 @@ def judge_documents(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
 
 
 def good_documents(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
-    """The rows of ``docs`` that ``judge_documents`` keeps, unchanged."""
+    """The rows of ``docs`` that ``judge_documents`` keeps, unchanged, with any further columns.
+
+    Null texts are empty and go; repeated rows get the same verdict.
+    """
     references = language_references(docs)
 
     def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.texts import read_table
+from strata.llm.texts import on_own_columns, read_table
 
 #: Words that name a secret when they stand before it.
 GAZETTEER = ("password", "passwd", "pwd", "token", "secret", "key", "apikey", "api_key", "auth", "credential")
@@ -202,8 +202,13 @@ def find_personal_data(docs: DataFrame, weights: list[float] | None = None) -> D
 def mask_personal_data(docs: DataFrame) -> DataFrame:
     """``docs`` with each piece of personal data in ``text`` replaced by its kind, as in ``<email>``.
 
-    Where finds overlap, the first one's kind stands for all. Null texts stay null.
+    Where finds overlap, the first one's kind stands for all. Null texts stay null,
+    repeated rows stay, and further columns are unchanged.
     """
+    return on_own_columns(docs, ("doc_id", "text"), _masked)
+
+
+def _masked(docs: DataFrame) -> DataFrame:
     found = find_personal_data(docs).withColumn("personal", F.expr("array_sort(transform(personal, m -> struct(m.start, m.end, m.kind)))"))
     masked = """
         aggregate(personal, struct(0 as at, cast(array() as array<string>) as parts),

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.components import smallest_reachable
-from strata.llm.texts import groups, read_table, stored
+from strata.llm.texts import groups, on_own_columns, read_table, stored
 
 SEED = 42
 HALF_BITS = 32
@@ -148,7 +148,13 @@ def without_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: i
     """One document of each group that ``near_duplicates`` finds: the one with the smallest ``doc_id``.
 
     Of repeated ids one row stays; a row without an id stays only if its group has no other.
+    Null texts count as texts without words, which are all alike. Rows that stay are
+    unchanged, with any further columns.
     """
+    return on_own_columns(docs, ("doc_id", "text"), lambda docs: _first_of_each(docs, shingle_words, max_bits))
+
+
+def _first_of_each(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
     rows = docs.withColumns({"_row": F.monotonically_increasing_id()})
     rows = stored(fingerprints(rows, shingle_words, tuple(rows.columns), "_print"), "documents")
     prints = rows.select(F.col("_print").alias("fingerprint"), F.struct(F.isnull("doc_id"), "doc_id", "_row").alias("first"))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +34,15 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def on_own_columns(docs: DataFrame, own: Sequence[str], change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``change(docs)`` with the columns of ``docs``, whatever names ``change`` uses inside.
+
+    Columns other than ``own`` have neutral names meanwhile, so none is replaced or in the way.
+    """
+    meanwhile = [c if c in own else f"column{i}" for i, c in enumerate(docs.columns)]
+    return change(docs.toDF(*meanwhile)).select(*meanwhile).toDF(*docs.columns)
+
+
 def groups(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[tuple[pa.RecordBatch, list[str]]]:
     """Slices of the batches with their texts (null as empty), each of a bounded size."""
     for batch in batches:

@@ -28,3 +28,13 @@ def test_odd_and_empty_tables(spark, documents, odd_texts):
             rows = result.collect()
             assert bool(rows) <= bool(texts)
         assert corpus_pipeline.near_dedup(spark, docs, "").select("doc_id").distinct().count() == corpus_pipeline.near_dedup(spark, docs, "").count()
+
+
+def test_further_columns_are_never_touched(spark, documents):
+    names = ["_row", "_print", "_of", "personal", "_email", "_secret", "n_lines", "n_dropped", "lost", "of", "column1", "ids"]
+    line = "a line of text that three documents hold"
+    texts = [f"{line}\n{word} alone here, write to a@b.de now" for word in ("one or two", "three and four", "five with six", "seven")]
+    docs = documents(texts).selectExpr("*", *(f"concat('{name}', doc_id) as {name}" for name in names))
+    for _, stage in corpus_pipeline.STAGES[1:-1]:
+        rows = stage(spark, docs, "").collect()
+        assert rows and all(r[name] == f"{name}{r.doc_id}" for r in rows for name in names)
