@@ -33,7 +33,9 @@ def encode(encoding: tiktoken.Encoding, text: str, special: bool = True) -> list
     """
 
     def plain(part: str) -> list[int]:
-        return encoding.encode(part, allowed_special="all") if special else encoding.encode_ordinary(part)
+        if special and END_OF_TEXT in part:
+            return encoding.encode(part, allowed_special="all")
+        return encoding.encode_ordinary(part)
 
     if len(text) < _LONG:
         return plain(text)
