@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.operators import audits, conform, drift
+from strata.operators import audits, conform, drift, filelayout
 from strata.plans import derived, layers
 from strata.plans.conformed import latest_file_month, type_legacy_records
 from strata.plans.derived import bronze_all_months, typed_bronze
@@ -143,6 +143,18 @@ def month_drift_check(spark: SparkSession, source_dir: str, limit: float = 0.05)
     return drift.month_drift(tables.read_table(spark, warehouse, MONTH_SUMMARIES), limit)
 
 
+BY_ZONE_AND_DAY = "yellow_trips_by_zone_and_day"
+
+
+def zone_time_layout(spark: SparkSession, source_dir: str, files: int = 16) -> DataFrame:
+    """Silver of every month stored for reads of a zone or a day, and how many files such reads open."""
+    warehouse = scratch_warehouse(spark, "layout")
+    tables.overwrite_partitions(spark, warehouse, layers.SILVER, derived.silver_all_months(spark, source_dir), run_id="layout")
+    laid_out = filelayout.by_zone_and_day(tables.read_table(spark, warehouse, layers.SILVER), files)
+    tables.overwrite_partitions(spark, warehouse, BY_ZONE_AND_DAY, laid_out, run_id="layout", rebalance=False)
+    return filelayout.files_opened(tables.read_table(spark, warehouse, BY_ZONE_AND_DAY))
+
+
 # Trips of all vintages in one table: names and types that both can hold.
 _ALL_VINTAGES = (
     "vendor_id", "pickup_ts", "dropoff_ts", "pickup_location_id", "dropoff_location_id", "passenger_count", "trip_distance",
