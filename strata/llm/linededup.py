@@ -15,7 +15,7 @@ Keys are told apart by 128-bit digests.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from hashlib import blake2b
 
 import numpy as np
@@ -29,8 +29,10 @@ from strata.llm.texts import groups, read_table, stored
 
 SPACE = " \t\n\r\v\f"
 KEY = ["high", "low"]
-#: Lines checked against one filter in one call, for a shard that holds a third of all lines.
+#: Lines checked against one filter in one call; a shard with more of them is checked by several tasks.
 PROBED_LINES = 1_500_000
+#: Repeated keys that one filter holds before the index gets more shards.
+SHARD_KEYS = 250_000
 
 
 def line_digest(line: str, least_chars: int) -> bytes | None:
@@ -71,7 +73,7 @@ class LineIndex:
     def empty(cls, spark: SparkSession, least_docs: int = 3, least_chars: int = 20, shards: int = 16) -> LineIndex:
         """An index of no documents; keys of ``least_chars`` in ``least_docs`` documents are repeated.
 
-        Give it a shard for each million repeated keys that it shall hold.
+        It starts with so many shards and gets more as the number of repeated keys grows.
         """
         return cls(
             spark.createDataFrame([], "high long, low long, doc_id long"),
@@ -100,13 +102,18 @@ class LineIndex:
             .agg(F.count("*").alias("n_docs"), F.max("doc_id").alias("keeper"))
         )
         counts = stored(self.counts.join(touched, KEY, "left_anti").unionByName(fresh), "counts")
-        return LineIndex(references, counts, self._filters(counts), self.least_docs, self.least_chars, self.shards)
+        needed = 1 + counts.where(F.col("n_docs") >= self.least_docs).count() // SHARD_KEYS
+        if needed <= self.shards:
+            return replace(self, references=references, counts=counts, filters=self._filters(counts))
+        # Twice as many as needed, so that a growing index is seldom filled anew.
+        fresh = replace(LineIndex.empty(counts.sparkSession, self.least_docs, self.least_chars, 2 * needed), references=references)
+        return replace(fresh, counts=counts, filters=fresh._filters(counts))
 
     def _shard(self) -> F.Column:
         return F.pmod("high", F.lit(self.shards)).cast("int").alias("shard")
 
     def _filters(self, counts: DataFrame) -> DataFrame:
-        """The filters after keys became repeated or ceased to be."""
+        """The filters after keys became repeated or ceased to be, ``counts`` being the new counts."""
         repeated = F.col("n_docs") >= self.least_docs
         now = counts.where(repeated).select(*KEY, F.lit(1).alias("change"))
         before = self.counts.where(repeated).select(*KEY, F.lit(-1).alias("change"))
@@ -125,9 +132,11 @@ class LineIndex:
 
     def maybe_repeated(self, references: DataFrame) -> DataFrame:
         """The references that the filters let pass: all to repeated keys, and a few others."""
-        salts = 1 + references.count() // PROBED_LINES
-        lines = references.select(*KEY, "doc_id", self._shard(), F.pmod(F.xxhash64("doc_id"), F.lit(salts)).alias("salt"))
-        filters = self.filters.withColumn("salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))))
+        lines = references.select(*KEY, "doc_id", self._shard())
+        # One row per shard: how many tasks share its lines, each with a copy of the filter.
+        tasks = F.broadcast(lines.groupBy("shard").agg((1 + F.floor(F.count("*") / PROBED_LINES)).alias("tasks")))
+        lines = lines.join(tasks, "shard").withColumn("salt", F.pmod(F.xxhash64("doc_id"), "tasks")).drop("tasks")
+        filters = self.filters.join(tasks, "shard").withColumn("salt", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tasks") - 1))).drop("tasks")
 
         def probe(lines: pd.DataFrame, filters: pd.DataFrame) -> pd.DataFrame:
             if not len(filters):

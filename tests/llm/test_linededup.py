@@ -64,6 +64,19 @@ def test_deletions_reverse_insertions(spark, documents):
     assert back.maybe_repeated(back.references).count() == 0
 
 
+def test_index_gets_more_shards_as_it_grows(spark, documents, monkeypatch):
+    monkeypatch.setattr(linededup, "SHARD_KEYS", 10)
+    monkeypatch.setattr(linededup, "PROBED_LINES", 7)
+    # Made-up lines, each in three documents.
+    texts = [(d, "\n".join(f"line number {n} of a long list" for n in range(d % 3, 90, 1 + d // 3))) for d in range(6)]
+    index = linededup.LineIndex.empty(spark, shards=2).add(documents(texts[:3]))
+    grown = index.add(documents(texts[3:]))
+    assert index.shards > 2 and grown.shards >= grown.filters.count() > 2
+    assert rows(grown.deduplicate(documents(texts))) == plain(texts)
+    back = grown.remove(documents([(d, None) for d in (3, 4, 5)]))
+    assert rows(back.deduplicate(documents(texts[:3]))) == plain(texts[:3])
+
+
 def test_empty_table(spark, documents):
     assert linededup.without_repeated_lines(documents([])).count() == 0
 
