@@ -25,8 +25,9 @@ def withdraw_run(spark: SparkSession, warehouse: Warehouse, run_id: str, clock:
 
     The remaining rows of these months pass the gate again. Where they fail, or none are
     left, the month loses its silver and gold rows. Other months are not touched, and a
-    second withdrawal finds nothing to do. If one is stopped part-way, the next takes up
-    all of its months.
+    second withdrawal finds nothing to do. If one is stopped after bronze was written, the
+    next takes up all of its months. A stop while bronze is being written can leave a
+    month short of rows; their copy is then still in the staging folder.
 
     Returns a row per reached month: ``removed_rows``, and the trips and revenue of its
     gold rows before and after (null where it has none).
