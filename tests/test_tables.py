@@ -78,3 +78,14 @@ def test_write_log_records_every_write(spark):
     tables.overwrite_partitions(spark, wh, "t", _rows(spark, "2024-01", 3), run_id="b")
     hist = tables.write_history(spark, wh).first()
     assert hist["writes"] == 2 and hist["rows_written"] == 5
+
+
+def test_writing_many_months_sorts_no_rows(spark):
+    before = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None)
+    rows = spark.range(1000).withColumn("_partition_month", F.concat(F.lit("2024-"), F.lpad((F.col("id") % 12 + 1).cast("string"), 2, "0")))
+    with tables.unsorted_writes(spark):
+        assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == str(tables.OPEN_PARTITIONS)
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) == before
+    warehouse = Warehouse(root=tempfile.mkdtemp(prefix="wh-"), namespace=f"t_{uuid.uuid4().hex[:8]}")
+    assert tables.append(spark, warehouse, "many", rows, rebalance=False) == 1000
+    assert tables.read_table(spark, warehouse, "many").groupBy("_partition_month").count().count() == 12
