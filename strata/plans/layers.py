@@ -262,6 +262,26 @@ def backfill_all_months(
     return refresh_months(spark, warehouse, None, run_id, clock).unionByName(refused)
 
 
+#: Most repeated trips whose hashes are sent to every task; with more, all rows are shuffled instead.
+MAX_REPEATED = 20_000_000
+
+
+def _distinct_valid_trips(bronze: DataFrame, folder: str) -> DataFrame:
+    """The rows of :func:`conform.to_candidate_silver`, cheap to read more than once.
+
+    Most trips are delivered once, and their rows are taken from bronze as they are.
+    The survivors among the others are kept in ``folder`` until it is removed.
+    """
+    spark, valid = bronze.sparkSession, conform.filter_valid_trips(conform.cast_trip_columns(bronze))
+    conform.repeated_keys(valid).write.parquet(f"{folder}/repeated")
+    repeated = spark.read.schema("group int, hashes array<int>").parquet(f"{folder}/repeated")
+    count = repeated.agg(F.sum(F.size("hashes"))).first()[0] or 0
+    once, again = conform.split_repeated(valid, repeated) if count <= MAX_REPEATED else (None, valid)
+    conform.deduplicate_trips(again).write.parquet(f"{folder}/survivors")
+    survivors = spark.read.schema(valid.schema).parquet(f"{folder}/survivors")
+    return survivors if once is None else once.unionByName(survivors)
+
+
 def refresh_months(
     spark: SparkSession,
     warehouse: Warehouse,
@@ -272,9 +292,9 @@ def refresh_months(
 ) -> DataFrame:
     """Promote and publish ``months`` (default: all) again from all their bronze rows, in one pass per layer.
 
-    1. Their candidate silver rows are staged once in the shared folder; the
-       seven checks run as one aggregate per month over the staged columns.
-    2. Staged rows of passing months replace those months in silver.
+    1. The seven checks run as one aggregate per month over the candidate silver
+       rows. Only trips that occur more than once are shuffled and staged for it.
+    2. Candidate rows of passing months replace those months in silver.
     3. Gold is aggregated once for the passing months and replaces them.
 
     A month whose gate fails keeps its old silver and gold rows, or loses them with
@@ -289,13 +309,10 @@ def refresh_months(
         bronze = bronze.where(F.col(MONTH).isin([validate_month(m) for m in months]))
     bronze_counts = bronze.groupBy(MONTH).agg(F.count(F.lit(1)).alias("bronze_rows"))
 
-    candidate = conform.stamp_refine_lineage(conform.to_candidate_silver(bronze), run_id, F.col(MONTH), clock)
     folder = fresh_folder(spark, "staging")
-    # Rebalance by month: each month's rows go to few files, a hot month is split.
-    candidate.hint("rebalance", MONTH).write.partitionBy(MONTH).parquet(folder)
     try:
-        staged = spark.read.schema(candidate.schema).parquet(folder)
-        report = quality.check_report(staged, quality.silver_contract(as_of=clock), by=[MONTH])
+        candidate = conform.stamp_refine_lineage(_distinct_valid_trips(bronze, folder), run_id, F.col(MONTH), clock)
+        report = quality.check_report(candidate, quality.silver_contract(as_of=clock), by=[MONTH])
         failed = F.filter(
             F.transform(
                 F.sort_array(F.collect_list(F.struct("position", "check", "passed"))),
@@ -308,8 +325,8 @@ def refresh_months(
         ).persist()
         passing = outcome.where("gate_passed").select(F.col(MONTH).alias("_passing_month"))
         # At most one row per month label: a bounded broadcast.
-        silver_rows = staged.join(F.broadcast(passing), staged[MONTH] == passing["_passing_month"], "left_semi")
-        # Staged rows sit in one folder per month, already rebalanced.
+        silver_rows = candidate.join(F.broadcast(passing), candidate[MONTH] == passing["_passing_month"], "left_semi")
+        # Bronze keeps each month in files of its own, so its scan tasks hold few months.
         tables.overwrite_partitions(spark, warehouse, SILVER, silver_rows, run_id=run_id, rebalance=False, add_columns=True)
 
         silver = tables.read_table(spark, warehouse, SILVER)
@@ -337,7 +354,7 @@ def refresh_months(
             gold.unpersist()
             outcome.unpersist()
     finally:
-        # Last: cached outcomes may have to be computed again from the staged rows.
+        # Last: cached outcomes may have to be computed again from the staged survivors.
         remove_own_folder(spark, folder)
     if clear_failed:
         lost = [r.month for r in outcomes if not r.gate_passed]

@@ -6,9 +6,12 @@ import tempfile
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
+import frames
 from clock import ts
 from strata.functions.names import InvalidMonthError
+from strata.operators import conform
 from strata.operators.quality import ChecksFailed
 from strata.plans import layers
 from strata.sources import raw, tables
@@ -122,3 +125,20 @@ def test_write_log_after_backfill(spark):
     hist = {r["table_name"]: r for r in tables.write_history(spark, wh).collect()}
     assert hist[layers.BRONZE]["rows_written"] == len(GOOD) and hist[layers.BRONZE]["months_written"] == 2
     assert hist[layers.SILVER]["rows_written"] == 4
+
+
+@pytest.mark.parametrize("most", [0, layers.MAX_REPEATED])
+def test_silver_is_the_same_whether_all_rows_are_shuffled_or_only_repeated_trips(spark, monkeypatch, most):
+    monkeypatch.setattr(layers, "MAX_REPEATED", most)
+    src, wh = _source(spark, GOOD * 2), _warehouse()
+    layers.backfill_all_months(spark, wh, src, run_id="r")
+    want = conform.to_candidate_silver(tables.read_table(spark, wh, layers.BRONZE))
+    silver = tables.read_table(spark, wh, layers.SILVER).select(*want.columns)
+    assert _sorted(silver.collect()) == _sorted(want.collect())
+
+
+def test_only_repeated_trips_are_compared_with_each_other(spark):
+    trips = conform.filter_valid_trips(frames.bronze(spark)).withColumn("_partition_month", F.lit("2023-05"))
+    once, again = conform.split_repeated(trips, conform.repeated_keys(trips))
+    assert {r.vendor_id for r in once.collect()} == {2, 6}
+    assert [r.vendor_id for r in again.collect()] == [7, 7]
