@@ -15,6 +15,9 @@ SAME = ["vendor_id", "pickup_location_id", "dropoff_location_id"]
 #: Half of a cell's eight neighbours; the other half are found from the other side.
 _STEPS = ((1, 0), (0, 1), (1, 1), (1, -1))
 
+#: Width of the areas in which trips look for company, as a multiple of a link's reach.
+_WIDE = 16
+
 
 def _cell(column: int | Column = 0, row: int | Column = 0) -> Column:
     return F.struct(*SAME, (F.col("column") + column).alias("column"), (F.col("row") + row).alias("row"))
@@ -31,13 +34,14 @@ def near_equal_trips(trips: DataFrame, seconds: float = 5) -> DataFrame:
     Pickup and dropoff place a trip in a grid with cells ``seconds`` wide. Trips of one
     cell are linked, so only neighbouring cells have to be compared and a group is a
     set of linked cells. Two cells are compared by one pass over their sorted trips,
-    never by pairs of trips.
+    never by pairs of trips. Most trips have no other anywhere near and are left out
+    before that.
     """
     reach = round(seconds * 1_000_000)
     if reach <= 0:
         raise ValueError(f"seconds must be positive, not {seconds}")
     keys = trips.where("pickup_ts is not null and dropoff_ts is not null").select(*TRIP_KEY).distinct()
-    times = keys.withColumns({"x": epoch_micros(F.col("pickup_ts")), "y": epoch_micros(F.col("dropoff_ts"))})
+    times = _in_company(keys, reach).withColumns({"x": epoch_micros(F.col("pickup_ts")), "y": epoch_micros(F.col("dropoff_ts"))})
     places = {name: ((F.col(at) - F.pmod(at, F.lit(reach))) / reach).cast("long") for name, at in (("column", "x"), ("row", "y"))}
     placed = written(times.withColumns(places).select(*TRIP_KEY, "x", "y", _cell().alias("cell")), "near-trips")
 
@@ -50,6 +54,22 @@ def near_equal_trips(trips: DataFrame, seconds: float = 5) -> DataFrame:
     )
 
 
+def _in_company(keys: DataFrame, reach: int) -> DataFrame:
+    """Distinct ``keys`` without most of those that have no link; no linked one is lost.
+
+    A trip is sent to every wide area that it or a trip up to ``reach`` later would lie
+    in: mostly one, never more than four. Linked trips meet in at least one of them.
+    """
+    wide = F.lit(_WIDE * reach)
+
+    def areas(at: Column) -> Column:
+        return F.explode(F.array_distinct(F.array(*(((t - F.pmod(t, wide)) / wide).cast("long") for t in (at, at + reach)))))
+
+    sent = keys.select("*", areas(epoch_micros(F.col("pickup_ts"))).alias("across")).select("*", areas(epoch_micros(F.col("dropoff_ts"))).alias("along"))
+    others = F.count(F.lit(1)).over(Window.partitionBy(*SAME, "across", "along"))
+    return sent.withColumn("trips", others).where("trips > 1").select(*keys.columns).distinct()
+
+
 def _linked_cells(placed: DataFrame, reach: int) -> DataFrame:
     """Neighbouring cells ``a`` and ``b`` that hold a trip each within ``reach`` microseconds of the other."""
     cells = placed.select("cell").distinct()

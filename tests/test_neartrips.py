@@ -51,3 +51,10 @@ def test_no_trips_give_no_groups(spark):
     assert neartrips.near_equal_trips(spark.createDataFrame([], SCHEMA)).count() == 0
     with pytest.raises(ValueError):
         neartrips.near_equal_trips(spark.createDataFrame([], SCHEMA), 0)
+
+
+def test_only_trips_with_others_near_are_compared(spark):
+    alone = [(1, ts(f"2024-03-01 {hour:02d}:00"), ts(f"2024-03-01 {hour:02d}:09"), 4, 7) for hour in range(20)]
+    pair = [(1, ts("2024-03-02 08:00:00"), ts("2024-03-02 08:10:00"), 4, 7), (1, ts("2024-03-02 08:00:04"), ts("2024-03-02 08:10:04"), 4, 7)]
+    left = neartrips._in_company(spark.createDataFrame(alone + pair, SCHEMA), 5_000_000)
+    assert sorted(tuple(r) for r in left.collect()) == pair
