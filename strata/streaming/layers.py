@@ -15,7 +15,6 @@ import datetime as dt
 import logging
 from collections.abc import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -48,19 +47,18 @@ def land_batch(spark: SparkSession, warehouse: Warehouse, batch: DataFrame, run_
 
     ``run_id`` must be the batch's own, and ``notes`` a folder of the stream's own.
     """
-    stamped = batch.withColumn("_run_id", F.lit(run_id)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        months = sorted(r[0] for r in stamped.select(MONTH).distinct().collect() if is_valid_month(r[0]))
-        started, landed = f"{notes}/{run_id}.started", f"{notes}/{run_id}.landed"
-        if tables.read_note(spark, landed) is None:
-            if tables.read_note(spark, started) is not None and tables.table_exists(spark, warehouse, layers.BRONZE):
-                _withdraw(spark, warehouse, months, run_id, f"{notes}/{run_id}.kept")
-            tables.write_note(spark, started, "")
-            tables.append(spark, warehouse, layers.BRONZE, stamped.where(F.col(MONTH).isin(months)), run_id=run_id, add_columns=True)
-            tables.write_note(spark, landed, "")
-        return months
-    finally:
-        stamped.unpersist()
+    # Reading the months first and the rows again for the write costs less than keeping the rows.
+    months = sorted(r[0] for r in batch.select(MONTH).distinct().collect() if is_valid_month(r[0]))
+    started, landed = f"{notes}/{run_id}.started", f"{notes}/{run_id}.landed"
+    if tables.read_note(spark, landed) is None:
+        if tables.read_note(spark, started) is not None and tables.table_exists(spark, warehouse, layers.BRONZE):
+            _withdraw(spark, warehouse, months, run_id, f"{notes}/{run_id}.kept")
+        tables.write_note(spark, started, "")
+        rows = batch.withColumn("_run_id", F.lit(run_id)).where(F.col(MONTH).isin(months))
+        # Files hold one month or few, and a shuffle by month would give each month to a single task.
+        tables.append(spark, warehouse, layers.BRONZE, rows, run_id=run_id, rebalance=False, add_columns=True)
+        tables.write_note(spark, landed, "")
+    return months
 
 
 def start_layers(
@@ -85,11 +83,12 @@ def start_layers(
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
+        # The batch's own session plans without adaptive execution. Only the batch needs it;
+        # the tables are read and written in the caller's session.
         batch_run = f"{run_id}-{batch_id}"
-        months = land_batch(session, warehouse, batch, batch_run, f"{checkpoint_dir}/batches")
+        months = land_batch(spark, warehouse, batch, batch_run, f"{checkpoint_dir}/batches")
         if months and refresh:
-            outcome = layers.refresh_months(session, warehouse, months, batch_run, clock(), clear_failed=True)
+            outcome = layers.refresh_months(spark, warehouse, months, batch_run, clock(), clear_failed=True)
             log.info("batch %d: %d months refreshed", batch_id, outcome.count())
 
     rows = bronze_stream(read_arriving_trips(spark, landing_dir, files_per_batch), run_id)

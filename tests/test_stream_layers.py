@@ -83,3 +83,19 @@ def test_a_repeated_batch_adds_nothing(spark, monkeypatch, stopped):
         assert streams.land_batch(spark, warehouse, rows(FILES[1]), "s-1", notes) == ["2024-02", "2024-03"]
     counts = dict(tables.read_table(spark, warehouse, layers.BRONZE).groupBy(MONTH).count().collect())
     assert counts == {"2024-01": 3, "2024-02": 23, "2024-03": 1}
+
+
+def test_a_month_in_several_files_is_landed_by_several_tasks(spark):
+    warehouse, landing, checkpoint = _warehouse(), tempfile.mkdtemp(prefix="land-"), tempfile.mkdtemp(prefix="ckpt-")
+    for day in range(1, 5):
+        _deliver(spark, landing, [_record("2024-01", day)])
+    cost = "spark.sql.files.openCostInBytes"
+    before = spark.conf.get(cost)
+    spark.conf.set(cost, spark.conf.get("spark.sql.files.maxPartitionBytes"))  # a task for each file
+    try:
+        streams.start_layers(spark, warehouse, landing, checkpoint, "s", refresh=False).awaitTermination()
+    finally:
+        spark.conf.set(cost, before)
+    stored = spark.read.parquet(warehouse.location(layers.BRONZE))
+    assert stored.count() == 4
+    assert stored.select(F.input_file_name()).distinct().count() > 1
