@@ -390,7 +390,7 @@ WITH typed AS (
 
 
 # Legacy vintage: typed text, then the same filter, deduplication and gate as silver.
-LEGACY_ZONE_REVENUE_DUCKDB = _legacy_typed_duckdb() + _S[_S.index("valid AS ("):] + f"""
+LEGACY_ZONE_REVENUE_DUCKDB = _legacy_typed_duckdb() + _S[_S.index("valid AS ("):].replace("FROM bronze", "FROM typed") + f"""
 SELECT pickup_location_id, _partition_month, count(*) AS trip_count,
        {_sum('total_amount')} AS total_revenue, {_mean('total_amount')} AS avg_revenue,
        {_mean('trip_distance')} AS avg_distance_miles
