@@ -94,3 +94,25 @@ def test_dedup_with_bounded_state_keeps_the_same_keys_when_nothing_is_that_late(
     streamed = sorted(map(repr, (tuple(r) for r in spark.read.parquet(os.path.join(out, "t")).select(*keys).collect())))
     batch = conform.deduplicate_trips(conform.filter_valid_trips(conform.cast_trip_columns(_batch_bronze(spark))))
     assert streamed == sorted(map(repr, (tuple(r) for r in batch.select(*keys).collect())))
+
+
+def test_dedup_keeps_its_keys_on_disk_and_leaves_the_session_as_it_was(spark):
+    landing, out, ckpt = (tempfile.mkdtemp(prefix="dedup-") for _ in range(3))
+    _deliver(spark, landing, JAN, "jan")
+    provider = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    query = streams.start_dedup(spark, landing, os.path.join(out, "t"), ckpt)
+    query.awaitTermination()
+    assert any(name.startswith("rocksdb") for name in query.recentProgress[0].stateOperators[0].customMetrics)
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == provider
+
+
+def test_dedup_goes_on_from_keys_that_were_kept_in_memory(spark):
+    landing, out, ckpt = (tempfile.mkdtemp(prefix="dedup-") for _ in range(3))
+    _deliver(spark, landing, JAN, "jan")
+    rows = streams.dedup_stream(streams.read_arriving_trips(spark, landing))
+    earlier = rows.writeStream.format("parquet").option("path", os.path.join(out, "t")).option("checkpointLocation", ckpt)
+    earlier.trigger(availableNow=True).start().awaitTermination()
+    _deliver(spark, landing, JAN + FEB, "feb")
+    streams.start_dedup(spark, landing, os.path.join(out, "t"), ckpt).awaitTermination()
+    got = spark.read.parquet(os.path.join(out, "t")).groupBy("_partition_month").count().collect()
+    assert {r[0]: r[1] for r in got} == {"2024-01": 2, "2024-02": 2}
