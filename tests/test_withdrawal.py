@@ -1,8 +1,10 @@
 """A withdrawn run leaves every table as if it had never run."""
 
 import datetime as dt
+import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from strata.operators import conform
@@ -41,3 +43,16 @@ def test_all_layers_are_as_before(spark, warehouses):
     assert compared.count() > 0 and compared.where("not same").count() == 0
     assert tables.read_table(spark, reached, layers.GOLD_DURATIONS).where("_partition_month = '2031-01'").count() == 0
     assert withdrawal.withdraw_run(spark, reached, "bad", NOW).count() == 0
+
+
+def test_remaining_rows_are_staged_without_a_sort(spark, warehouses, monkeypatch):
+    open_files, write = [], DataFrameWriter.parquet
+
+    def noted(self, path, *args, **kwargs):
+        if re.search(r"/staging-[0-9a-f]+$", path):
+            open_files.append(int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) or 0))
+        return write(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    withdrawal.withdraw_run(spark, warehouses[0], "never ran", NOW)
+    assert open_files == [tables.OPEN_PARTITIONS]
